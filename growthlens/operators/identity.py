@@ -92,6 +92,6 @@ def visitor_customer_map(clusters: DataFrame) -> DataFrame:
     per_cluster = clusters.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         F.count(F.when(F.col("node_type") == "customer", 1)).alias("customers"),
-        F.min(F.when(F.col("node_type") == "customer", F.col("node_value").cast("bigint"))).alias("primary_customer_id"))
+        F.min(F.when(F.col("node_type") == "customer", F.col("node_value").try_cast("bigint"))).alias("primary_customer_id"))
     visitors = clusters.where(F.col("node_type") == "visitor").select(F.col("node_value").alias("visitor_id"), "cluster_id")
     return visitors.join(per_cluster, "cluster_id").select("visitor_id", "customers", "primary_customer_id", "cluster_size")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
 from growthlens.plans import params as P
-from growthlens.session import output_dir
+from growthlens.session import dataset_tag, output_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
@@ -45,9 +45,9 @@ def email_experiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-arm readout; the daily table and the result are written as tables."""
     daily = write_table(_daily(Warehouse(spark, base_dir)),
-                        output_dir(spark, "tables", "email_experiment_daily"))
+                        output_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_daily"))
     return write_table(ee.email_experiment_readout(daily),
-                       output_dir(spark, "tables", "email_experiment_readout"))
+                       output_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_readout"))
 
 
 def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

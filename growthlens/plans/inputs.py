@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
 from growthlens.plans import params as P
-from growthlens.session import output_dir
+from growthlens.session import dataset_tag, output_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
@@ -27,7 +27,7 @@ def inputs_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
 def address_input_period_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot table, written to the shared folder and returned newest first."""
     pivot = ru.period_pivot(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, P.PIVOT_AS_OF)
-    written = write_table(pivot, output_dir(spark, "tables", "address_input_period_pivot"))
+    written = write_table(pivot, output_dir(spark, "tables", dataset_tag(base_dir), "address_input_period_pivot"))
     return written.orderBy(F.col("report_date").desc())
 
 
@@ -61,7 +61,7 @@ def entry_page_trailing_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = ru.trailing_daily_average(daily, "created_date", {"buy_and_sell_avg": "buy_and_sell_starts",
                                                             "homepage_avg": "homepage_starts",
                                                             "total_avg": "total_starts"}, P.ENTRY_AS_OF, 7)
-    written = write_table(out, output_dir(spark, "tables", "entry_page_trailing_starts"))
+    written = write_table(out, output_dir(spark, "tables", dataset_tag(base_dir), "entry_page_trailing_starts"))
     return written.orderBy(F.col("report_date").desc())
 
 

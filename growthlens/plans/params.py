@@ -41,5 +41,6 @@ CANCEL_REASON = "other"
 CANCEL_AS_OF = "2025-06-30"
 CANCEL_DAYS = 7
 
-# Training cut-off of the propensity models.
-MODEL_CUTOFF = "2025-01-01 00:00:00"
+# Training cut-offs of the models: rows before train, rows from it are scored.
+HELD_MODEL_CUTOFF = "2025-01-01 00:00:00"
+CLICK_MODEL_CUTOFF = "2025-04-01 00:00:00"

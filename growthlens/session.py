@@ -59,3 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for written tables and stream state."""
     return os.path.join(shared_dir(spark), "growthlens", *parts)
+
+
+def dataset_tag(base_dir: str) -> str:
+    """A short stable tag for a source folder, to keep outputs of different folders apart."""
+    import hashlib
+
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
