@@ -45,12 +45,14 @@ def unified_listing_views(page_views: DataFrame, app_users: DataFrame, web_accou
     whose user reference mentions ``customer`` (any case) and takes the
     reference from its tenth character.  Duplicated deliveries count once.
     """
-    kept = page_views.where(
+    # One copy per event id (the earliest delivery) before any filter: the
+    # first delivery is the view of record even when a later row reuses the id.
+    views = first_arrival(page_views, columns=["event_id", "feed", "user_ref", "page_name", "viewed_at"])
+    views = views.where(
         F.col("feed").isin("ios", "android")
         | ((F.col("feed") == "web_legacy") & (F.col("page_name") == LISTING_PAGE))
         | ((F.col("feed") == "web") & (F.col("page_name") == LISTING_PAGE)
            & F.lower(F.col("user_ref")).contains("customer")))
-    views = first_arrival(kept, columns=["event_id", "feed", "user_ref", "viewed_at"])
     accounts = app_users.select("app_user_id", F.col("customer_id").cast("string").alias("customer_id"))
 
     mobile = (views.where(F.col("feed").isin("ios", "android"))

@@ -59,15 +59,30 @@ def qualified_input_flags(inputs: DataFrame, leads: DataFrame, assessments: Data
                     F.coalesce(F.col("held"), F.lit(0).cast("bigint")).alias("held")))
 
 
+def canonical_events(email_events: DataFrame) -> DataFrame:
+    """One row per event_id: its earliest-arriving copy (event fields only).
+
+    Exports can reuse an event_id; the first delivery is the event of record,
+    so filters on event type or campaign apply after this choice.
+    """
+    return first_arrival(email_events, columns=["event_id", "message_id", "email", "campaign_id",
+                                                "event_name", "created_at"])
+
+
 def experiment_sends(email_events: DataFrame, control_ids: Sequence[int], test_ids: Sequence[int],
                      start, control_label: str = "control campaigns",
                      test_label: str = "test campaigns") -> DataFrame:
-    """Experiment send events at or after ``start``, one row per event_id, with ``arm``."""
+    """Experiment send rows at or after ``start`` with ``arm``.
+
+    Pass raw events to count every send row (distinct counts then treat
+    repeated event ids once), or ``canonical_events(...)`` to use one copy
+    per event id.
+    """
     ids = list(control_ids) + list(test_ids)
     sends = (email_events
              .where((F.col("event_name") == SEND) & F.col("campaign_id").isin(ids)
-                    & (F.col("created_at") >= ts_lit(start))))
-    sends = first_arrival(sends, columns=["event_id", "message_id", "email", "campaign_id", "created_at"])
+                    & (F.col("created_at") >= ts_lit(start)))
+             .select("event_id", "message_id", "email", "campaign_id", "created_at"))
     return sends.withColumn("arm", arm_label(F.col("campaign_id"), control_ids, test_ids,
                                              control_label, test_label))
 

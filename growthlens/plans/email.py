@@ -20,8 +20,10 @@ from growthlens.sources import Warehouse
 _ALL_CAMPAIGNS = P.EMAIL_CONTROL_CAMPAIGNS + P.EMAIL_TEST_CAMPAIGNS
 
 
-def _sends(wh: Warehouse, start: str = P.EMAIL_START) -> DataFrame:
-    return ee.experiment_sends(wh.email_events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, start,
+def _sends(wh: Warehouse, canonical: bool = True) -> DataFrame:
+    """Experiment sends; ``canonical`` first keeps one copy per event id."""
+    events = ee.canonical_events(wh.email_events) if canonical else wh.email_events
+    return ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
                                P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
 
 
@@ -30,7 +32,10 @@ def _flags(wh: Warehouse) -> DataFrame:
 
 
 def _daily(wh: Warehouse) -> DataFrame:
-    flagged = ee.flagged_sends(_flags(wh), _sends(wh), wh.email_events, wh.leads, wh.seller_offers)
+    events = ee.canonical_events(wh.email_events)
+    sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
+                                P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+    flagged = ee.flagged_sends(_flags(wh), sends, events, wh.leads, wh.seller_offers)
     return ee.email_experiment_daily(flagged)
 
 
@@ -60,20 +65,22 @@ def campaign_send_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arm_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ee.arm_balance(_sends(Warehouse(spark, base_dir)))
+    return ee.arm_balance(_sends(Warehouse(spark, base_dir), canonical=False))
 
 
 def recipient_arm_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ee.recipient_arm_overlap(_sends(Warehouse(spark, base_dir)), P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+    return ee.recipient_arm_overlap(_sends(Warehouse(spark, base_dir), canonical=False),
+                                    P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
 
 
 def email_arm_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
-    return ee.arm_click_intervals(_sends(wh), wh.email_events)
+    return ee.arm_click_intervals(_sends(wh, canonical=False), wh.email_events)
 
 
 def sample_ratio_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ee.sample_ratio_check(_sends(Warehouse(spark, base_dir)), P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+    return ee.sample_ratio_check(_sends(Warehouse(spark, base_dir), canonical=False),
+                                 P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
 
 
 def nearest_offer_view_after_send(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,15 +94,15 @@ def email_to_assessment_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def campaign_daily_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return eng.campaign_daily_engagement(Warehouse(spark, base_dir).email_events)
+    return eng.campaign_daily_engagement(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def email_click_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return eng.email_click_latency(Warehouse(spark, base_dir).email_events)
+    return eng.email_click_latency(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def approx_click_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return eng.approx_click_latency_quantiles(Warehouse(spark, base_dir).email_events)
+    return eng.approx_click_latency_quantiles(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def recipient_weekly_send_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,6 +144,12 @@ _FLAGS = f"""flags AS (
   WHERE si.email IS NOT NULL AND list_contains(si.products, '{P.EMAIL_PRODUCT}')
 )"""
 
+_RAW_SENDS = f"""sends AS (
+  SELECT *, {_ARM} AS arm FROM email_events
+  WHERE event_name = 'emailSend' AND campaign_id IN ({_CONTROL}, {_TEST})
+    AND created_at >= TIMESTAMP '{P.EMAIL_START}'
+)"""
+
 _SENDS = f"""sends AS (
   SELECT *, {_ARM} AS arm FROM ev
   WHERE event_name = 'emailSend' AND campaign_id IN ({_CONTROL}, {_TEST})
@@ -194,11 +207,11 @@ WHERE event_name = 'emailSend' AND campaign_id IN ({_CONTROL}, {_TEST})
   AND created_at >= TIMESTAMP '{P.EMAIL_LAUNCH}'
 GROUP BY campaign_id"""
 
-ARM_BALANCE_SQL = f"""WITH {_EVENTS_ONCE}, {_SENDS}
+ARM_BALANCE_SQL = f"""WITH {_RAW_SENDS}
 SELECT arm, CAST(min(created_at) AS DATE) AS first_send_date, count(DISTINCT event_id) AS sends
 FROM sends GROUP BY arm ORDER BY sends, arm"""
 
-RECIPIENT_ARM_OVERLAP_SQL = f"""WITH {_EVENTS_ONCE}, {_SENDS}
+RECIPIENT_ARM_OVERLAP_SQL = f"""WITH {_RAW_SENDS}
 SELECT email,
        count(DISTINCT CASE WHEN arm = '{P.EMAIL_CONTROL_LABEL}' THEN message_id END) AS control_sends,
        count(DISTINCT CASE WHEN arm = '{P.EMAIL_TEST_LABEL}' THEN message_id END) AS test_sends,
@@ -206,7 +219,7 @@ SELECT email,
 FROM sends GROUP BY email
 HAVING control_sends > 0 AND test_sends > 0"""
 
-EMAIL_ARM_RATE_INTERVALS_SQL = f"""WITH {_EVENTS_ONCE}, {_SENDS},
+EMAIL_ARM_RATE_INTERVALS_SQL = f"""WITH {_RAW_SENDS},
 per_arm AS (
   SELECT arm, count(DISTINCT message_id) AS sent,
          count(DISTINCT CASE WHEN message_id IN (SELECT message_id FROM email_events WHERE event_name = 'emailClick')
@@ -233,14 +246,14 @@ FROM msg m LEFT JOIN views v ON v.email = m.email AND v.viewed_at >= m.sent_at
                              AND v.viewed_at < m.sent_at + INTERVAL 7 DAY
 GROUP BY m.message_id, m.arm, m.email, m.sent_at"""
 
-CAMPAIGN_DAILY_ENGAGEMENT_SQL = """WITH msg AS (
+CAMPAIGN_DAILY_ENGAGEMENT_SQL = f"""WITH {_EVENTS_ONCE}, msg AS (
   SELECT message_id, arg_min(campaign_id, (created_at, campaign_id)) AS campaign_id, min(created_at) AS send_at
-  FROM email_events WHERE event_name = 'emailSend' GROUP BY message_id
+  FROM ev WHERE event_name = 'emailSend' GROUP BY message_id
 ), r AS (
   SELECT message_id,
          bool_or(event_name = 'emailOpen') AS opened, bool_or(event_name = 'emailClick') AS clicked,
          bool_or(event_name = 'emailBounce') AS bounced, bool_or(event_name = 'emailUnSubscribe') AS unsubscribed
-  FROM email_events GROUP BY message_id
+  FROM ev GROUP BY message_id
 )
 SELECT campaign_id, CAST(send_at AS DATE) AS send_date, count(*) AS sends,
        count(*) FILTER (WHERE opened) AS opened, count(*) FILTER (WHERE clicked) AS clicked,
@@ -249,13 +262,13 @@ SELECT campaign_id, CAST(send_at AS DATE) AS send_date, count(*) AS sends,
 FROM msg LEFT JOIN r USING (message_id)
 GROUP BY campaign_id, CAST(send_at AS DATE)"""
 
-_LATENCY = """msg AS (
+_LATENCY = f"""{_EVENTS_ONCE}, msg AS (
   SELECT message_id, arg_min(campaign_id, (created_at, campaign_id)) AS campaign_id, min(created_at) AS send_at
-  FROM email_events WHERE event_name = 'emailSend' GROUP BY message_id
+  FROM ev WHERE event_name = 'emailSend' GROUP BY message_id
 ), lat AS (
   SELECT m.message_id, m.campaign_id,
          date_diff('microsecond', m.send_at, min(c.created_at)) / 60000000.0 AS minutes
-  FROM msg m JOIN email_events c ON c.message_id = m.message_id AND c.event_name = 'emailClick'
+  FROM msg m JOIN ev c ON c.message_id = m.message_id AND c.event_name = 'emailClick'
                                  AND c.created_at >= m.send_at
   GROUP BY m.message_id, m.campaign_id, m.send_at
 )"""

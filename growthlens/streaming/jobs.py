@@ -97,12 +97,18 @@ def first_views(rows: DataFrame) -> DataFrame:
 
 
 def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_accounts: DataFrame, start,
-                              clean_dir: str, result_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+                              clean_dir: str, result_dir: str, checkpoint_dir: str,
+                              dedup_lateness: str = "30 days", **trigger) -> StreamingQuery:
     """Per customer, the earliest listing view after ``start``, joining each batch to the account tables.
 
     The feeds are resolved with the same rules as the batch unification; the
     account tables are static and joined to every micro-batch.
     """
+    # The first delivery of an event id is the view of record; the stream
+    # arrives in delivery order, so later copies within the lateness bound
+    # are dropped here (state expires with the watermark).
+    page_views = (page_views.withWatermark("received_at", dedup_lateness)
+                  .dropDuplicatesWithinWatermark(["event_id"]))
     kept = page_views.where(
         (F.col("viewed_at") > ts_lit(start))
         & (F.col("feed").isin("ios", "android")
