@@ -107,7 +107,10 @@ def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_a
     # The first delivery of an event id is the view of record; the stream
     # arrives in delivery order, so later copies within the lateness bound
     # are dropped here (state expires with the watermark).
-    page_views = (page_views.withWatermark("received_at", dedup_lateness)
+    # Watermarks need a zoned timestamp; a fixed zone shift does not change
+    # the lateness arithmetic.
+    page_views = (page_views.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+                  .withWatermark("_arrival", dedup_lateness)
                   .dropDuplicatesWithinWatermark(["event_id"]))
     kept = page_views.where(
         (F.col("viewed_at") > ts_lit(start))
