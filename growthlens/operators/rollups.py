@@ -153,3 +153,21 @@ def trailing_distinct_by_date(spark: SparkSession, facts: DataFrame, id_col: str
     counts = trailing_distinct_counts(facts, id_col, day_col, {"W": days}).drop("period_id")
     return (calendar(spark, first, last).join(counts, "report_date", "left")
             .select("report_date", F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias(out_col)))
+
+
+def rollup_periods(facts: DataFrame, day_col: str, periods: Mapping[str, int] = PERIODS) -> DataFrame:
+    """The period dimension over the span of ``day_col``: (date, period_id, begin_period, end_period).
+
+    For report date ``d`` and a period of ``N`` days the window is the
+    half-open ``[begin_period, end_period) = [d - (N-1), d + 1)``.  The span
+    is found with one global aggregate and expanded by Spark, so no dates
+    travel through the driver; the output is bounded by the calendar span
+    times the number of periods.
+    """
+    span = facts.agg(F.min(F.col(day_col)).alias("_first"), F.max(F.col(day_col)).alias("_last"))
+    plist = F.array(*[F.struct(F.lit(k).alias("period_id"), F.lit(int(n)).alias("n")) for k, n in periods.items()])
+    days = span.where(F.col("_first").isNotNull()).select(
+        F.explode(F.sequence("_first", "_last")).alias("date"), F.explode(plist).alias("_p"))
+    return days.select("date", F.col("_p.period_id").alias("period_id"),
+                       F.date_sub("date", F.col("_p.n") - 1).alias("begin_period"),
+                       F.date_add("date", 1).alias("end_period"))

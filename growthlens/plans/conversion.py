@@ -32,22 +32,27 @@ def _flags(wh: Warehouse) -> DataFrame:
 
 
 def experiment_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitors assigned in the listing-page experiment who later submitted an address, with arm and customer."""
     return _cohort(Warehouse(spark, base_dir))
 
 
 def unified_listing_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing views from the iOS, Android, legacy web and web feeds, resolved to customer ids."""
     return _views(Warehouse(spark, base_dir))
 
 
 def first_view_after_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's first listing view after the experiment started."""
     return cv.first_view_after(_views(Warehouse(spark, base_dir)), P.CONV_START)
 
 
 def conversion_window_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort rows registered via the seller channel, with days to first view and a 0-14 day flag."""
     return _flags(Warehouse(spark, base_dir))
 
 
 def conversion_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registration date and arm: customers and row-averaged conversion."""
     return cv.conversion_by_day(_flags(Warehouse(spark, base_dir)))
 
 
@@ -60,14 +65,17 @@ def conversion_experiment_readout(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def conversion_curve_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative conversion by day 0..14 after registration, per arm."""
     return cv.conversion_curve(_flags(Warehouse(spark, base_dir)))
 
 
 def conversion_lift_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Treatment minus control conversion with a 95% normal interval."""
     return cv.conversion_lift_interval(_flags(Warehouse(spark, base_dir)))
 
 
 def decision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment: visitors assigned to more than one variation."""
     return cv.decision_conflicts(Warehouse(spark, base_dir).decisions)
 
 
@@ -78,22 +86,27 @@ def experiment_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registration_channel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily buyer-app registrations per cleaned acquisition channel."""
     return cv.registration_channel_daily(Warehouse(spark, base_dir).app_users)
 
 
 def listing_view_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Browsing sessions per customer, split at gaps of more than 30 minutes."""
     return lv.listing_view_sessions(_views(Warehouse(spark, base_dir)))
 
 
 def trailing_28_day_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers viewing listings in the trailing 28 days, for every calendar date."""
     return lv.trailing_viewers(spark, _views(Warehouse(spark, base_dir)), P.VIEWERS_FIRST, P.VIEWERS_LAST, 28)
 
 
 def weekly_new_vs_returning_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week: first-time versus returning listing viewers."""
     return lv.weekly_new_vs_returning(_views(Warehouse(spark, base_dir)))
 
 
 def approx_daily_listing_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct listing viewers per day."""
     return lv.approx_daily_viewers(_views(Warehouse(spark, base_dir)))
 
 

@@ -40,10 +40,12 @@ def _daily(wh: Warehouse) -> DataFrame:
 
 
 def qualified_input_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct-sale inputs with an email, flagged 1 when any linked assessment was completed."""
     return _flags(Warehouse(spark, base_dir))
 
 
 def email_experiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experiment emails per send date and arm: sends, clicks, click rate, offer viewers, held, recipients."""
     return _daily(Warehouse(spark, base_dir))
 
 
@@ -56,68 +58,83 @@ def email_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily click rate per arm with a 95% normal interval, the input for readout intervals."""
     return ee.daily_click_intervals(_daily(Warehouse(spark, base_dir)))
 
 
 def campaign_send_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sends and first send date of each experiment campaign since launch, to confirm all are live."""
     wh = Warehouse(spark, base_dir)
     return ee.campaign_send_counts(wh.email_events, _ALL_CAMPAIGNS, P.EMAIL_LAUNCH)
 
 
 def arm_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split check: sends and first send date per arm over every recipient, smallest arm first."""
     return ee.arm_balance(_sends(Warehouse(spark, base_dir), canonical=False))
 
 
 def recipient_arm_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recipients who received emails from both arms, with their sends per arm."""
     return ee.recipient_arm_overlap(_sends(Warehouse(spark, base_dir), canonical=False),
                                     P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
 
 
 def email_arm_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click rate per arm with a 95% normal interval for the experiment readout."""
     wh = Warehouse(spark, base_dir)
     return ee.arm_click_intervals(_sends(wh, canonical=False), wh.email_events)
 
 
 def sample_ratio_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chi-square test that recipients split evenly between the arms."""
     return ee.sample_ratio_check(_sends(Warehouse(spark, base_dir), canonical=False),
                                  P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
 
 
 def nearest_offer_view_after_send(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each experiment send tied to the recipient's first offer view within seven days."""
     wh = Warehouse(spark, base_dir)
     return ee.nearest_offer_view_after_send(_flags(wh), _sends(wh), wh.leads, wh.seller_offers)
 
 
 def email_to_assessment_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arm: emailed qualified inputs, those holding an assessment after the first email, median lag."""
     wh = Warehouse(spark, base_dir)
     return ee.email_to_assessment_lag(_flags(wh), _sends(wh), wh.leads, wh.assessments, P.EMAIL_CONTROL_LABEL)
 
 
 def campaign_daily_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign and send date: messages sent, opened, clicked, bounced, unsubscribed."""
     return eng.campaign_daily_engagement(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def email_click_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: exact median and 90th percentile minutes from send to first click."""
     return eng.email_click_latency(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def approx_click_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: sketch-based median and 90th percentile click latency (1% rank error bound)."""
     return eng.approx_click_latency_quantiles(ee.canonical_events(Warehouse(spark, base_dir).email_events))
 
 
 def recipient_weekly_send_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly recipients by send-count bucket, to watch email fatigue."""
     return eng.recipient_weekly_send_frequency(Warehouse(spark, base_dir).email_events)
 
 
 def frequent_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inboxes receiving at least 0.5% of all sends, such as seed and test inboxes."""
     return eng.frequent_recipients(Warehouse(spark, base_dir).email_events)
 
 
 def approx_campaign_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: exact sends and a HyperLogLog estimate of distinct recipients."""
     return eng.approx_campaign_recipients(Warehouse(spark, base_dir).email_events)
 
 
 def message_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible 1% sample of whole messages with all their events."""
     return eng.message_sample(Warehouse(spark, base_dir).email_events)
 
 

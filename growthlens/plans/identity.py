@@ -15,12 +15,14 @@ from growthlens.sources import Warehouse
 
 
 def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected identity clusters over visitors, inputs, emails, customers, app and web accounts."""
     shared_dir(spark)  # the label rounds checkpoint to the shared folder
     wh = Warehouse(spark, base_dir)
     return idn.identity_clusters(wh.seller_inputs, wh.app_users, wh.web_accounts)
 
 
 def visitor_customer_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per visitor: customers in its identity cluster and the primary (smallest) customer id."""
     return idn.visitor_customer_map(identity_clusters(spark, base_dir))
 
 

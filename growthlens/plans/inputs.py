@@ -21,9 +21,16 @@ _SHARE_TAGS = {tag: "all" for tag in P.ENTRY_ALL_TAGS}
 
 
 def inputs_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct address inputs per report date over D1, T7 and T28 windows, with a year overlay."""
     return ru.inputs_by_period(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, ru.PERIODS)
 
 
+def rollup_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Period dimension (D1, T7, T28) for every date from the first to the last input."""
+    facts = Warehouse(spark, base_dir).seller_inputs.select(F.to_date("created_at").alias("day"))
+    return ru.rollup_periods(facts, "day", ru.PERIODS)
+
+
 def address_input_period_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot table, written to the shared folder and returned newest first."""
     pivot = ru.period_pivot(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, P.PIVOT_AS_OF)
@@ -32,6 +39,7 @@ def address_input_period_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inputs_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing-7-day daily inputs against the same calendar day a year earlier."""
     return ru.inputs_year_over_year(spark, Warehouse(spark, base_dir).seller_inputs, P.YOY_FIRST, P.YOY_LAST)
 
 
@@ -46,12 +54,14 @@ def _daily_starts(wh: Warehouse) -> DataFrame:
 
 
 def entry_page_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Programme-market inputs attributed to the homepage or buy-and-sell page by address-box events."""
     wh = Warehouse(spark, base_dir)
     return fn.entry_page_attribution(wh.seller_inputs, wh.markets, wh.address_typing, P.ENTRY_SINCE,
                                      P.ENTRY_TAG_PAGES)
 
 
 def daily_starts_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily distinct onboarding starts per entry page and their sum."""
     return _daily_starts(Warehouse(spark, base_dir))
 
 
@@ -66,35 +76,42 @@ def entry_page_trailing_starts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entry_page_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily share of entry-page starts that came through the homepage."""
     wh = Warehouse(spark, base_dir)
     attributed = _attributed(wh, _SHARE_TAGS).unionByName(_attributed(wh, {"home_hero_form": "homepage"}))
     return fn.entry_page_share(attributed, "homepage", "all")
 
 
 def market_daily_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily inputs, qualifications and visitors per market code, with the programme flag."""
     wh = Warehouse(spark, base_dir)
     return fn.market_daily_inputs(wh.seller_inputs, wh.markets)
 
 
 def seller_funnel_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly seller funnel: inputs, qualified, with a lead, assessed, with a viewed offer."""
     wh = Warehouse(spark, base_dir)
     return fn.seller_funnel_weekly(wh.seller_inputs, wh.leads, wh.assessments, wh.seller_offers)
 
 
 def address_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses entered more than once: submissions, visitors, qualified, first and last time."""
     return fn.address_resubmissions(Warehouse(spark, base_dir).seller_inputs)
 
 
 def lead_offer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lead: offers, views, first offer and view times, auto-generated offers."""
     wh = Warehouse(spark, base_dir)
     return fn.lead_offer_summary(wh.leads, wh.seller_offers)
 
 
 def assessment_held_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly completed home assessments, assisted versus self-serve."""
     return fn.assessment_held_weekly(Warehouse(spark, base_dir).assessments)
 
 
 def lead_join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well qualified inputs join to leads: joined rows, matched rows, ratio."""
     wh = Warehouse(spark, base_dir)
     return fn.lead_join_coverage(wh.seller_inputs, wh.leads)
 
@@ -110,6 +127,12 @@ def _calendar(first: str, last: str) -> str:
             f"{first}, {last}, INTERVAL 1 DAY) t(d))")
 
 
+ROLLUP_PERIODS_SQL = f"""WITH {_PERIODS},
+{_calendar("(SELECT CAST(min(created_at) AS DATE) FROM seller_inputs)", "(SELECT CAST(max(created_at) AS DATE) FROM seller_inputs)")}
+SELECT c.report_date AS date, p.period_id, CAST(c.report_date - (p.n - 1) AS DATE) AS begin_period,
+       CAST(c.report_date + 1 AS DATE) AS end_period
+FROM cal c CROSS JOIN periods p"""
+
 INPUTS_BY_PERIOD_SQL = f"""WITH {_PERIODS},
 {_calendar("DATE '" + P.ROLLUP_SINCE + "'", "(SELECT CAST(max(created_at) AS DATE) + 27 FROM seller_inputs)")}
 SELECT c.report_date, p.period_id, CAST(year(c.report_date) AS INTEGER) AS year,

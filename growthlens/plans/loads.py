@@ -19,12 +19,14 @@ def _dir(spark: SparkSession, base_dir: str, job: str, part: str) -> str:
 
 
 def email_events_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the email export into a clean table, one row per event, invalid rows quarantined."""
     return loads.email_events_load(Warehouse(spark, base_dir).email_events,
                                    _dir(spark, base_dir, "email_events", "table"),
                                    _dir(spark, base_dir, "email_events", "quarantine"))
 
 
 def seller_inputs_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load address inputs with a market check, quarantining rows that break the input key."""
     wh = Warehouse(spark, base_dir)
     return loads.seller_inputs_load(wh.seller_inputs, wh.markets,
                                     _dir(spark, base_dir, "seller_inputs", "table"),
@@ -32,11 +34,13 @@ def seller_inputs_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def buyer_offers_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge offer snapshots into a current-state table where the newest snapshot wins."""
     return loads.buyer_offers_latest_upsert(Warehouse(spark, base_dir).buyer_offers,
                                             _dir(spark, base_dir, "buyer_offers", "table"))
 
 
 def page_views_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append page views in arrival batches, resuming after the last committed batch."""
     return loads.page_views_incremental_load(Warehouse(spark, base_dir).page_views,
                                              _dir(spark, base_dir, "page_views", "table"),
                                              _dir(spark, base_dir, "page_views", "quarantine"),
