@@ -15,13 +15,20 @@ redelivered in a later batch and late events are counted exactly once, in
 their own partition.  Progress (source offsets) lives in the query's
 checkpoint folder, so a stopped query resumes after its last committed
 batch; replaying that batch rewrites the same files.
+
+Reports whose rows can be merged (a per-key minimum, or an absolute count
+kept in Spark's state store) use ``merge_into_partitions`` instead: a batch
+merges its rows with the stored rows of the partitions it touched, so its
+cost follows the size of the result table, not the history of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +53,63 @@ def refresh_partitions(batch: DataFrame, batch_id: int, clean_dir: str, result_d
      .partitionBy(part_col).parquet(result_dir))
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None  # nothing written yet
+
+
+def merge_into_partitions(updates: DataFrame, result_dir: str, staging_dir: str, part_col: str,
+                          keys: list[str], merge: dict[str, Callable[[Column], Column]] | None = None) -> None:
+    """Merge ``updates`` into the result partitions they touch.
+
+    With ``merge`` unset, an update row replaces the stored row of its key
+    (updates carry absolute values).  Otherwise each listed column is
+    combined with the stored value by its aggregate, e.g. ``{"first_at":
+    F.min}``.  Both merges are idempotent, so a replayed batch leaves the
+    same table.  The merged partitions are written to ``staging_dir`` first,
+    because a job cannot overwrite files it is reading.
+    """
+    updates = updates.persist()  # the batch is read by several jobs below
+    if updates.isEmpty():
+        updates.unpersist()
+        return
+    spark = updates.sparkSession
+    touched = updates.select(part_col).distinct()
+    stored = _stored_rows(spark, result_dir, updates.schema)
+    if stored is None:
+        merged = updates
+    else:
+        current = stored.join(F.broadcast(touched), part_col, "left_semi").select(*updates.columns)
+        if merge is None:
+            # NULL is a key value of its own here, so keys compare null-safely.
+            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in keys])
+            merged = current.join(updates, same_key, "left_anti").select(*updates.columns).unionByName(updates)
+        else:
+            merged = (current.unionByName(updates).groupBy(*keys)
+                      .agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
+                      .select(*updates.columns))
+    merged.write.mode("overwrite").parquet(staging_dir)
+    (spark.read.schema(updates.schema).parquet(staging_dir)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(result_dir))
+    updates.unpersist()
+
+
+def start_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                       output_mode: str = "append", available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Start ``stream`` with ``handle(batch, batch_id)`` run on every micro-batch."""
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint_dir))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_refresh_stream(stream: DataFrame, part_col: str, recompute: Callable[[DataFrame], DataFrame],
                          clean_dir: str, result_dir: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -57,12 +121,8 @@ def start_refresh_stream(stream: DataFrame, part_col: str, recompute: Callable[[
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_partitions(batch, batch_id, clean_dir, result_dir, part_col, recompute)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batch_stream(stream, handle, checkpoint_dir, available_now=available_now,
+                              processing_time=processing_time)
 
 
 def read_result(spark: SparkSession, result_dir: str) -> DataFrame:

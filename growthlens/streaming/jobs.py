@@ -1,10 +1,11 @@
 """Streaming versions of the daily counters and of the first listing view.
 
 Each ``*_stream`` function takes a streaming DataFrame of raw rows (for
-example ``spark.readStream.schema(...).parquet(landing)``), folders for the
-clean rows, the result table and the checkpoint, and returns the started
-``StreamingQuery``.  The result table always equals the batch report over
-every row the stream has delivered so far.
+example ``spark.readStream.schema(...).parquet(landing)``), a work folder
+(clean rows or staged merges), the result table folder and the checkpoint
+folder, and returns the started ``StreamingQuery``.  The result table
+always equals the batch report over every row the stream has delivered so
+far.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthlens.functions.columns import ts_lit
 from growthlens.operators.conversion import LISTING_PAGE
-from growthlens.streaming.incremental import start_refresh_stream
+from growthlens.streaming.incremental import merge_into_partitions, start_batch_stream, start_refresh_stream
 
 # Result table schemas, used to read results back with exact partition-column
 # types (partition values are stored as text in folder names).
 RESULT_SCHEMAS = {
-    "email_events_daily": "campaign_id bigint, event_name string, events bigint, event_date date",
+    "email_events_daily": "event_date date, campaign_id bigint, event_name string, events bigint, event_month date",
     "entry_typing_counts": "value string, events bigint, visitors bigint, typed_date date",
     "experiment_monitor": ("variation_id string, decided_date date, visitors bigint, first_time_visitors bigint, "
                            "experiment_id string"),
@@ -29,21 +30,37 @@ RESULT_SCHEMAS = {
 
 # Customer-id hash buckets of the first-view table; a batch rewrites only the
 # buckets of the customers it saw.
-FIRST_VIEW_BUCKETS = 64
-
-
-def daily_event_counts(rows: DataFrame) -> DataFrame:
-    """Per event date, campaign (NULL a group) and event name: distinct event ids."""
-    return (rows.groupBy("event_date", "campaign_id", "event_name")
-            .agg(F.count_distinct("event_id").alias("events")))
+FIRST_VIEW_BUCKETS = 16
+
+
+def email_events_daily_stream(events: DataFrame, staging_dir: str, result_dir: str, checkpoint_dir: str,
+                              lateness: str = "14 days", **trigger) -> StreamingQuery:
+    """Daily email event counts per campaign and event type, counting each event id once.
+
+    Spark's state store does the work: a watermark ``lateness`` behind the
+    newest ``created_at`` bounds the de-duplication state, each distinct
+    (event id, date, campaign, event name) passes once, and a running count
+    per (date, campaign, event name) is kept in update mode.  Every batch
+    replaces the counts it changed in the result table, partitioned by
+    month (``event_month``) so that a batch of late events rewrites a few
+    small partitions; the counts are absolute, so a replayed batch writes
+    the same rows.  Events arriving more than ``lateness`` after ``created_at`` may
+    be dropped as late.
+    """
+    keys = ["event_date", "campaign_id", "event_name"]
+    # Watermarks need a zoned timestamp; the shift from the wall-clock value
+    # is the same for every row, so the lateness arithmetic is unchanged.
+    counts = (events.select("event_id", "campaign_id", "event_name", F.to_date("created_at").alias("event_date"),
+                            F.col("created_at").cast("timestamp").alias("_event_time"))
+              .withWatermark("_event_time", lateness)
+              .dropDuplicatesWithinWatermark(["event_id", *keys])
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("events")))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*keys, "events", F.trunc("event_date", "month").alias("event_month"))
+        merge_into_partitions(rows, result_dir, staging_dir, "event_month", keys)
 
-def email_events_daily_stream(events: DataFrame, clean_dir: str, result_dir: str, checkpoint_dir: str,
-                              **trigger) -> StreamingQuery:
-    """Daily email event counts per campaign and event type, counting each event id once."""
-    rows = events.select("event_id", "campaign_id", "event_name", F.to_date("created_at").alias("event_date"))
-    return start_refresh_stream(rows, "event_date", daily_event_counts, clean_dir, result_dir, checkpoint_dir,
-                                **trigger)
+    return start_batch_stream(counts, handle, checkpoint_dir, output_mode="update", **trigger)
 
 
 def typing_counts(rows: DataFrame) -> DataFrame:
@@ -92,17 +109,17 @@ def experiment_monitor_stream(decisions: DataFrame, clean_dir: str, result_dir:
                                 **trigger)
 
 
-def first_views(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("bucket", "customer_id").agg(F.min("viewed_at").alias("first_view_at")))
-
-
 def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_accounts: DataFrame, start,
-                              clean_dir: str, result_dir: str, checkpoint_dir: str,
+                              staging_dir: str, result_dir: str, checkpoint_dir: str,
                               dedup_lateness: str = "30 days", **trigger) -> StreamingQuery:
     """Per customer, the earliest listing view after ``start``, joining each batch to the account tables.
 
     The feeds are resolved with the same rules as the batch unification; the
-    account tables are static and joined to every micro-batch.
+    account tables are static and joined to every micro-batch.  The result
+    is a per-customer table in hash buckets: a batch takes each customer's
+    earliest view in the batch and merges it into the stored buckets by
+    minimum, so a late row with an earlier view replaces the stored value
+    and a replayed batch changes nothing.
     """
     # The first delivery of an event id is the view of record; the stream
     # arrives in delivery order, so later copies within the lateness bound
@@ -130,5 +147,11 @@ def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_a
     web = (kept.where(F.col("feed") == "web")
            .select(F.substring(F.col("user_ref"), 10, 1 << 30).alias("customer_id"), "viewed_at"))
     views = mobile.unionByName(legacy).unionByName(web)
-    views = views.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VIEW_BUCKETS)).cast("int"))
-    return start_refresh_stream(views, "bucket", first_views, clean_dir, result_dir, checkpoint_dir, **trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        firsts = (batch.groupBy("customer_id").agg(F.min("viewed_at").alias("first_view_at"))
+                  .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VIEW_BUCKETS)).cast("int")))
+        merge_into_partitions(firsts, result_dir, staging_dir, "bucket", ["bucket", "customer_id"],
+                              merge={"first_view_at": F.min})
+
+    return start_batch_stream(views, handle, checkpoint_dir, **trigger)
