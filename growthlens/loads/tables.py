@@ -26,17 +26,14 @@ def _reason(checks: Sequence[tuple[F.Column, str]]) -> F.Column:
     return expr
 
 
-def _write_partitioned(df: DataFrame, path: str, part_col: str, key: str, files_per_partition: int = 4,
-                       dynamic: bool = False) -> None:
-    # Spread each partition value over a few tasks by key hash, so a busy
-    # day is written by several tasks and a quiet one does not create a
-    # file in every task.
-    spread = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_partition))
-    writer = (df.repartition(F.col(part_col), spread).sortWithinPartitions(part_col)
-              .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _write_partitioned(df: DataFrame, path: str, part_col: str) -> None:
+    # Rebalance on the partition column: with adaptive execution on, a busy
+    # day is split into tasks of about the advisory partition size and quiet
+    # days are packed into shared tasks, so each day gets files of a useful
+    # size however the volume is spread over days.
+    (df.hint("rebalance", part_col).sortWithinPartitions(part_col)
+     .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col)
+     .parquet(path))
 
 
 def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -57,7 +54,7 @@ def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) ->
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
     clean = first_arrival(tagged.where(F.col("reason").isNull()).drop("reason"), "event_id", "received_at")
     clean = clean.withColumn("event_date", F.to_date("created_at"))
-    _write_partitioned(clean, table_dir, "event_date", "event_id")
+    _write_partitioned(clean, table_dir, "event_date")
     spark = events.sparkSession
     return spark.read.parquet(table_dir).select(*events.columns, "event_date")
 
@@ -82,7 +79,7 @@ def seller_inputs_load(inputs: DataFrame, markets: DataFrame, table_dir: str, qu
              .join(F.broadcast(known), "market_code", "left")
              .withColumn("market_known", F.coalesce(F.col("market_known"), F.lit(False)))
              .withColumn("created_date", F.to_date("created_at")))
-    _write_partitioned(clean, table_dir, "created_date", "input_id")
+    _write_partitioned(clean, table_dir, "created_date")
     return inputs.sparkSession.read.parquet(table_dir).select(*inputs.columns, "market_known", "created_date")
 
 
