@@ -3,14 +3,17 @@ customers, app accounts and web accounts.
 
 Nodes are typed keys ``type:value``; each component is labelled by its
 smallest key (binary string order, which is code-point order for UTF-8).
-Labels are found by iterative minimum-label propagation with pointer
-jumping: every round each node takes the smallest label among itself and
-its neighbours, then jumps to its label's label.  Each round is a pair of
-joins and grouped minimums (map-side combined, so a node with millions of
-edges, such as a shared test inbox, never gathers its neighbours in one
-task), and the label table is checkpointed to the shared checkpoint folder
-to cut lineage.  Rounds continue until no label changes; there is no
-round cap, so the result is always the exact component labelling.
+Components are found with the alternating large-star / small-star method
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
+each step rewires every node's edges to the smallest node of its
+neighbourhood, which keeps connectivity and ends, after O(log^2 n) rounds,
+with every component a star around its smallest node.  Each step is one
+grouped minimum (map-side combined, so a node with millions of edges, such
+as a shared test inbox, never gathers its neighbours in one task), one join
+and one distinct; the edge table is checkpointed to the shared checkpoint
+folder after each round to cut lineage.  Rounds continue until a round
+leaves the edge set unchanged; there is no round cap, so the result is
+always the exact component labelling.
 """
 
 from __future__ import annotations
@@ -52,29 +55,55 @@ def identity_nodes(inputs: DataFrame, app_users: DataFrame, web_accounts: DataFr
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each undirected edge as two directed rows (u, v), without self loops or repeats."""
+    return (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _star_step(directed: DataFrame, large: bool) -> DataFrame:
+    """One large-star (``large``) or small-star step over directed edge rows (u, v).
+
+    ``m(u)`` is the smallest of u and its neighbours (small-star: of u and
+    its smaller neighbours).  Large-star links every larger neighbour of u
+    to ``m(u)``; small-star links u and its smaller neighbours to ``m(u)``.
+    """
+    side = F.col("v") > F.col("u") if large else F.col("v") < F.col("u")
+    scope = directed if large else directed.where(side)
+    smallest = scope.groupBy("u").agg(F.min("v").alias("m")).select(
+        "u", F.least(F.col("u"), F.col("m")).alias("m"))
+    moved = directed.where(side).join(smallest, "u").select("v", "m")
+    if not large:
+        moved = moved.unionByName(smallest.select(F.col("u").alias("v"), "m"))
+    moved = moved.where(F.col("v") != F.col("m"))
+    return _both_ways(moved.select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node key of the node's component.
 
     Uses reliable checkpoints, so the session needs a checkpoint folder on
     shared storage (``spark.checkpoint.dir``).
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    directed = _both_ways(edges).checkpoint()
     while True:
-        offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                   .select(F.col("b").alias("node"), "label"))
-        stepped = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        # Pointer jumping: adopt the label of the current label, halving chains.
-        jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        new = (stepped.join(jump, "label", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+        # The large-star edges are read twice by the small-star step; a lost
+        # cached block is rebuilt from the last checkpoint, one step back.
+        half = _star_step(directed, large=True).persist()
+        stepped = _star_step(half, large=False).checkpoint()
+        half.unpersist()
+        # Both are sets of rows, so they are equal when none is new and the sizes match.
+        unchanged = (stepped.join(directed, ["u", "v"], "left_anti").limit(1).count() == 0
+                     and stepped.count() == directed.count())
+        directed = stepped
+        if unchanged:
+            break
+    # Every component is now a star around its smallest node.
+    centres = directed.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("node"), F.least(F.col("u"), F.col("m")).alias("label"))
+    return (nodes.join(centres, "node", "left")
+            .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label")))
 
 
 def identity_clusters(inputs: DataFrame, app_users: DataFrame, web_accounts: DataFrame) -> DataFrame:
