@@ -41,16 +41,20 @@ def _clean_schema(batch_schema: T.StructType) -> T.StructType:
 def refresh_partitions(batch: DataFrame, batch_id: int, clean_dir: str, result_dir: str, part_col: str,
                        recompute: Callable[[DataFrame], DataFrame]) -> None:
     """Store one micro-batch and recompute the result partitions it touches."""
+    batch = batch.persist()  # read by the empty check, the clean write and the touched partitions
     if batch.isEmpty():
+        batch.unpersist()
         return
     spark = batch.sparkSession
     (batch.write.mode("overwrite").partitionBy(part_col)
      .parquet(f"{clean_dir}/batch_id={int(batch_id)}"))
     clean = spark.read.schema(_clean_schema(batch.schema)).parquet(clean_dir)
+    # One row per touched partition value (a few days or experiments per batch).
     touched = batch.select(part_col).distinct()
     rows = clean.join(F.broadcast(touched), part_col, "left_semi")
     (recompute(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(result_dir))
+    batch.unpersist()
 
 
 def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
