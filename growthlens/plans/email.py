@@ -9,6 +9,7 @@ the tables); the test suite runs them in DuckDB as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
@@ -32,7 +33,14 @@ def _flags(wh: Warehouse) -> DataFrame:
 
 
 def _daily(wh: Warehouse) -> DataFrame:
-    events = ee.canonical_events(wh.email_events)
+    # The send rows (used on both sides of a join) and the click counts all
+    # start from the earliest copy of each event.  Writing that table once,
+    # cut to sends and clicks after the copy is chosen, shuffles the event
+    # export once instead of once per branch.
+    events = (ee.canonical_events(wh.email_events)
+              .where(F.col("event_name").isin(ee.SEND, ee.CLICK)))
+    events = write_table(events, output_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
+                                            "experiment_send_click_events"))
     sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
                                 P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
     flagged = ee.flagged_sends(_flags(wh), sends, events, wh.leads, wh.seller_offers)
