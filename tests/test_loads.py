@@ -56,3 +56,26 @@ def test_upsert_is_order_and_replay_free(spark):
     replayed = loads.upsert_latest_snapshots(once, offers)
     assert _rows(once) == _rows(newest_first) == _rows(replayed)
     assert once.count() == offers.select("offer_id").distinct().count()
+
+
+def test_input_load_writes_day_folders_checks_markets_and_quarantines_repeats(spark):
+    # Made-up inputs: two days, a repeated input id, a NULL created_at, market codes in two cases.
+    inputs = frame(spark, "seller_inputs", [
+        {"input_id": "i1", "market_code": "PHX", "created_at": ts("2024-01-01 09:00")},
+        {"input_id": "i2", "market_code": "phx", "created_at": ts("2024-01-01 23:59")},
+        {"input_id": "i3", "market_code": None, "created_at": ts("2024-01-02 00:00")},
+        {"input_id": "i4", "market_code": "PHX", "created_at": ts("2024-01-02 08:00")},
+        {"input_id": "i4", "market_code": "PHX", "created_at": ts("2024-01-02 08:00")},
+        {"input_id": "i5", "market_code": "PHX", "created_at": None},
+    ])
+    markets = spark.createDataFrame([("PHX", "Phoenix", True, "AZ", None)],
+                                    "market_code string, market_name string, programme_active boolean, "
+                                    "state_code string, launched_on date")
+    root = tempfile.mkdtemp(prefix="load-")
+    table = loads.seller_inputs_load(inputs, markets, f"{root}/t", f"{root}/q")
+    got = sorted((r.input_id, r.market_known, str(r.created_date)) for r in table.collect())
+    assert got == [("i1", True, "2024-01-01"), ("i2", False, "2024-01-01"), ("i3", False, "2024-01-02")]
+    folders = sorted(d for d in os.listdir(f"{root}/t") if not d.startswith(("_", ".")))
+    assert folders == ["created_date=2024-01-01", "created_date=2024-01-02"]
+    reasons = sorted((r.input_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect())
+    assert reasons == [("i4", "repeated input_id"), ("i4", "repeated input_id"), ("i5", "missing created_at")]
