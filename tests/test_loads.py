@@ -33,6 +33,7 @@ def test_email_load_quarantines_and_reruns_identically(spark):
     first = _rows(loads.email_events_load(events, f"{root}/t", f"{root}/q"))
     second = _rows(loads.email_events_load(events, f"{root}/t", f"{root}/q"))
     assert first == second and len(first) == 1 and first[0][6] == ts("2024-01-01 10:05")
+    assert [d for d in os.listdir(f"{root}/t") if not d.startswith(("_", "."))] == ["event_date=2024-01-01"]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/q").collect())
     assert reasons == ["missing message_id", "unknown event_name"]
 
