@@ -35,6 +35,7 @@ ANCHOR = 4
 # Text read at a time, and the text that one group of suffixes should hold.
 BATCH_BYTES = 6 << 20
 GROUP_BYTES = 12 << 20
+WORDS_AT_A_TIME = 1 << 16
 # An anchor with more than this share of all stretches gets longer prefixes.
 COMMON_SHARE = 1 / 4096
 
@@ -81,7 +82,13 @@ def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of each word in a text of bytes."""
     edge = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]]).view(np.int8)))
     starts, ends = edge[::2], edge[1::2]
-    return starts, ends, span_hashes(data.astype(np.uint64), starts, ends)
+    hashes = np.empty(len(starts), np.uint64)
+    # A run of words at a time: each byte takes eight while it is hashed.
+    for i in range(0, len(starts), WORDS_AT_A_TIME):
+        run = slice(i, i + WORDS_AT_A_TIME)
+        first, last = starts[i], ends[run][-1]
+        hashes[run] = span_hashes(data[first:last].astype(np.uint64), starts[run] - first, ends[run] - first)
+    return starts, ends, hashes
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
