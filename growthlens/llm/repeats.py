@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from growthlens.llm.batches import map_batches, small_batches
 
 LENGTH = 13
-ANCHOR = 4
+ANCHOR = 3
 # Text read at a time, and the text that one group of suffixes should hold.
 BATCH_BYTES = 6 << 20
 GROUP_BYTES = 12 << 20
@@ -170,7 +170,7 @@ def common_anchors(docs: DataFrame) -> tuple[int, np.ndarray]:
 def packed(*arrays: np.ndarray, text: bytes = b"") -> bytes:
     """Arrays of one length, then a text, compressed."""
     n = len(arrays[0])
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([struct.pack("<q", n), *[a.tobytes() for a in arrays], text]))
+    return zstandard.ZstdCompressor(level=6).compress(b"".join([struct.pack("<q", n), *[a.tobytes() for a in arrays], text]))
 
 
 def unpacked(content: bytes, kinds: list[str]) -> tuple[list[np.ndarray], bytes]:
