@@ -73,7 +73,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     one = F.lit(1).cast("bigint")
     balls = [F.col("fingerprint").bitwiseXOR(F.shiftleft(one, segment + bit))
              for segment in range(0, BITS, SEGMENT_BITS) for bit in range(SEGMENT_BITS)]
-    table = (prints.select("fingerprint").distinct()
+    # Each row grows to 65, so even a small table is worth dealing out to all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = (prints.select("fingerprint").distinct().repartition(tasks)
              .select("fingerprint", F.explode(F.array(F.col("fingerprint"), *balls)).alias("key")))
     met = table.groupBy("key").agg(F.collect_set("fingerprint").alias("found")).where(F.size("found") > 1)
     links = (met.select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
