@@ -35,7 +35,8 @@ def whole_numbers(vectors: np.ndarray) -> np.ndarray:
 
 def remaining_lengths(columns: np.ndarray) -> list[np.ndarray]:
     """Length of what is left of each vector from each group of dimensions on, and 0 after the last."""
-    squares = np.square(columns.astype(float))
+    with np.errstate(over="ignore"):
+        squares = np.square(columns.astype(float))
     return [np.sqrt(squares[d:].sum(axis=0)) for d in range(0, len(columns), DIMENSIONS_AT_A_TIME)] + [np.zeros(columns.shape[1])]
 
 
@@ -49,12 +50,11 @@ def search_block(query: np.ndarray, own_id: int, ids: np.ndarray, columns: np.nd
     for step, d in enumerate(range(0, len(query), DIMENSIONS_AT_A_TIME)):
         part = slice(d, d + DIMENSIONS_AT_A_TIME)
         scores = scores + query[part] @ (columns[part] if len(alive) == columns.shape[1] else columns[part][:, alive])
-        bound = rest[step + 1][0] * lengths[step + 1][alive] * (1 + 1e-9) + 1e-3
-        reached = scores.astype(float)
-        if len(alive) > k:
+        if len(alive) > k and query.dtype != object:  # numbers beyond doubles have no bounds in doubles
+            bound = rest[step + 1][0] * lengths[step + 1][alive] * (1 + 1e-9) + 1e-3
             # k candidates are sure to reach the k-th highest of the lower bounds.
-            goal = max(goal, np.partition(reached - bound, len(alive) - k)[len(alive) - k])
-            left = reached + bound >= goal
+            goal = max(goal, np.partition(scores - bound, len(alive) - k)[len(alive) - k])
+            left = scores + bound >= goal
             alive, scores = alive[left], scores[left]
     best = np.lexsort((ids[alive], -scores))[:k] if scores.dtype != object else np.array(
         sorted(range(len(alive)), key=lambda i: (-scores[i], ids[alive[i]]))[:k], int)
