@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.session import shared_dir
 
 # Texts vary from a word to megabytes, so batches are cut by bytes, not by rows.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pd.DataFrame]:

@@ -30,7 +30,7 @@ from growthlens.llm.batches import broadcast_text, map_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # How many chunks of text, and how many words, a worker remembers with their encoding.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 # Longer ones are not remembered, so the memory stays small.
 LONGEST_REMEMBERED = 48
 # Characters that Python's str.split() takes for white space, but Unicode does not.
@@ -57,8 +57,20 @@ def category_ranges(first_letter: str) -> str:
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ends)
 
 
-class Codec:
-    """Encoder and decoder for one vocabulary file."""
+def vocabulary_strings(content: bytes) -> list[str]:
+    """The string of each identifier in a vocabulary file."""
+    spec = json.loads(content)
+    strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [strings.get(i, "") for i in range(max(strings) + 1)]
+
+
+def joined_strings(ids: bytes, strings: list[str]) -> str:
+    """The text of packed identifiers: their strings, joined by one space."""
+    return " ".join(map(strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+class Encoder:
+    """Encoder for one vocabulary file."""
 
     def __init__(self, content: bytes) -> None:
         spec = json.loads(content)
@@ -72,8 +84,6 @@ class Codec:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[left], vocab[right]] = rank, vocab[left + right]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        strings = {i: s for s, i in (vocab | self.special).items()}
-        self.strings = [strings.get(i, "") for i in range(max(strings) + 1)]
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         for mark, ranges in ((r"\p{L}", category_ranges("L")), (r"\p{N}", category_ranges("N")),
                              (r"\s", r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")):
@@ -127,19 +137,11 @@ class Codec:
         chunks = [text] if any(s in text for s in SEPARATORS) else text.split()
         return b"".join([self.known_chunk(c) if len(c) <= LONGEST_REMEMBERED else self.chunk(c) for c in chunks])
 
-    def decode(self, ids: bytes) -> str:
-        """Vocabulary strings of packed identifiers, joined by one space."""
-        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-# One codec for each vocabulary that a Python worker has met; it outlives the task.
-_codecs: dict[bytes, Codec] = {}
-
 
-def codec(content: bytes) -> Codec:
-    if content not in _codecs:
-        _codecs[content] = Codec(content)
-    return _codecs[content]
+@lru_cache(1)
+def encoder(content: bytes) -> Encoder:
+    """The encoder for a vocabulary file; a Python worker keeps it for later tasks."""
+    return Encoder(content)
 
 
 def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -152,7 +154,7 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
     kind = docs.schema[id_column].dataType.simpleString()
 
     def make():
-        coder = codec(shared.value)
+        coder = encoder(shared.value)
         return lambda frame: pd.DataFrame({
             "id": frame["id"], "ids": [coder.encode(t) if t else b"" for t in frame["text"]]})
 
@@ -166,8 +168,8 @@ def decode(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id") -> Da
     kind = encoded.schema[id_column].dataType.simpleString()
 
     def make():
-        coder = codec(shared.value)
-        return lambda frame: frame.assign(decoded=[coder.decode(i) if i else "" for i in frame["ids"]])
+        strings = vocabulary_strings(shared.value)
+        return lambda frame: frame.assign(decoded=[joined_strings(i, strings) for i in frame["ids"]])
 
     columns = encoded.select(encoded[id_column].alias("id"), "ids")
     return map_batches(columns, make, f"id {kind}, ids binary, decoded string").withColumnRenamed("id", id_column)

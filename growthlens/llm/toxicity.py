@@ -47,7 +47,7 @@ THRESHOLD = 0.3
 letters = re.compile(r"[^\W\d_]+").findall
 
 
-@lru_cache(200_000)
+@lru_cache(50_000)
 def features(chunk: str) -> tuple[str, ...]:
     """The words of a piece of text without spaces, and their stems, marked by a star."""
     words = letters(chunk.lower())
@@ -147,7 +147,7 @@ class Scorer:
 
     def __init__(self, odds: dict[str, float], rate: float, curve: tuple[float, float] = (0.0, 0.0)) -> None:
         self.odds, self.rate, self.curve = odds, rate, curve
-        self.known = lru_cache(200_000)(self.chunk)
+        self.known = lru_cache(100_000)(self.chunk)
 
     def chunk(self, chunk: str) -> float:
         """Best score of the words in a piece of text without spaces, 0 if none speaks for toxicity."""
