@@ -50,6 +50,7 @@ def byte_characters() -> list[str]:
     return [table[b] for b in range(256)]
 
 
+@lru_cache
 def category_ranges(first_letter: str) -> str:
     """Regular-expression ranges of all characters whose general category starts so."""
     runs = groupby(range(sys.maxunicode + 1), lambda i: unicodedata.category(chr(i))[0] == first_letter)
@@ -138,38 +139,38 @@ class Encoder:
         return b"".join([self.known_chunk(c) if len(c) <= LONGEST_REMEMBERED else self.chunk(c) for c in chunks])
 
 
-@lru_cache(1)
-def encoder(content: bytes) -> Encoder:
-    """The encoder for a vocabulary file; a Python worker keeps it for later tasks."""
-    return Encoder(content)
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
+    """doc_id and ids (little-endian unsigned 32-bit integers) of each row of ``docs`` (doc_id, text).
 
-
-def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id and ``ids``, little-endian unsigned 32-bit integers.
-
-    Null and empty texts have no identifiers.  Repeated rows stay repeated, and
-    a null id stays null.
+    With ``decoded``, the same pass also decodes them, into a column of that
+    name.  Null and empty texts have no identifiers.  Repeated rows stay
+    repeated, and a null doc_id stays null.
     """
     shared = broadcast_text(docs.sparkSession, vocabulary)
-    kind = docs.schema[id_column].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def make():
-        coder = encoder(shared.value)
-        return lambda frame: pd.DataFrame({
-            "id": frame["id"], "ids": [coder.encode(t) if t else b"" for t in frame["text"]]})
+        coder = Encoder(shared.value)
+        strings = vocabulary_strings(shared.value) if decoded else []
+
+        def run(frame: pd.DataFrame) -> pd.DataFrame:
+            ids = [coder.encode(t) if t else b"" for t in frame["text"]]
+            out = pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids})
+            return out.assign(decoded=[joined_strings(i, strings) for i in ids]) if decoded else out
+
+        return run
 
-    columns = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    return map_batches(columns, make, f"id {kind}, ids binary").withColumnRenamed("id", id_column)
+    schema = f"doc_id {kind}, ids binary" + ", decoded string" * decoded
+    return map_batches(docs.select("doc_id", "text"), make, schema)
 
 
-def decode(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
-    """Adds ``decoded``, the text of ``ids``, to the rows that ``encode`` returns."""
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Adds ``decoded``, the text of ``ids``, to rows (doc_id, ids)."""
     shared = broadcast_text(encoded.sparkSession, vocabulary)
-    kind = encoded.schema[id_column].dataType.simpleString()
+    kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def make():
         strings = vocabulary_strings(shared.value)
-        return lambda frame: frame.assign(decoded=[joined_strings(i, strings) for i in frame["ids"]])
+        return lambda frame: frame.assign(decoded=[joined_strings(i, strings) if i else "" for i in frame["ids"]])
 
-    columns = encoded.select(encoded[id_column].alias("id"), "ids")
-    return map_batches(columns, make, f"id {kind}, ids binary, decoded string").withColumnRenamed("id", id_column)
+    return map_batches(encoded.select("doc_id", "ids"), make, f"doc_id {kind}, ids binary, decoded string")

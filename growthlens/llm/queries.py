@@ -33,8 +33,7 @@ def highest_inner_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of each document, with digests of its identifiers and of the text they decode to."""
-    vocabulary = bpe.default_vocabulary()
-    decoded = bpe.decode(bpe.encode(table(spark, base_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.encode(table(spark, base_dir, "documents"), bpe.default_vocabulary(), decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from growthlens.llm.batches import broadcast_text, keep, map_batches, small_batches
-from growthlens.llm.bpe import encoder
+from growthlens.llm.bpe import Encoder
 from growthlens.session import output_dir
 
 SEPARATOR = "<|endoftext|>"
@@ -40,7 +40,7 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = broadcast_text(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, file, number = encoder(shared.value), TaskContext.get().partitionId(), 0
+        coder, file, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
         end = np.array([coder.special[SEPARATOR]], TOKEN).tobytes()
         waiting, names, size = [], [], BLOCK_TOKENS * TOKEN.itemsize
 
@@ -115,7 +115,7 @@ def document_token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     path = output_dir(spark, "tokens", uuid.uuid4().hex)
     token_blocks(docs, vocabulary).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    separator = encoder(broadcast_text(spark, vocabulary).value).special[SEPARATOR]
+    separator = Encoder(broadcast_text(spark, vocabulary).value).special[SEPARATOR]
     order = W.partitionBy("file").orderBy("block_no").rowsBetween(W.unboundedPreceding, -1)
     lists = blocks.select("file", "block_no", "doc_ids")
     starts = lists.select("file", "block_no", F.coalesce(F.sum(F.size("doc_ids")).over(order), F.lit(0)).alias("before"))

@@ -47,7 +47,6 @@ THRESHOLD = 0.3
 letters = re.compile(r"[^\W\d_]+").findall
 
 
-@lru_cache(50_000)
 def features(chunk: str) -> tuple[str, ...]:
     """The words of a piece of text without spaces, and their stems, marked by a star."""
     words = letters(chunk.lower())
@@ -75,12 +74,12 @@ def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame
     shared = texts.sparkSession.sparkContext.broadcast(only)
 
     def make():
-        wanted = shared.value
+        wanted, known = shared.value, lru_cache(50_000)(features)
 
         def count(frame: pd.DataFrame) -> pd.DataFrame:
             counts: Counter = Counter()
             for (text, toxic) in dict.fromkeys(zip(frame["text"], frame["toxic"])):
-                found = {f for chunk in set((text or "").split()) for f in features(chunk)}
+                found = {f for chunk in set((text or "").split()) for f in known(chunk)}
                 counts.update((f, toxic) for f in (found if wanted is None else found & wanted))
                 counts["", toxic] += 1
             return pd.DataFrame([(f, t, n) for (f, t), n in counts.items()], columns=["feature", "toxic", "n"])
