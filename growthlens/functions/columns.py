@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Z95 = 1.959964  # two-sided 95% normal quantile used by the readouts
+WHITE_SPACE = " \t\n\r\f\v"  # what surrounds free text and is trimmed off
 
 
 def _text(value) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -95,75 +97,94 @@ def upsert_latest_snapshots(current: DataFrame | None, snapshots: DataFrame, key
     return latest_snapshot(merged, key, order)
 
 
-def buyer_offers_latest_upsert(snapshots: DataFrame, table_dir: str, batches: int = 4) -> DataFrame:
-    """Maintain the current-state offer table by merging snapshots in ``batches`` passes.
+def buyer_offers_latest_upsert(snapshots: DataFrame, table_dir: str) -> DataFrame:
+    """Merge offer snapshots into the stored current-state table and return its new version.
 
-    Each pass merges one hash slice of the snapshot rows into the table
-    written by the previous pass and writes a new version folder
-    (``v=<n>``); a pass that is rerun rewrites its own version from the same
-    inputs.  Returns the final version.
+    Each run reads the last committed version, merges ``snapshots`` into it and
+    writes the next one (``v=<n>``), which is committed once it is complete.  A
+    run that stopped halfway is repeated on the version before it.
     """
     spark = snapshots.sparkSession
-    slice_of = F.pmod(F.xxhash64(*[F.col(c) for c in snapshots.columns]), F.lit(batches))
-    current = None
-    for n in range(batches):
-        merged = upsert_latest_snapshots(current, snapshots.where(slice_of == n))
-        path = f"{table_dir}/v={n}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current.select(*snapshots.columns)
+    last = _read_progress(spark, f"{table_dir}/committed")
+    current = None if last is None else spark.read.parquet(f"{table_dir}/v={last}")
+    version = int(last or 0) + 1
+    upsert_latest_snapshots(current, snapshots).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    _commit_progress(spark, f"{table_dir}/committed", version)
+    return spark.read.parquet(f"{table_dir}/v={version}").select(*snapshots.columns)
+
 
+def _read_progress(spark: SparkSession, progress_dir: str) -> str | None:
+    """The value committed last, as text; None before the first commit.
 
-def _read_progress(spark: SparkSession, progress_dir: str) -> int:
+    Each commit adds a file, so an interrupted one leaves the earlier ones.
+    """
     try:
-        rows = spark.read.json(progress_dir).agg(F.max("last_batch")).collect()
+        row = spark.read.schema("step long, value string").json(progress_dir).orderBy(F.desc("step")).first()
     except AnalysisException:  # nothing committed yet: the folder does not exist
-        return -1
-    value = rows[0][0]
-    return -1 if value is None else int(value)
+        return None
+    return row["value"] if row else None
+
+
+def _commit_progress(spark: SparkSession, progress_dir: str, value: object) -> None:
+    try:
+        step = spark.read.schema("step long, value string").json(progress_dir).agg(F.max("step")).first()[0] or 0
+    except AnalysisException:
+        step = 0
+    row = spark.createDataFrame([(step + 1, str(value))], "step long, value string")
+    row.coalesce(1).write.mode("append").json(progress_dir)
 
 
-def arrival_batch(received_at: F.Column, batch_days: int) -> F.Column:
-    """Batch number of an arrival time: whole ``batch_days`` periods since 1970-01-01."""
-    return F.floor(F.unix_date(F.to_date(received_at)) / F.lit(batch_days)).cast("long")
+def _batch_number(moment: datetime) -> int:
+    """Microseconds from 1970 to a time without zone: names the folder of the batch that starts there."""
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
 
 def page_views_incremental_load(views: DataFrame, table_dir: str, quarantine_dir: str, state_dir: str,
                                 batch_days: int = 30, stop_after: int | None = None) -> DataFrame:
-    """Append page views in received_at batches, resuming after the last committed batch.
-
-    Rows are grouped into batches of ``batch_days`` of arrival time and
-    processed oldest first.  Each batch keeps rows of known feeds (others go
-    to the quarantine with a reason), keeps one row per event_id (earliest
-    received_at), drops ids already loaded by earlier batches, adds
-    ``is_late`` (received more than 24 hours after the view) and writes
-    ``<table>/batch=<n>`` with overwrite, so a batch rerun after a failure
-    replaces its own files.  The batch number is committed under
-    ``state_dir`` after the batch is written; a restart resumes after it.
-    ``stop_after`` ends the run after that many batches (to pause a backfill).
+    """Append page views in received_at batches, resuming where the last committed batch ended.
+
+    A batch covers up to ``batch_days`` of arrival time.  It keeps rows of known
+    feeds (others go to the quarantine with a reason), keeps one row per
+    event_id (earliest received_at), drops ids already loaded by earlier
+    batches, adds ``is_late`` (received more than 24 hours after the view) and
+    writes ``<table>/batch=<start>`` with overwrite, so a batch rerun after a
+    failure replaces its own files.  Then the greatest received_at that it
+    covered is committed under ``state_dir``.  The next batch starts at that
+    time, inclusive, so rows that arrive later with the same time, or later in
+    an unfinished period, are loaded too.  ``stop_after`` ends the run after
+    that many batches (to pause a backfill).
     """
     spark = views.sparkSession
-    numbered = views.withColumn("_batch", arrival_batch(F.col("received_at"), batch_days))
-    # One small row per batch number: bounded by the arrival span / batch_days.
-    batch_ids = sorted(r[0] for r in numbered.select("_batch").distinct().collect())
+    kind = views.schema["received_at"].dataType
+
+    def at(moment: datetime) -> F.Column:
+        return F.lit(moment.isoformat(sep=" ")).cast(kind)
+
+    oldest, newest = (datetime.fromisoformat(v) if v else None for v in views.agg(
+        F.min("received_at").cast("string"), F.max("received_at").cast("string")).first())
     done = _read_progress(spark, f"{state_dir}/progress")
-    ran = 0
-    for n in batch_ids:
-        if n <= done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        rows = numbered.where(F.col("_batch") == n).drop("_batch")
-        bad = rows.where(~F.col("feed").isin(list(VIEW_FEEDS)) | F.col("feed").isNull())
-        bad.withColumn("reason", F.lit("unknown feed")).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={n}")
-        good = first_arrival(rows.where(F.col("feed").isin(list(VIEW_FEEDS))), "event_id", "received_at")
-        if done >= 0 or ran > 0:
+    start, ran = datetime.fromisoformat(done) if done else oldest, 0
+    while start is not None and newest is not None and start <= newest and ran != stop_after:
+        end = min(start + timedelta(days=batch_days), newest)
+        number = _batch_number(start)
+        rows = views.where((F.col("received_at") >= at(start)) & (F.col("received_at") <= at(end)))
+        known = F.coalesce(F.col("feed").isin(list(VIEW_FEEDS)), F.lit(False))
+        bad = rows.where(~known).withColumn("reason", F.lit("unknown feed"))
+        good = first_arrival(rows.where(known), "event_id", "received_at")
+        if done:
             # Only committed batches count; a folder left by an interrupted
             # run of this batch is rewritten below.
-            loaded = spark.read.parquet(table_dir).where(F.col("batch") < n).select("event_id")
+            loaded = spark.read.parquet(table_dir).where(F.col("batch") < number).select("event_id")
             good = good.join(loaded, "event_id", "left_anti")
+            # Batches share the moment where one ends and the next starts.
+            seen = spark.read.parquet(quarantine_dir).where((F.col("batch") < number) & (F.col("received_at") == at(start)))
+            bad = bad.join(seen.select("event_id", "received_at"), ["event_id", "received_at"], "left_anti").select(bad.columns)
+        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={number}")
         good = good.withColumn("is_late", micros_between("viewed_at", "received_at") > F.lit(24 * 3_600_000_000))
-        good.write.mode("overwrite").parquet(f"{table_dir}/batch={n}")
-        spark.createDataFrame([(int(n),)], "last_batch long").write.mode("overwrite").json(f"{state_dir}/progress")
-        ran += 1
+        good.write.mode("overwrite").parquet(f"{table_dir}/batch={number}")
+        done, ran = end.isoformat(sep=" "), ran + 1
+        _commit_progress(spark, f"{state_dir}/progress", done)
+        if end == newest:
+            break
+        start = end
     return spark.read.parquet(table_dir).select(*views.columns, "is_late")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import Z95, date_lit, round_half_up, safe_ratio, ts_lit
+from growthlens.functions.columns import WHITE_SPACE, Z95, date_lit, round_half_up, safe_ratio, ts_lit
 from growthlens.sources.dedup import first_arrival
 
 LISTING_PAGE = "Property Detail"
@@ -161,7 +161,7 @@ def experiment_assignments(decisions: DataFrame) -> DataFrame:
 
 def registration_channel_daily(app_users: DataFrame) -> DataFrame:
     """Per registration date and normalised channel: accounts and distinct customers."""
-    ch = F.lower(F.trim(F.col("channel")))
+    ch = F.lower(F.trim(F.col("channel"), F.lit(WHITE_SPACE)))
     ch = F.when(ch != "", ch)
     return (app_users.groupBy(F.to_date("created_at").alias("registered_date"), ch.alias("channel"))
             .agg(F.count(F.lit(1)).alias("registrations"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.operators import conversion as cv
 from growthlens.operators import listing_views as lv
 from growthlens.plans import params as P
-from growthlens.session import dataset_tag, output_dir
+from growthlens.session import dataset_tag, run_dir, shared_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
@@ -59,9 +59,10 @@ def conversion_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def conversion_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-arm readout; the cohort rows are computed once, the per-day table and the
     result are written as tables."""
+    shared_dir(spark)  # sets the checkpoint folder where the session has none
     flags = _flags(Warehouse(spark, base_dir)).checkpoint()
-    write_table(cv.conversion_by_day(flags), output_dir(spark, "tables", dataset_tag(base_dir), "conversion_by_day"))
-    return write_table(cv.conversion_by_arm(flags), output_dir(spark, "tables", dataset_tag(base_dir), "conversion_experiment_readout"))
+    write_table(cv.conversion_by_day(flags), run_dir(spark, "tables", dataset_tag(base_dir), "conversion_by_day"))
+    return write_table(cv.conversion_by_arm(flags), run_dir(spark, "tables", dataset_tag(base_dir), "conversion_experiment_readout"))
 
 
 def conversion_curve_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def decision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assignment table, written to the shared folder and returned."""
     out = cv.experiment_assignments(Warehouse(spark, base_dir).decisions)
-    return write_table(out, output_dir(spark, "tables", dataset_tag(base_dir), "experiment_assignments"))
+    return write_table(out, run_dir(spark, "tables", dataset_tag(base_dir), "experiment_assignments"))
 
 
 def registration_channel_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
 from growthlens.plans import params as P
-from growthlens.session import dataset_tag, output_dir
+from growthlens.session import dataset_tag, run_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
@@ -39,7 +39,7 @@ def _daily(wh: Warehouse) -> DataFrame:
     # export once instead of once per branch.
     events = (ee.canonical_events(wh.email_events)
               .where(F.col("event_name").isin(ee.SEND, ee.CLICK)))
-    events = write_table(events, output_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
+    events = write_table(events, run_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
                                             "experiment_send_click_events"))
     sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
                                 P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
@@ -60,9 +60,9 @@ def email_experiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-arm readout; the daily table and the result are written as tables."""
     daily = write_table(_daily(Warehouse(spark, base_dir)),
-                        output_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_daily"))
+                        run_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_daily"))
     return write_table(ee.email_experiment_readout(daily),
-                       output_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_readout"))
+                       run_dir(spark, "tables", dataset_tag(base_dir), "email_experiment_readout"))
 
 
 def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

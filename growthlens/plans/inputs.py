@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
 from growthlens.plans import params as P
-from growthlens.session import dataset_tag, output_dir
+from growthlens.session import dataset_tag, run_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
@@ -34,7 +34,7 @@ def rollup_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 def address_input_period_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot table, written to the shared folder and returned newest first."""
     pivot = ru.period_pivot(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, P.PIVOT_AS_OF)
-    written = write_table(pivot, output_dir(spark, "tables", dataset_tag(base_dir), "address_input_period_pivot"))
+    written = write_table(pivot, run_dir(spark, "tables", dataset_tag(base_dir), "address_input_period_pivot"))
     return written.orderBy(F.col("report_date").desc())
 
 
@@ -65,16 +65,25 @@ def daily_starts_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return _daily_starts(Warehouse(spark, base_dir))
 
 
-def entry_page_trailing_starts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trailing 7-day averages, written to the shared folder and returned newest first."""
+def _trailing_starts(spark: SparkSession, base_dir: str, days: int, name: str) -> DataFrame:
     daily = _daily_starts(Warehouse(spark, base_dir))
     out = ru.trailing_daily_average(daily, "created_date", {"buy_and_sell_avg": "buy_and_sell_starts",
                                                             "homepage_avg": "homepage_starts",
-                                                            "total_avg": "total_starts"}, P.ENTRY_AS_OF, 7)
-    written = write_table(out, output_dir(spark, "tables", dataset_tag(base_dir), "entry_page_trailing_starts"))
+                                                            "total_avg": "total_starts"}, P.ENTRY_AS_OF, days)
+    written = write_table(out, run_dir(spark, "tables", dataset_tag(base_dir), name))
     return written.orderBy(F.col("report_date").desc())
 
 
+def entry_page_trailing_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 7-day averages, written to the shared folder and returned newest first."""
+    return _trailing_starts(spark, base_dir, 7, "entry_page_trailing_starts")
+
+
+def entry_page_trailing_28(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 28-day averages of the same daily starts."""
+    return _trailing_starts(spark, base_dir, 28, "entry_page_trailing_28")
+
+
 def entry_page_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily share of entry-page starts that came through the homepage."""
     wh = Warehouse(spark, base_dir)
@@ -208,6 +217,9 @@ SELECT report_date, CAST((2 * bs + n) // (2 * n) AS BIGINT) AS buy_and_sell_avg,
        CAST((2 * hp + n) // (2 * n) AS BIGINT) AS homepage_avg, CAST((2 * tot + n) // (2 * n) AS BIGINT) AS total_avg
 FROM w ORDER BY report_date DESC"""
 
+ENTRY_PAGE_TRAILING_28_SQL = (ENTRY_PAGE_TRAILING_STARTS_SQL.replace("max(created_date) + 6", "max(created_date) + 27")
+                              .replace("c.report_date - 6", "c.report_date - 27"))
+
 ENTRY_PAGE_SHARE_SQL = f"""WITH {_PROGRAMME}, t AS (
   SELECT anonymous_id, value FROM address_typing
   WHERE value IN ({", ".join("'" + t + "'" for t in P.ENTRY_ALL_TAGS)})

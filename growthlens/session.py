@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,8 +59,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder for written tables and stream state."""
-    return os.path.join(shared_dir(spark), "growthlens", *parts)
+    """A lasting path for written tables and load progress, the same in every application.
+
+    The root is the setting ``spark.growthlens.output.dir``, else the folder
+    that ``spark.checkpoint.dir`` names (not the random one that Spark makes in
+    it for each application's checkpoints).
+    """
+    root = spark.conf.get("spark.growthlens.output.dir", None)
+    root = root or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(root, "growthlens", *parts)
+
+
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder below ``output_dir`` for one run's table, so that no run changes what another still reads."""
+    return output_dir(spark, *parts, f"run-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}")
 
 
 def dataset_tag(base_dir: str) -> str:

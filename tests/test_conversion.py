@@ -52,3 +52,10 @@ def test_conversion_window_boundaries(spark):
     assert (str(day.registered_date), day.customers, day.conversion_rate) == ("2024-01-05", 6, 0.571)
     curve = {r.day_k: r.converted_rows for r in cv.conversion_curve(flags).collect()}
     assert curve[0] == 1 and curve[1] == 3 and curve[13] == 3 and curve[14] == 4
+
+
+def test_channels_lose_all_surrounding_white_space(spark):
+    users = frame(spark, "app_users", [{"app_user_id": i, "customer_id": i, "channel": c, "created_at": ts("2024-01-02 10:00")}
+                                       for i, c in enumerate(["seller", "\tSeller\n", " SELLER ", "\n"])])
+    got = {(r.channel, r.registrations) for r in cv.registration_channel_daily(users).collect()}
+    assert got == {("seller", 3), (None, 1)}

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from growthlens import loads
+from growthlens.plans import email
 from tests.conftest import data_root
 from tests.rows import frame, ts
 
@@ -80,3 +81,36 @@ def test_input_load_writes_day_folders_checks_markets_and_quarantines_repeats(sp
     assert folders == ["created_date=2024-01-01", "created_date=2024-01-02"]
     reasons = sorted((r.input_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect())
     assert reasons == [("i4", "repeated input_id"), ("i4", "repeated input_id"), ("i5", "missing created_at")]
+
+
+def test_page_views_that_arrive_in_an_unfinished_period_are_loaded(spark):
+    """Stop in the middle of a period, at a time that more rows share, then load the rest."""
+    views = spark.read.parquet(os.path.join(data_root(), "sf0.001", "page_views.parquet"))
+    middle = views.orderBy("received_at").select("received_at").offset(views.count() // 2).first()[0]
+    tied = views.where(F.col("received_at") == middle).limit(1).withColumn("event_id", F.lit("made-up-later-row"))
+    root = tempfile.mkdtemp(prefix="pv-c-")
+    dirs = [f"{root}/{d}" for d in "tqs"]
+    loads.page_views_incremental_load(views.where(F.col("received_at") <= middle), *dirs)
+    everything = views.unionByName(tied)
+    got = loads.page_views_incremental_load(everything, *dirs)
+    other = tempfile.mkdtemp(prefix="pv-d-")
+    assert _rows(got) == _rows(loads.page_views_incremental_load(everything, *[f"{other}/{d}" for d in "tqs"], batch_days=9999))
+    again = loads.page_views_incremental_load(everything, *dirs)
+    assert again.count() == got.count() == everything.select("event_id").distinct().count()
+
+
+def test_offer_table_merges_new_snapshots_into_the_stored_version(spark):
+    """Newer snapshots first, older ones in a second run: the newest of each offer stays."""
+    offers = spark.read.parquet(os.path.join(data_root(), "sf0.001", "buyer_offers.parquet"))
+    table = tempfile.mkdtemp(prefix="offers-") + "/t"
+    loads.buyer_offers_latest_upsert(offers.where(F.col("snapshot_at") >= "2025-01-01"), table)
+    merged = loads.buyer_offers_latest_upsert(offers.where(F.col("snapshot_at") < "2025-01-01"), table)
+    assert _rows(merged) == _rows(loads.upsert_latest_snapshots(None, offers))
+
+
+def test_reports_called_twice_do_not_disturb_each_other(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    first = email.email_experiment_readout(spark, base)
+    second = email.email_experiment_readout(spark, base)
+    email.experiment_daily_intervals(spark, base)
+    assert first.collect() == second.collect()
