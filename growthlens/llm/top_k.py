@@ -21,7 +21,7 @@ from growthlens.llm.vectors import packed, unpacked, usable
 SCALE = 256
 DIMENSIONS_AT_A_TIME = 16
 QUERIES_IN_A_BLOCK = 512
-CANDIDATES_IN_A_BLOCK = 8192
+CANDIDATES_IN_A_BLOCK = 2048
 LONGS = np.iinfo(np.int64)
 
 
@@ -73,8 +73,12 @@ def top_k(embeddings: DataFrame, is_query, k: int = 5) -> DataFrame:
     queries = keep(packed(rows.where(is_query).coalesce(4), QUERIES_IN_A_BLOCK))
     candidates = keep(packed(rows, CANDIDATES_IN_A_BLOCK))
     # The stated queries meet all rows block by block: few rows, each a matrix.
-    pairs = candidates.crossJoin(queries.select(F.col("ids").alias("query_ids"), F.col("dimensions").alias("query_dimensions"),
-                                                F.col("vectors").alias("queries"))).where("dimensions = query_dimensions")
+    # Each part of the candidates gets its copy of the queries, so tasks share the work.
+    parts = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    queries = queries.select("dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+                             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    pairs = candidates.join(queries, ["dimensions", "part"]).select("ids", "dimensions", "vectors", "query_ids", "queries")
 
     def make():
         def search(frame: pd.DataFrame) -> pd.DataFrame:
