@@ -8,16 +8,17 @@ sums those daily rows per arm.
 The original analysis multiplies rows through one-to-many joins (a send
 with two clicks and three later offer views counts an input's assessment
 six times).  That fan-out is part of the metric, so it is kept, but it is
-computed as a per-row weight instead of materialising the product:
-``weight = max(1, clicks) * sum over leads of max(1, later offer views)``
-(1 when the input has no lead).  Distinct counts are unaffected by fan-out.
+computed as a weight of each send instead of materialising the product:
+``max(1, clicks)`` times the sum, over the leads of the recipient's held
+inputs, of ``max(1, later offer views)`` (1 for an input without a lead).
+Distinct counts are unaffected by fan-out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import (
@@ -95,42 +96,62 @@ def clicks_per_message(email_events: DataFrame) -> DataFrame:
 
 def flagged_sends(flags: DataFrame, sends: DataFrame, email_events: DataFrame, leads: DataFrame,
                   offers: DataFrame) -> DataFrame:
-    """One row per (qualified input, send to its email) with click and offer facts.
+    """One row per send to the email of a qualified input, with click and offer facts.
 
-    Columns: input_id, email, held, event_id, message_id, sent_at, arm,
-    clicks, lead_rows (rows the lead/offer joins would produce) and
+    Columns: email, message_id, sent_at, arm, clicks, held_rows (rows that the
+    joins to held inputs, their leads and later offer views would produce) and
     has_offer (some lead has an offer viewed at or after the send).
     """
-    fs = (flags.select("input_id", "email", "held")
-          .join(sends.select("event_id", "message_id", "email",
-                             F.col("created_at").alias("sent_at"), "arm"), "email"))
-    fs = fs.join(clicks_per_message(email_events), "message_id", "left")
-    lead_views = (leads.select("lead_id", "input_id")
-                  .join(offers.where(F.col("viewed_at").isNotNull()).select("lead_id", "viewed_at"),
-                        "lead_id", "left"))
-    per_lead = (fs.select("input_id", "event_id", "sent_at")
-                .join(lead_views, "input_id")
-                .groupBy("input_id", "event_id", "lead_id")
-                .agg(F.count(F.when(F.col("viewed_at") >= F.col("sent_at"), 1)).alias("later_views")))
-    per_send = (per_lead.groupBy("input_id", "event_id")
-                .agg(F.sum(F.greatest(F.col("later_views"), F.lit(1))).alias("lead_rows"),
-                     F.max(F.col("later_views") > 0).alias("has_offer")))
-    return (fs.join(per_send, ["input_id", "event_id"], "left")
-            .select("input_id", "email", "held", "event_id", "message_id", "sent_at", "arm",
-                    F.coalesce(F.col("clicks"), F.lit(0)).alias("clicks"),
-                    F.coalesce(F.col("lead_rows"), F.lit(1)).alias("lead_rows"),
-                    F.coalesce(F.col("has_offer"), F.lit(False)).alias("has_offer")))
+    lead_counts = leads.groupBy("input_id").agg(F.count(F.lit(1)).alias("leads"))
+    recipients = (flags.join(lead_counts, "input_id", "left").groupBy("email")
+                  .agg(F.sum(F.col("held") * F.coalesce(F.col("leads"), F.lit(1))).alias("lead_rows")))
+    # A lead makes one row without later views, and one for each of them: all but its latest view add a row.
+    viewed = offers.where(F.col("viewed_at").isNotNull()).select("lead_id", "viewed_at", F.lit(1).alias("weight"))
+    latest = viewed.groupBy("lead_id").agg(F.max("viewed_at").alias("viewed_at")).withColumn("weight", F.lit(-1))
+    views = (flags.select("email", "input_id", "held").join(leads.select("input_id", "lead_id"), "input_id")
+             .join(viewed.unionByName(latest), "lead_id")
+             .select("email", "viewed_at", (F.col("held") * F.col("weight")).alias("weight")))
+    sent = sends.select("message_id", "email", F.col("created_at").alias("sent_at"), "arm").join(recipients, "email")
+    return (with_later_views(sent, views).join(clicks_per_message(email_events), "message_id", "left")
+            .select("email", "message_id", "sent_at", "arm", F.coalesce(F.col("clicks"), F.lit(0)).alias("clicks"),
+                    (F.col("lead_rows") + F.col("later_weight")).alias("held_rows"),
+                    F.col("next_view").isNotNull().alias("has_offer")))
+
+
+def with_later_views(sends: DataFrame, views: DataFrame) -> DataFrame:
+    """``sends`` (email, sent_at, ...) with what their recipients viewed at or after ``sent_at``.
+
+    ``views`` holds email, viewed_at and weight.  Adds next_view, the earliest
+    such time, and later_weight, the sum of the weights.  Exact times are
+    compared within one recipient's day only, and later days count by their
+    totals, so the work grows with sends plus views and not with their product.
+    """
+    timeline = (sends.withColumn("at", F.col("sent_at"))
+                .unionByName(views.withColumn("at", F.col("viewed_at")), allowMissingColumns=True)
+                .withColumn("day", F.to_date("at")))
+    # This frame includes all rows of the same time.
+    rest_of_day = Window.partitionBy("email", "day").orderBy(F.desc("at"))
+    later_days = Window.partitionBy("email").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (timeline.groupBy("email", "day")
+            .agg(F.min("viewed_at").alias("first_view"), F.sum("weight").alias("day_weight"))
+            .select("email", "day", F.min("first_view").over(later_days).alias("view_after_day"),
+                    F.sum("day_weight").over(later_days).alias("weight_after_day")))
+    return (timeline.withColumn("view_in_day", F.min("viewed_at").over(rest_of_day))
+            .withColumn("weight_in_day", F.sum("weight").over(rest_of_day))
+            .where(F.col("sent_at").isNotNull()).join(days, ["email", "day"])
+            .select(*sends.columns, F.coalesce("view_in_day", "view_after_day").alias("next_view"),
+                    (F.coalesce("weight_in_day", F.lit(0)) + F.coalesce("weight_after_day", F.lit(0)))
+                    .alias("later_weight")))
 
 
 def email_experiment_daily(flagged: DataFrame) -> DataFrame:
     """Per send date and arm: sent, clicked, ctr, offer_viewers, held, recipients, held_rate."""
-    weight = F.greatest(F.col("clicks"), F.lit(1)) * F.col("lead_rows")
     daily = (flagged.withColumn("sent_date", F.to_date("sent_at"))
              .groupBy("sent_date", "arm")
              .agg(F.count_distinct("message_id").alias("sent"),
                   F.count_distinct(F.when(F.col("clicks") > 0, F.col("message_id"))).alias("clicked"),
                   F.count_distinct(F.when(F.col("has_offer"), F.col("email"))).alias("offer_viewers"),
-                  F.sum(F.col("held") * weight).cast("bigint").alias("held"),
+                  F.sum(F.greatest(F.col("clicks"), F.lit(1)) * F.col("held_rows")).cast("bigint").alias("held"),
                   F.count_distinct("email").alias("recipients")))
     return daily.select(
         "sent_date", "arm", "sent", "clicked",
@@ -247,14 +268,11 @@ def nearest_offer_view_after_send(flags: DataFrame, sends: DataFrame, leads: Dat
     views = (flags.select("email", "input_id")
              .join(leads.select("input_id", "lead_id"), "input_id")
              .join(offers.where(F.col("viewed_at").isNotNull()).select("lead_id", "viewed_at"), "lead_id")
-             .select(F.col("email").alias("v_email"), "viewed_at").distinct())
-    cond = ((F.col("email") == F.col("v_email")) & (F.col("viewed_at") >= F.col("sent_at"))
-            & (F.col("viewed_at") < F.col("sent_at") + F.expr(f"INTERVAL {int(horizon_days)} DAYS")))
-    joined = (per_message.join(views, cond, "left")
-              .groupBy("message_id", "arm", "email", "sent_at")
-              .agg(F.min("viewed_at").alias("first_view_at")))
-    return joined.select("message_id", "arm", "email", "sent_at", "first_view_at",
-                         hours_between("sent_at", "first_view_at").alias("hours_to_view"))
+             .select("email", "viewed_at", F.lit(1).alias("weight")))
+    in_time = F.col("next_view") < F.col("sent_at") + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    return (with_later_views(per_message, views).withColumn("first_view_at", F.when(in_time, F.col("next_view")))
+            .select("message_id", "arm", "email", "sent_at", "first_view_at",
+                    hours_between("sent_at", "first_view_at").alias("hours_to_view")))
 
 
 def email_to_assessment_lag(flags: DataFrame, sends: DataFrame, leads: DataFrame,

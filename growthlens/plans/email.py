@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.columns import ts_lit
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
 from growthlens.plans import params as P
@@ -35,10 +36,11 @@ def _flags(wh: Warehouse) -> DataFrame:
 def _daily(wh: Warehouse) -> DataFrame:
     # The send rows (used on both sides of a join) and the click counts all
     # start from the earliest copy of each event.  Writing that table once,
-    # cut to sends and clicks after the copy is chosen, shuffles the event
-    # export once instead of once per branch.
+    # cut to clicks and the experiment's sends after the copy is chosen,
+    # shuffles the event export once instead of once per branch.
+    in_experiment = F.col("campaign_id").isin(list(_ALL_CAMPAIGNS)) & (F.col("created_at") >= ts_lit(P.EMAIL_START))
     events = (ee.canonical_events(wh.email_events)
-              .where(F.col("event_name").isin(ee.SEND, ee.CLICK)))
+              .where((F.col("event_name") == ee.CLICK) | ((F.col("event_name") == ee.SEND) & in_experiment)))
     events = write_table(events, run_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
                                             "experiment_send_click_events"))
     sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,

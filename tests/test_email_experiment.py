@@ -118,3 +118,68 @@ def test_weighted_fanout_equals_plain_join(spark):
                   F.count_distinct(F.when(F.col("o.viewed_at").isNotNull(), F.col("f.email"))).alias("viewers")))
     want = {(r.d, r.arm): (r.held, r.viewers) for r in plain.collect()}
     assert got == want
+
+
+def most_rows(df) -> int:
+    """The most rows that any step of the executed plan put out."""
+    df.collect()
+    found, steps = 0, [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        children, rows = step.children(), step.metrics().get("numOutputRows")
+        steps += [children.apply(i) for i in range(children.size())]
+        if rows.isDefined():
+            found = max(found, rows.get().value())
+    return found
+
+
+def test_one_inbox_with_many_inputs_and_sends(spark):
+    """A shared inbox costs the sum of its inputs, views and sends, not their product."""
+    n = 300  # made-up rows that all carry one address
+    inputs = frame(spark, "seller_inputs", [
+        {"input_id": f"i{i}", "email": "shared", "products": ["SELL_DIRECT"], "created_at": ts("2024-01-01 00:00")}
+        for i in range(n)])
+    leads = frame(spark, "leads", [{"lead_id": i, "input_id": f"i{i}", "flip_id": i} for i in range(n)])
+    assessments = frame(spark, "assessments", [
+        {"assessment_id": i, "flip_id": i, "self_completed_at": ts("2024-01-02 00:00")} for i in range(n)])
+    # Two views of each lead: at noon of the sending day, and the day after.
+    offers = frame(spark, "seller_offers", [
+        {"offer_id": 2 * i + k, "lead_id": i, "viewed_at": ts(f"2024-01-{8 + k:02d} 12:00")} for i in range(n) for k in (0, 1)])
+    times = ["2024-01-08 12:00", "2024-01-08 13:00", "2024-01-10 00:00"]
+    events = frame(spark, "email_events", [
+        {"event_id": f"s{m}", "message_id": f"m{m}", "email": "shared", "campaign_id": 1, "event_name": "emailSend",
+         "created_at": ts(times[m % 3]), "received_at": ts(times[m % 3])} for m in range(n)])
+    flags = ee.qualified_input_flags(inputs, leads, assessments, "SELL_DIRECT")
+    sends = ee.experiment_sends(events, CONTROL, TEST, "2024-01-08", "control", "test")
+    daily = ee.email_experiment_daily(ee.flagged_sends(flags, sends, events, leads, offers))
+    assert most_rows(daily) <= 10 * n
+    # 100 sends meet two later views a lead, 100 one, and 100 none, which still makes a row.
+    assert {str(r.sent_date): (r.sent, r.held, r.offer_viewers) for r in daily.collect()} == {
+        "2024-01-08": (200, 100 * 2 * n + 100 * n, 1), "2024-01-10": (100, 100 * n, 0)}
+    nearest = ee.nearest_offer_view_after_send(flags, sends, leads, offers)
+    assert most_rows(nearest) <= 10 * n
+    assert {(str(r.sent_at), str(r.first_view_at), r.hours_to_view) for r in nearest.collect()} == {
+        ("2024-01-08 12:00:00", "2024-01-08 12:00:00", 0.0), ("2024-01-08 13:00:00", "2024-01-09 12:00:00", 23.0),
+        ("2024-01-10 00:00:00", "None", None)}
+
+
+def test_sample_ratio_and_assessment_lag(spark):
+    """Recipients belong to the arm of their first send; at a tie, to control."""
+    inputs, leads, assessments, _, events = _case(spark)
+    tied = frame(spark, "email_events", [
+        {"event_id": "e7", "message_id": "m7", "email": "a", "campaign_id": 2, "event_name": "emailSend",
+         "created_at": ts("2024-01-08 09:00"), "received_at": ts("2024-01-08 09:00")}])
+    sends = ee.experiment_sends(events.unionByName(tied), CONTROL, TEST, "2024-01-08", "control", "test")
+    ratio = ee.sample_ratio_check(sends, "control", "test").first()
+    assert (ratio.control_recipients, ratio.test_recipients) == (1, 2)
+    assert abs(ratio.chi_square - 1 / 3) < 1e-12 and abs(ratio.p_value - 0.5637) < 1e-4
+    later = assessments.where("assessment_id = 3").drop("self_completed_at").withColumn(
+        "self_completed_at", F.lit("2024-01-09 21:00").cast("timestamp_ntz"))
+    flags = ee.qualified_input_flags(inputs, leads, assessments, "SELL_DIRECT")
+    lag = ee.email_to_assessment_lag(flags, sends, leads, assessments.where("assessment_id < 3").unionByName(later), "control")
+    assert {r.arm: tuple(r)[1:] for r in lag.collect()} == {"control": (1, 0, None), "test": (1, 1, 1.5)}
