@@ -14,20 +14,18 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import hours_between, ts_lit
+from growthlens.functions.columns import date_lit, ts_lit
 
 
 def input_features(inputs: DataFrame) -> DataFrame:
     """Submission-time features of an input, from its own seller_inputs columns."""
     email = F.col("email")
-    lag = hours_between("created_at", "qualified_at")
     return inputs.select(
         "input_id", "created_at",
-        F.col("qualified_at").isNotNull().cast("double").alias("f_qualified"),
-        F.log1p(F.greatest(F.coalesce(lag, F.lit(0.0)), F.lit(0.0))).alias("f_qualify_lag"),
         F.col("customer_id").isNotNull().cast("double").alias("f_customer"),
         F.col("visitor_id").isNotNull().cast("double").alias("f_visitor"),
         F.coalesce(F.size("products"), F.lit(0)).cast("double").alias("f_products"),
@@ -81,22 +79,26 @@ def area_under_roc(scored: DataFrame, label_col: str = "label", score_col: str =
 def click_propensity(sends: DataFrame, email_events: DataFrame, inputs: DataFrame, cutoff) -> DataFrame:
     """Score experiment sends at or after ``cutoff`` by their chance of being clicked.
 
-    Features: arm, campaign, send hour and weekday, the recipient's number of
-    experiment sends before ``cutoff``, and whether the recipient is a known
-    seller (some input carries the exact email).  Trains on earlier sends.
-    Returns message_id, email, campaign_id, arm, sent_at, score and the
-    observed ``clicked`` label for evaluation.
+    Features, all known when the email goes out: arm, campaign, send hour and
+    weekday, the recipient's number of experiment sends on earlier days, and
+    whether the recipient is a known seller (an earlier input carries the exact
+    email).  Trains on earlier sends.  Returns message_id, email, campaign_id,
+    arm, sent_at, score and the observed ``clicked`` label for evaluation.
     """
     clicked = (email_events.where(F.col("event_name") == "emailClick").select("message_id").distinct()
                .withColumn("clicked", F.lit(1.0)))
-    prior = (sends.where(F.col("created_at") < ts_lit(cutoff)).groupBy("email")
-             .agg(F.count(F.lit(1)).cast("double").alias("f_prior_sends")))
-    sellers = inputs.where(F.col("email").isNotNull()).select("email").distinct().withColumn("f_seller", F.lit(1.0))
-    rows = (sends.join(clicked, "message_id", "left").join(prior, "email", "left").join(sellers, "email", "left")
+    sends = sends.withColumn("sent_date", F.to_date("created_at"))
+    earlier = Window.partitionBy("email").orderBy("sent_date").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (sends.groupBy("email", "sent_date").agg(F.count(F.lit(1)).alias("n"))
+             .select("email", "sent_date", F.sum("n").over(earlier).cast("double").alias("f_prior_sends")))
+    sellers = (inputs.where(F.col("email").isNotNull()).groupBy("email")
+               .agg(F.min("created_at").alias("seller_since")))
+    rows = (sends.join(clicked, "message_id", "left").join(prior, ["email", "sent_date"], "left")
+            .join(sellers, "email", "left")
             .select("message_id", "email", "campaign_id", "arm", F.col("created_at").alias("sent_at"),
                     F.coalesce("clicked", F.lit(0.0)).alias("label"),
                     F.log1p(F.coalesce("f_prior_sends", F.lit(0.0))).alias("f_prior_sends"),
-                    F.coalesce("f_seller", F.lit(0.0)).alias("f_seller"),
+                    F.coalesce((F.col("seller_since") < F.col("created_at")).cast("double"), F.lit(0.0)).alias("f_seller"),
                     F.hour("created_at").cast("double").alias("f_hour"),
                     F.dayofweek("created_at").cast("double").alias("f_weekday"),
                     F.col("arm").alias("c_arm"), F.col("campaign_id").cast("string").alias("c_campaign")))
@@ -108,35 +110,42 @@ def click_propensity(sends: DataFrame, email_events: DataFrame, inputs: DataFram
                                          F.col("label").cast("int").alias("clicked"))
 
 
-def conversion_uplift(flags: DataFrame, app_users: DataFrame) -> DataFrame:
+def conversion_uplift(flags: DataFrame, app_users: DataFrame, inputs: DataFrame, start) -> DataFrame:
     """Per-customer uplift of treatment on 0-14 day conversion (two-model estimate).
 
-    One logistic model is fitted on control rows and one on treatment rows,
-    with pre-treatment features only (registration weekday, days from input
-    to registration, the customer's cohort rows and app accounts); every
-    customer is scored by both and ``uplift = p_treatment - p_control``.
+    One logistic model is fitted on control rows and one on treatment rows.
+    Features describe the customer before ``start`` of the experiment, so the
+    treatment can't have changed them: earlier inputs, days since the first
+    and the latest of them, and earlier app accounts.  Customers are split in
+    two halves, and each is scored by the models of the other half:
+    ``uplift = p_treatment - p_control``.
     """
-    accounts = (app_users.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                .agg(F.count(F.lit(1)).cast("double").alias("f_accounts")))
-    per_row = (flags.join(accounts, "customer_id", "left")
-               .select("customer_id", "arm", F.col("converted").cast("double").alias("label"),
-                       F.dayofweek("registered_date").cast("double").alias("f_weekday"),
-                       F.datediff("registered_date", "input_date").cast("double").alias("f_input_gap"),
-                       F.coalesce("f_accounts", F.lit(0.0)).alias("f_accounts")))
-    rows_per_customer = per_row.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("f_rows"))
-    per_row = per_row.join(rows_per_customer, "customer_id")
-    numeric = ["f_weekday", "f_input_gap", "f_accounts", "f_rows"]
-    assembler = VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")
-
-    def fit(arm: str):
-        lr = LogisticRegression(maxIter=50, regParam=0.1)
-        return Pipeline(stages=[assembler, lr]).fit(per_row.where(F.col("arm") == arm))
-
-    customers = (per_row.groupBy("customer_id")
-                 .agg(F.avg("f_weekday").alias("f_weekday"),
-                      F.avg("f_input_gap").alias("f_input_gap"), F.max("f_accounts").alias("f_accounts"),
-                      F.max("f_rows").alias("f_rows")))
-    p_t = fit("treatment").transform(customers).select("customer_id", _score().alias("p_treatment"))
-    p_c = fit("control").transform(customers).select("customer_id", _score().alias("p_control"))
-    return (customers.select("customer_id").join(p_t, "customer_id").join(p_c, "customer_id")
-            .withColumn("uplift", F.col("p_treatment") - F.col("p_control")))
+    def before(table: DataFrame) -> DataFrame:
+        return table.where(F.col("customer_id").isNotNull() & (F.col("created_at") < ts_lit(start))).groupBy("customer_id")
+
+    def days_since(day) -> F.Column:
+        return F.log1p(F.datediff(date_lit(start), F.to_date(day)).cast("double"))
+
+    accounts = before(app_users).agg(F.count(F.lit(1)).cast("double").alias("f_accounts"))
+    history = before(inputs).agg(F.log1p(F.count_distinct("input_id").cast("double")).alias("f_inputs"),
+                                 days_since(F.min("created_at")).alias("f_first_input"),
+                                 days_since(F.max("created_at")).alias("f_latest_input"))
+    numeric = ["f_accounts", "f_inputs", "f_first_input", "f_latest_input"]
+    customers = (flags.select("customer_id").distinct().join(accounts, "customer_id", "left")
+                 .join(history, "customer_id", "left").fillna(0.0, numeric)
+                 .withColumn("half", F.pmod(F.xxhash64("customer_id"), F.lit(2))))
+    customers = VectorAssembler(inputCols=numeric, outputCol="features").transform(customers)
+    rows = flags.select("customer_id", "arm", F.col("converted").cast("double").alias("label")).join(customers, "customer_id")
+    # One row of each outcome joins every training set, so small or one-sided ones give no extreme scores.
+    prior = flags.sparkSession.createDataFrame([(y, Vectors.dense([0.0] * len(numeric))) for y in (0.0, 1.0)],
+                                               ["label", "features"])
+
+    def scores(half: int) -> DataFrame:
+        scored = customers.where(F.col("half") == half).select("customer_id", "features")
+        for arm in ("treatment", "control"):
+            others = rows.where((F.col("half") != half) & (F.col("arm") == arm)).select("label", "features")
+            model = LogisticRegression(maxIter=50, regParam=0.01).fit(others.unionByName(prior))
+            scored = model.transform(scored).select(*scored.columns, _score().alias(f"p_{arm}"))
+        return scored.drop("features")
+
+    return scores(0).unionByName(scores(1)).withColumn("uplift", F.col("p_treatment") - F.col("p_control"))

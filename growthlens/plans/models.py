@@ -29,4 +29,4 @@ def conversion_uplift_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer treatment uplift on listing-view conversion."""
     wh = Warehouse(spark, base_dir)
     flags = conv_plans.conversion_window_flags(spark, base_dir)
-    return models.conversion_uplift(flags, wh.app_users)
+    return models.conversion_uplift(flags, wh.app_users, wh.seller_inputs, P.CONV_START)
