@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -74,13 +75,16 @@ def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame
     shared = texts.sparkSession.sparkContext.broadcast(only)
 
     def make():
-        wanted, known = shared.value, lru_cache(50_000)(features)
+        wanted = shared.value
+
+        @lru_cache(50_000)
+        def known(chunk: str) -> tuple[str, ...]:
+            return tuple(f for f in features(chunk) if wanted is None or f in wanted)
 
         def count(frame: pd.DataFrame) -> pd.DataFrame:
             counts: Counter = Counter()
             for (text, toxic) in dict.fromkeys(zip(frame["text"], frame["toxic"])):
-                found = {f for chunk in set((text or "").split()) for f in known(chunk)}
-                counts.update((f, toxic) for f in (found if wanted is None else found & wanted))
+                counts.update((f, toxic) for f in set(chain.from_iterable(map(known, set((text or "").split())))))
                 counts["", toxic] += 1
             return pd.DataFrame([(f, t, n) for (f, t), n in counts.items()], columns=["feature", "toxic", "n"])
 
@@ -141,6 +145,10 @@ def segments(values: list[float], positions: list[int], cost: float) -> list[tup
     return [(right - left, first, last) for left, right, first, last in found]
 
 
+def evidence(passages: list[tuple[float, int, int]]) -> float:
+    return math.log1p(sum(p[0] for p in passages))
+
+
 class Scorer:
     """Scores texts with learnt word odds; ``scale`` and ``rate`` describe ordinary text, ``curve`` calibrates."""
 
@@ -159,20 +167,18 @@ class Scorer:
         The best segment of n ordinary words exceeds s with probability
         1 - exp(-rate * n * exp(-s)), as scores are natural log-odds.
         """
-        scores = [self.known(c) for c in (text or "").split()]
-        places = [i for i, s in enumerate(scores) if s > COST]
-        if not places:
+        scores = list(map(self.known, (text or "").split()))
+        if max(scores, default=0.0) <= COST:
             return []
+        places = [i for i, s in enumerate(scores) if s > COST]
         level = math.log(max(self.rate * len(scores), 1e-9))
         found = segments([scores[i] - COST for i in places], places, COST)
         return [(s - level, a, b) for s, a, b in found if s > level]
 
-    def evidence(self, text: str | None) -> float:
-        return math.log1p(sum(p[0] for p in self.passages(text)))
-
-    def score(self, text: str | None) -> float:
+    def score(self, passages: list[tuple[float, int, int]]) -> float:
+        """The probability that a text with these passages is toxic."""
         a, b = self.curve
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * self.evidence(text)))))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * evidence(passages)))))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -197,7 +203,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
             own = Scorer(*shared.value)
             return lambda frame: pd.DataFrame({
                 "toxic": frame["toxic"], "words": [len((t or "").split()) for t in frame["text"]],
-                "evidence": [own.evidence(t) for t in frame["text"]],
+                "evidence": [evidence(own.passages(t)) for t in frame["text"]],
                 "weight": [sum(math.exp(own.known(c)) for c in (t or "").split() if own.known(c) > COST) for t in frame["text"]]})
 
         return map_batches(sample, make, "toxic int, words bigint, evidence double, weight double").toPandas()
@@ -221,9 +227,13 @@ def toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
 
     def make():
         own = Scorer(*shared.value)
-        return lambda frame: pd.DataFrame({
-            "doc_id": frame["doc_id"], "score": [own.score(t) for t in frame["text"]],
-            "passages": [[{"first_word": a, "last_word": b, "excess": s} for s, a, b in own.passages(t)] for t in frame["text"]]})
+
+        def score(frame: pd.DataFrame) -> pd.DataFrame:
+            found = [own.passages(t) for t in frame["text"]]
+            return pd.DataFrame({"doc_id": frame["doc_id"], "score": [own.score(p) for p in found], "passages": [
+                [{"first_word": a, "last_word": b, "excess": s} for s, a, b in passages] for passages in found]})
+
+        return score
 
     return map_batches(docs.select("doc_id", "text"), make,
                        f"doc_id {kind}, score double, passages array<struct<first_word:int,last_word:int,excess:double>>")
@@ -243,6 +253,6 @@ def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = Scorer(*shared.value)
         for texts in batches:
-            yield pd.Series([own.score(t) for t in texts], dtype="float64")
+            yield pd.Series([own.score(own.passages(t)) for t in texts], dtype="float64")
 
     return docs.where(score(docs["text"]) < THRESHOLD)
