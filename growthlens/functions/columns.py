@@ -38,6 +38,11 @@ def date_lit(value) -> Column:
     return F.lit(_text(value)[:10]).cast(T.DateType())
 
 
+def date_or_today(value=None) -> Column:
+    """A date literal, or the current date if there is no ``value``."""
+    return F.current_date() if value is None else date_lit(value)
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -47,7 +47,7 @@ def late_arrival_report(email_events: DataFrame, page_views: DataFrame, late_hou
         F.col("viewed_at").alias("event_at"), "received_at")
     rows = email.unionByName(views).withColumn("_delay", micros_between("event_at", "received_at"))
     return (rows.groupBy("source", F.to_date("event_at").alias("event_date"))
-            .agg(F.count_distinct("event_id").alias("events"),
-                 F.count_distinct(F.when(F.col("_delay") > F.lit(late_hours * 3_600_000_000), F.col("event_id")))
+            .agg(F.count("event_id").alias("events"),
+                 F.count(F.when(F.col("_delay") > F.lit(late_hours * 3_600_000_000), F.col("event_id")))
                  .alias("late_events"),
                  (F.max("_delay") / F.lit(3_600_000_000.0)).alias("max_delay_hours")))

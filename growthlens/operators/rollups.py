@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import date_lit, overlay_year_2000, round_half_up
+from growthlens.functions.columns import date_lit, date_or_today, overlay_year_2000, round_half_up
 
 # Rollup periods: name -> window length in days.
 PERIODS = {"D1": 1, "T7": 7, "T28": 28}
@@ -65,9 +65,15 @@ def trailing_distinct_counts(df: DataFrame, id_col: str, day_col: str,
     return days.groupBy("report_date", "period_id").agg(F.sum("ids").cast("bigint").alias("distinct_ids"))
 
 
+def input_days(inputs: DataFrame, since, longest: int) -> DataFrame:
+    """(input_id, day) of the inputs that windows of up to ``longest`` days can hold from report date ``since`` on."""
+    first = F.date_sub(date_lit(since), longest - 1).cast("timestamp_ntz")
+    return inputs.where(F.col("created_at") >= first).select("input_id", F.to_date("created_at").alias("day"))
+
+
 def inputs_by_period(inputs: DataFrame, since, periods: Mapping[str, int] = PERIODS) -> DataFrame:
     """Distinct inputs per report date (on or after ``since``) and period, with per-day figures."""
-    facts = inputs.select("input_id", F.to_date("created_at").alias("day"))
+    facts = input_days(inputs, since, max(periods.values()))
     counts = trailing_distinct_counts(facts, "input_id", "day", periods)
     length = F.element_at(F.create_map(*[x for k, v in periods.items() for x in (F.lit(k), F.lit(float(v)))]),
                           F.col("period_id"))
@@ -78,15 +84,14 @@ def inputs_by_period(inputs: DataFrame, since, periods: Mapping[str, int] = PERI
                     (F.col("distinct_ids") / length).alias("inputs_per_day")))
 
 
-def period_pivot(inputs: DataFrame, since, as_of) -> DataFrame:
+def period_pivot(inputs: DataFrame, since, as_of=None) -> DataFrame:
     """Dashboard pivot: per report date, T7 distinct inputs / 7 (rounded) and D1 inputs.
 
-    Report dates run from ``since`` to ``as_of - 7 days`` and need at least
-    one input in their T7 window; newest first.
+    Report dates run from ``since`` to 7 days before ``as_of`` (default: today)
+    and need at least one input in their T7 window; newest first.
     """
-    facts = inputs.select("input_id", F.to_date("created_at").alias("day"))
-    counts = trailing_distinct_counts(facts, "input_id", "day", {"D1": 1, "T7": 7})
-    last = F.date_sub(date_lit(as_of), 7)
+    counts = trailing_distinct_counts(input_days(inputs, since, 7), "input_id", "day", {"D1": 1, "T7": 7})
+    last = F.date_sub(date_or_today(as_of), 7)
     wide = (counts.where((F.col("report_date") >= date_lit(since)) & (F.col("report_date") <= last))
             .groupBy("report_date")
             .agg(F.sum(F.when(F.col("period_id") == "T7", F.col("distinct_ids")).otherwise(0)).alias("t7"),
@@ -99,10 +104,10 @@ def period_pivot(inputs: DataFrame, since, as_of) -> DataFrame:
             .orderBy(F.col("report_date").desc()))
 
 
-def trailing_daily_average(daily: DataFrame, date_col: str, measures: Mapping[str, str], as_of,
+def trailing_daily_average(daily: DataFrame, date_col: str, measures: Mapping[str, str], as_of=None,
                            days: int = 7) -> DataFrame:
-    """Per report date before ``as_of``: mean of each measure over the daily rows in the
-    trailing ``days`` window, rounded half up to whole numbers.
+    """Per report date before ``as_of`` (default: today): mean of each measure over the daily
+    rows in the trailing ``days`` window, rounded half up to whole numbers.
 
     Days without a daily row are not counted as zero; report dates extend
     up to ``days - 1`` past the last daily row.  ``measures`` maps an output
@@ -113,7 +118,7 @@ def trailing_daily_average(daily: DataFrame, date_col: str, measures: Mapping[st
     spread = daily.select(F.explode(offsets).alias("_k"), F.col(date_col).alias("_d"),
                           *[F.col(c).alias(f"_m_{o}") for o, c in measures.items()])
     spread = spread.withColumn("report_date", F.date_add("_d", F.col("_k")))
-    agg = (spread.where(F.col("report_date") < date_lit(as_of))
+    agg = (spread.where(F.col("report_date") < date_or_today(as_of))
            .groupBy("report_date")
            .agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_m_{o}").alias(f"_s_{o}") for o in measures]))
     return (agg.select("report_date", *[round_half_up(f"_s_{o}", "_rows", 0).cast("bigint").alias(o)

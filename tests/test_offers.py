@@ -41,6 +41,31 @@ def test_outer_flatten_keeps_one_row_without_entries(spark):
         assert rows[k][0].history_valid is (k != "bad")
 
 
+def test_history_of_one_offer(spark):
+    flat = of.offer_history_flatten(_offers(spark), offer_id="full")
+    assert sorted((r.offer_id, r.entry_id) for r in flat.collect()) == [("full", "h1"), ("full", "h2")]
+
+
+def test_recent_cancellations_match_reason_and_date(spark):
+    """The reason is compared without regard to case but with its white space; the first day is part of the window."""
+    cases = {  # made-up offers: reason, created
+        "first_moment": ("Other", "2024-02-01 00:00"), "too_old": ("other", "2024-01-31 23:59"),
+        "space": ("other ", "2024-02-03 00:00"), "none": (None, "2024-02-03 00:00"), "after": ("OTHER", "2024-02-09 00:00")}
+    offers = frame(spark, "buyer_offers", [
+        {"offer_id": k, "snapshot_at": ts("2024-02-10 00:00"), "created_at": ts(created), "cancel_reason": reason}
+        for k, (reason, created) in cases.items()])
+    found = of.recent_canceled_offer_history(offers, "other", "2024-02-08")
+    assert sorted(r.offer_id for r in found.collect()) == ["after", "first_moment"]
+    assert of.recent_canceled_offer_history(offers, "other").count() == 0  # up to today
+
+
+def test_cancel_reasons_are_trimmed(spark):
+    offers = frame(spark, "buyer_offers", [
+        {"offer_id": str(i), "snapshot_at": ts("2024-02-10 00:00"), "canceled_at": ts("2024-02-07 00:00"),
+         "cancel_reason": reason, "price": float(i)} for i, reason in enumerate(["\tPrice\n", "price", " \t", None])])
+    assert sorted(tuple(r)[1:] for r in of.cancel_reasons_weekly(offers).collect()) == [("price", 2, 0.5), ("unknown", 2, 2.5)]
+
+
 def test_payload_shapes(spark):
     audit = {r.shape: (r.snapshots, r.entries, r.entries_missing_id)
              for r in of.history_json_audit(_offers(spark)).collect()}
