@@ -3,16 +3,28 @@
     python -m growthlens list
     python -m growthlens run email_experiment_readout --tables /data/warehouse --show 20
     python -m growthlens run inputs_by_period --tables /data/warehouse --out /data/reports/inputs_by_period
+    python -m growthlens run arm_balance --tables /data/warehouse --show 2 --set EMAIL_START="2025-05-01 00:00:00"
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 
+from growthlens.plans import params
 from growthlens.plans.catalog import reports
 from growthlens.session import build_session
 
 
+def set_parameters(settings: list[str]) -> None:
+    """Give business parameters (``NAME=value``, see ``growthlens.plans.params``) other values for this run."""
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if not name.isupper() or not hasattr(params, name):
+            raise ValueError(f"unknown parameter: {name}")
+        setattr(params, name, text if isinstance(getattr(params, name), str) else ast.literal_eval(text))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="growthlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -23,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="another value for a business parameter, such as an experiment id or a date")
     args = parser.parse_args(argv)
     catalog = reports()
     if args.command == "list":
@@ -30,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return
+    set_parameters(args.set)
     spark = build_session(master=args.master)
     df = catalog[args.report](spark, args.tables)
     if args.out:

@@ -19,7 +19,9 @@ from growthlens.session import dataset_tag, run_dir
 from growthlens.sinks import write_table
 from growthlens.sources import Warehouse
 
-_ALL_CAMPAIGNS = P.EMAIL_CONTROL_CAMPAIGNS + P.EMAIL_TEST_CAMPAIGNS
+
+def _campaigns() -> tuple[int, ...]:
+    return P.EMAIL_CONTROL_CAMPAIGNS + P.EMAIL_TEST_CAMPAIGNS
 
 
 def _sends(wh: Warehouse, canonical: bool = True) -> DataFrame:
@@ -38,7 +40,7 @@ def _daily(wh: Warehouse) -> DataFrame:
     # start from the earliest copy of each event.  Writing that table once,
     # cut to clicks and the experiment's sends after the copy is chosen,
     # shuffles the event export once instead of once per branch.
-    in_experiment = F.col("campaign_id").isin(list(_ALL_CAMPAIGNS)) & (F.col("created_at") >= ts_lit(P.EMAIL_START))
+    in_experiment = F.col("campaign_id").isin(list(_campaigns())) & (F.col("created_at") >= ts_lit(P.EMAIL_START))
     events = (ee.canonical_events(wh.email_events)
               .where((F.col("event_name") == ee.CLICK) | ((F.col("event_name") == ee.SEND) & in_experiment)))
     events = write_table(events, run_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
@@ -75,7 +77,7 @@ def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_send_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sends and first send date of each experiment campaign since launch, to confirm all are live."""
     wh = Warehouse(spark, base_dir)
-    return ee.campaign_send_counts(wh.email_events, _ALL_CAMPAIGNS, P.EMAIL_LAUNCH)
+    return ee.campaign_send_counts(wh.email_events, _campaigns(), P.EMAIL_LAUNCH)
 
 
 def arm_balance(spark: SparkSession, base_dir: str) -> DataFrame:
