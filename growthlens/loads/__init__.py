@@ -8,8 +8,10 @@ load on the same input leaves the same tables.
 
 from growthlens.loads.tables import (
     email_events_load, page_views_incremental_load, seller_inputs_load, upsert_latest_snapshots,
-    buyer_offers_latest_upsert,
+    buyer_offers_latest_upsert, valid_email_events,
 )
+from growthlens.loads.versions import merge_versions, offer_version_history, versions
 
 __all__ = ["email_events_load", "page_views_incremental_load", "seller_inputs_load",
-           "upsert_latest_snapshots", "buyer_offers_latest_upsert"]
+           "upsert_latest_snapshots", "buyer_offers_latest_upsert", "valid_email_events",
+           "versions", "merge_versions", "offer_version_history"]

@@ -38,13 +38,9 @@ def _write_partitioned(df: DataFrame, path: str, part_col: str) -> None:
      .parquet(path))
 
 
-def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Clean email event table: valid rows, one per event_id (earliest arrival), plus event_date.
-
-    Invalid rows (a required field missing or an unknown event name) are
-    written to ``quarantine_dir`` with a ``reason`` and left out.
-    """
-    reason = _reason([
+def email_event_fault() -> F.Column:
+    """What is wrong with a raw email event, NULL if nothing is."""
+    return _reason([
         (F.col("event_id").isNull(), "missing event_id"),
         (F.col("message_id").isNull(), "missing message_id"),
         (F.col("email").isNull(), "missing email"),
@@ -52,7 +48,21 @@ def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) ->
         (F.col("created_at").isNull(), "missing created_at"),
         (~F.col("event_name").isin(list(EMAIL_EVENT_NAMES)), "unknown event_name"),
     ])
-    tagged = events.withColumn("reason", reason)
+
+
+def valid_email_events(events: DataFrame) -> DataFrame:
+    """event_id, message_id, email, event_name and created_at of the rows that the clean email event table holds."""
+    return first_arrival(events.where(email_event_fault().isNull()), "event_id", "received_at",
+                         ["event_id", "message_id", "email", "event_name", "created_at"])
+
+
+def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Clean email event table: valid rows, one per event_id (earliest arrival), plus event_date.
+
+    Invalid rows (a required field missing or an unknown event name) are
+    written to ``quarantine_dir`` with a ``reason`` and left out.
+    """
+    tagged = events.withColumn("reason", email_event_fault())
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
     clean = first_arrival(tagged.where(F.col("reason").isNull()).drop("reason"), "event_id", "received_at")
     clean = clean.withColumn("event_date", F.to_date("created_at"))
@@ -105,15 +115,15 @@ def buyer_offers_latest_upsert(snapshots: DataFrame, table_dir: str) -> DataFram
     run that stopped halfway is repeated on the version before it.
     """
     spark = snapshots.sparkSession
-    last = _read_progress(spark, f"{table_dir}/committed")
+    last = read_progress(spark, f"{table_dir}/committed")
     current = None if last is None else spark.read.parquet(f"{table_dir}/v={last}")
     version = int(last or 0) + 1
     upsert_latest_snapshots(current, snapshots).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    _commit_progress(spark, f"{table_dir}/committed", version)
+    commit_progress(spark, f"{table_dir}/committed", version)
     return spark.read.parquet(f"{table_dir}/v={version}").select(*snapshots.columns)
 
 
-def _read_progress(spark: SparkSession, progress_dir: str) -> str | None:
+def read_progress(spark: SparkSession, progress_dir: str) -> str | None:
     """The value committed last, as text; None before the first commit.
 
     Each commit adds a file, so an interrupted one leaves the earlier ones.
@@ -125,7 +135,7 @@ def _read_progress(spark: SparkSession, progress_dir: str) -> str | None:
     return row["value"] if row else None
 
 
-def _commit_progress(spark: SparkSession, progress_dir: str, value: object) -> None:
+def commit_progress(spark: SparkSession, progress_dir: str, value: object) -> None:
     try:
         step = spark.read.schema("step long, value string").json(progress_dir).agg(F.max("step")).first()[0] or 0
     except AnalysisException:
@@ -162,7 +172,7 @@ def page_views_incremental_load(views: DataFrame, table_dir: str, quarantine_dir
 
     oldest, newest = (datetime.fromisoformat(v) if v else None for v in views.agg(
         F.min("received_at").cast("string"), F.max("received_at").cast("string")).first())
-    done = _read_progress(spark, f"{state_dir}/progress")
+    done = read_progress(spark, f"{state_dir}/progress")
     start, ran = datetime.fromisoformat(done) if done else oldest, 0
     while start is not None and newest is not None and start <= newest and ran != stop_after:
         end = min(start + timedelta(days=batch_days), newest)
@@ -183,7 +193,7 @@ def page_views_incremental_load(views: DataFrame, table_dir: str, quarantine_dir
         good = good.withColumn("is_late", micros_between("viewed_at", "received_at") > F.lit(24 * 3_600_000_000))
         good.write.mode("overwrite").parquet(f"{table_dir}/batch={number}")
         done, ran = end.isoformat(sep=" "), ran + 1
-        _commit_progress(spark, f"{state_dir}/progress", done)
+        commit_progress(spark, f"{state_dir}/progress", done)
         if end == newest:
             break
         start = end

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import WHITE_SPACE, Z95, date_lit, round_half_up, safe_ratio, ts_lit
@@ -92,6 +92,57 @@ def conversion_window_flags(cohort: DataFrame, app_users: DataFrame, first_views
                        gap.cast("int").alias("gap_days"), converted.cast("int").alias("converted"))
 
 
+def all_experiments_readout(decisions: DataFrame, inputs: DataFrame, app_users: DataFrame, views: DataFrame,
+                            channel: str, lo: int = 0, hi: int = 14, experiment_id: str | None = None,
+                            start_date=None) -> DataFrame:
+    """Conversion per experiment and variation, each counted from its start date.
+
+    An experiment starts on the date of its earliest decision, or on
+    ``start_date``.  ``experiment_id`` limits the readout to one experiment.
+    The rules are those of ``conversion_window_flags``.
+    """
+    if experiment_id is not None:
+        decisions = decisions.where(F.col("experiment_id") == experiment_id)
+    first = F.to_date(F.min("decided_at")) if start_date is None else F.max(date_lit(start_date))
+    starts = decisions.groupBy("experiment_id").agg(first.alias("start_date"))
+    assigned = decisions.select("experiment_id", "variation_id", "visitor_id").distinct().join(starts, "experiment_id")
+    # Of inputs on one day, the latest is after the start if any is.
+    submitted = (inputs.where(F.col("visitor_id").isNotNull() & F.col("customer_id").isNotNull())
+                 .groupBy("visitor_id", "customer_id", F.to_date("created_at").alias("input_date"))
+                 .agg(F.max("created_at").alias("last_input_at")))
+    cohort = (assigned.join(submitted, "visitor_id")
+              .where(F.col("last_input_at") > F.col("start_date").cast("timestamp_ntz")))
+    registered = (app_users.where(F.col("channel") == channel)
+                  .select("customer_id", F.to_date("created_at").alias("registered_date")))
+    rows = cohort.join(registered, "customer_id").where(F.col("registered_date") > F.col("start_date"))
+    rows = rows.withColumn("customer", F.col("customer_id").cast("string"))
+    seen = first_views_from(views, rows.select("customer", "start_date").distinct())
+    gap = F.datediff(F.to_date("first_view_at"), F.col("registered_date"))
+    return (rows.join(seen, ["customer", "start_date"], "left")
+            .groupBy("experiment_id", "variation_id", "start_date")
+            .agg(F.count_distinct("customer_id").alias("customers"),
+                 F.count(F.when(gap.between(lo, hi), 1)).alias("converted"), F.count(F.lit(1)).alias("_rows"))
+            .select("experiment_id", "variation_id", "start_date", "customers", "converted",
+                    round_half_up("converted", "_rows", 4).alias("conversion_rate")))
+
+
+def first_views_from(views: DataFrame, starts: DataFrame) -> DataFrame:
+    """``starts`` (customer, start_date; distinct) with first_view_at, the earliest view after that day began.
+
+    Views are first cut to one per customer and day, so a busy customer has no
+    more rows to sort than there are days.
+    """
+    # A view at midnight sharp is not after the start of its own day.
+    day = F.to_date(F.col("viewed_at") - F.expr("INTERVAL '0.000001' SECOND"))
+    days = (views.groupBy(F.col("customer_id").alias("customer"), day.alias("start_date"))
+            .agg(F.min("viewed_at").alias("viewed_at")))
+    later = Window.partitionBy("customer").orderBy(F.desc("start_date"))  # the same day included
+    return (days.withColumn("wanted", F.lit(False))
+            .unionByName(starts.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+            .withColumn("first_view_at", F.min("viewed_at").over(later))
+            .where("wanted").select("customer", "start_date", "first_view_at"))
+
+
 def conversion_by_day(flags: DataFrame) -> DataFrame:
     """Per registration date and arm: distinct customers and row-mean conversion (3 decimals)."""
     return (flags.groupBy("registered_date", "arm")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import minutes_between, round_half_up, week_start
+from growthlens.operators.journey import held_times
 from growthlens.operators.quantiles import exact_quantiles
 from growthlens.sources.dedup import first_arrival
 
@@ -23,6 +24,28 @@ def message_sends(email_events: DataFrame) -> DataFrame:
                         F.col("_s.campaign_id").alias("campaign_id"))
 
 
+def suppression_list(email_events: DataFrame, inputs: DataFrame, leads: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Addresses that unsubscribed or held an assessment, since when, and the sends they still got.
+
+    ``email_events`` has one row per event.  Addresses are compared in lower
+    case, without surrounding spaces, tabs and line breaks.
+    """
+    address = F.lower(F.trim(F.col("email"), F.lit(" \t\r\n")))
+    events = email_events.select(address.alias("email"), "message_id", "event_name", "created_at").where("email != ''")
+    left = (events.where(F.col("event_name") == UNSUBSCRIBE)
+            .groupBy("email").agg(F.min("created_at").alias("unsubscribed_at")))
+    held = (inputs.select(address.alias("email"), "input_id").where("email != ''")
+            .join(held_times(leads, assessments), "input_id").groupBy("email").agg(F.min("held_at").alias("held_at")))
+    listed = (left.join(held, "email", "full")
+              .withColumn("suppressed_since", F.least("unsubscribed_at", "held_at")))
+    sends = (events.where(F.col("event_name") == SEND).join(listed.select("email", "suppressed_since"), "email")
+             .where(F.col("created_at") > F.col("suppressed_since"))
+             .groupBy("email").agg(F.count_distinct("message_id").alias("sends_since")))
+    return (listed.join(sends, "email", "left")
+            .select("email", "unsubscribed_at", "held_at", "suppressed_since",
+                    F.coalesce("sends_since", F.lit(0).cast("bigint")).alias("sends_since")))
+
+
 def campaign_daily_engagement(email_events: DataFrame) -> DataFrame:
     """Per campaign and send date: messages sent, opened, clicked, bounced, unsubscribed."""
     kinds = {"opened": OPEN, "clicked": CLICK, "bounced": BOUNCE, "unsubscribed": UNSUBSCRIBE}

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import (
+    Z95,
     hours_between, normal_interval, round_half_up, safe_ratio, ts_lit, chi_square_1df_pvalue,
 )
 from growthlens.operators.quantiles import exact_quantiles
@@ -179,6 +180,33 @@ def email_experiment_readout(daily: DataFrame) -> DataFrame:
         round_half_up("vas_held", "recipient_days", 4).alias("va_held_rate"))
 
 
+def held_intervals_by_arm(flagged: DataFrame, z: float = Z95) -> DataFrame:
+    """Per arm: assessments held per recipient-day, with a 95% interval from their spread."""
+    days = (flagged.groupBy("arm", F.to_date("sent_at").alias("sent_date"), "email")
+            .agg(F.sum(F.greatest(F.col("clicks"), F.lit(1)) * F.col("held_rows")).alias("held")))
+    arms = days.groupBy("arm").agg(F.count(F.lit(1)).alias("recipient_days"), F.sum("held").cast("bigint").alias("held"),
+                                   F.stddev_samp("held").alias("spread"))
+    rate = safe_ratio("held", "recipient_days")
+    half = F.lit(z) * F.col("spread") / F.sqrt("recipient_days")
+    return arms.select("arm", "recipient_days", "held", rate.alias("held_rate"), (rate - half).alias("ci_low"),
+                       (rate + half).alias("ci_high"))
+
+
+def repeat_offer_views(flags: DataFrame, sends: DataFrame, leads: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per arm: qualified recipients, and how many viewed one offer, or several, after their first email there."""
+    recipients = (sends.join(flags.select("email"), "email", "left_semi")
+                  .groupBy("arm", "email").agg(F.min("created_at").alias("first_send")))
+    viewed = (flags.select("email", "input_id").join(leads.select("input_id", "lead_id"), "input_id")
+              .join(offers.where(F.col("viewed_at").isNotNull()).select("lead_id", "offer_id", "viewed_at"), "lead_id")
+              .groupBy("email", "offer_id").agg(F.max("viewed_at").alias("viewed_at")))
+    views = (recipients.join(viewed, "email", "left").groupBy("arm", "email")
+             .agg(F.count(F.when(F.col("viewed_at") >= F.col("first_send"), 1)).alias("views")))
+    return (views.groupBy("arm")
+            .agg(F.count(F.lit(1)).alias("recipients"), F.count(F.when(F.col("views") >= 1, 1)).alias("viewers"),
+                 F.count(F.when(F.col("views") >= 2, 1)).alias("repeat_viewers"))
+            .withColumn("repeat_view_rate", round_half_up("repeat_viewers", "recipients", 4)))
+
+
 def daily_click_intervals(daily: DataFrame) -> DataFrame:
     """Per send date and arm: unrounded click rate with a 95% normal interval."""
     ctr = safe_ratio("clicked", "sent")

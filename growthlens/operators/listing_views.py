@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import micros_between, week_start
+from growthlens.functions.columns import micros_between, round_half_up, week_start
 from growthlens.operators.rollups import trailing_distinct_by_date
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -58,6 +58,26 @@ def weekly_new_vs_returning(views: DataFrame) -> DataFrame:
             .withColumn("total", F.col("new_viewers") + F.col("returning_viewers")))
 
 
+def viewer_retention(app_users: DataFrame, views: DataFrame) -> DataFrame:
+    """Per registration week and week since registration: customers with a listing view, and their share.
+
+    Weeks since registration are full spans of seven days from a customer's own
+    registration date; views before it don't count.
+    """
+    customers = (app_users.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                 .agg(F.to_date(F.min("created_at")).alias("registered_date"))
+                 .select(F.col("customer_id").cast("string").alias("customer_id"), "registered_date",
+                         week_start("registered_date").alias("cohort_week")))
+    sizes = customers.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    days = views.select("customer_id", F.to_date("viewed_at").alias("view_date")).distinct()
+    week = F.floor(F.datediff("view_date", "registered_date") / 7).cast("int")
+    seen = (customers.join(days, "customer_id").where(F.col("view_date") >= F.col("registered_date"))
+            .groupBy("cohort_week", week.alias("week_number")).agg(F.count_distinct("customer_id").alias("viewers")))
+    return (seen.join(sizes, "cohort_week")
+            .select("cohort_week", "week_number", "cohort_size", "viewers",
+                    round_half_up("viewers", "cohort_size", 4).alias("retention")))
+
+
 def approx_daily_viewers(views: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per view date: HyperLogLog++ estimate of distinct customers (relative std. error ``rsd``)."""
     return (views.where(F.col("customer_id").isNotNull())

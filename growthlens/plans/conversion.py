@@ -75,6 +75,19 @@ def conversion_lift_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.conversion_lift_interval(_flags(Warehouse(spark, base_dir)))
 
 
+def all_experiments_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion result of every experiment in the decision log, or of ALL_EXPERIMENTS_ONLY, per variation."""
+    wh = Warehouse(spark, base_dir)
+    return cv.all_experiments_readout(wh.decisions, wh.seller_inputs, wh.app_users, _views(wh), P.CONV_CHANNEL,
+                                      *P.CONV_WINDOW, *(P.ALL_EXPERIMENTS_ONLY or (None, None)))
+
+
+def listing_viewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registration week: the share of customers who view listings in each following week."""
+    wh = Warehouse(spark, base_dir)
+    return lv.viewer_retention(wh.app_users, _views(wh))
+
+
 def decision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment: visitors assigned to more than one variation."""
     return cv.decision_conflicts(Warehouse(spark, base_dir).decisions)
@@ -123,7 +136,7 @@ _COHORT = f"""cohort AS (
   WHERE d.experiment_id = '{P.CONV_EXPERIMENT}' AND si.created_at > TIMESTAMP '{P.CONV_START}'
 )"""
 
-_VIEWS = """pv AS (
+VIEWS_PART = """pv AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn_
                  FROM page_views) WHERE rn_ = 1
 ), views AS (
@@ -157,27 +170,27 @@ _FLAGS = f"""flags AS (
 )"""
 
 EXPERIMENT_COHORT_SQL = f"WITH {_COHORT} SELECT * FROM cohort"
-UNIFIED_LISTING_VIEWS_SQL = f"WITH {_VIEWS} SELECT * FROM views"
-FIRST_VIEW_AFTER_START_SQL = f"WITH {_VIEWS}, {_FIRST} SELECT * FROM first_view"
-CONVERSION_WINDOW_FLAGS_SQL = f"WITH {_COHORT}, {_VIEWS}, {_FIRST}, {_FLAGS} SELECT * FROM flags"
+UNIFIED_LISTING_VIEWS_SQL = f"WITH {VIEWS_PART} SELECT * FROM views"
+FIRST_VIEW_AFTER_START_SQL = f"WITH {VIEWS_PART}, {_FIRST} SELECT * FROM first_view"
+CONVERSION_WINDOW_FLAGS_SQL = f"WITH {_COHORT}, {VIEWS_PART}, {_FIRST}, {_FLAGS} SELECT * FROM flags"
 
-CONVERSION_BY_DAY_SQL = f"""WITH {_COHORT}, {_VIEWS}, {_FIRST}, {_FLAGS}
+CONVERSION_BY_DAY_SQL = f"""WITH {_COHORT}, {VIEWS_PART}, {_FIRST}, {_FLAGS}
 SELECT registered_date, arm, count(DISTINCT customer_id) AS customers,
        CAST((2 * sum(converted) * 1000 + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS conversion_rate
 FROM flags GROUP BY registered_date, arm"""
 
-CONVERSION_EXPERIMENT_READOUT_SQL = f"""WITH {_COHORT}, {_VIEWS}, {_FIRST}, {_FLAGS}
+CONVERSION_EXPERIMENT_READOUT_SQL = f"""WITH {_COHORT}, {VIEWS_PART}, {_FIRST}, {_FLAGS}
 SELECT arm, count(DISTINCT customer_id) AS customers, CAST(sum(converted) AS BIGINT) AS converted,
        CAST((2 * sum(converted) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS conversion_rate
 FROM flags GROUP BY arm"""
 
-CONVERSION_CURVE_BY_ARM_SQL = f"""WITH {_COHORT}, {_VIEWS}, {_FIRST}, {_FLAGS}, k AS (SELECT range AS day_k FROM range(15))
+CONVERSION_CURVE_BY_ARM_SQL = f"""WITH {_COHORT}, {VIEWS_PART}, {_FIRST}, {_FLAGS}, k AS (SELECT range AS day_k FROM range(15))
 SELECT f.arm, CAST(k.day_k AS INTEGER) AS day_k, count(*) AS rows,
        count(*) FILTER (WHERE f.gap_days BETWEEN 0 AND k.day_k) AS converted_rows,
        (count(*) FILTER (WHERE f.gap_days BETWEEN 0 AND k.day_k)) / count(*) AS cumulative_rate
 FROM flags f CROSS JOIN k GROUP BY f.arm, k.day_k"""
 
-CONVERSION_LIFT_INTERVAL_SQL = f"""WITH {_COHORT}, {_VIEWS}, {_FIRST}, {_FLAGS}, a AS (
+CONVERSION_LIFT_INTERVAL_SQL = f"""WITH {_COHORT}, {VIEWS_PART}, {_FIRST}, {_FLAGS}, a AS (
   SELECT count(*) FILTER (WHERE arm = 'control') AS control_rows,
          avg(converted) FILTER (WHERE arm = 'control') AS control_rate,
          count(*) FILTER (WHERE arm = 'treatment') AS treatment_rows,
@@ -191,6 +204,43 @@ SELECT control_rows, control_rate, treatment_rows, treatment_rate, treatment_rat
                                                         + treatment_rate * (1 - treatment_rate) / treatment_rows) AS ci_high
 FROM a"""
 
+ALL_EXPERIMENTS_READOUT_SQL = f"""WITH {VIEWS_PART}, starts AS (
+  SELECT experiment_id, CAST(min(decided_at) AS DATE) AS start_date FROM decisions GROUP BY 1
+), cohort AS (
+  SELECT DISTINCT experiment_id, variation_id, start_date, d.visitor_id, si.customer_id,
+         CAST(si.created_at AS DATE) AS input_date
+  FROM decisions d JOIN starts USING (experiment_id) JOIN seller_inputs si ON si.visitor_id = d.visitor_id
+  WHERE si.created_at > start_date
+), flags AS (
+  SELECT c.*, CAST(u.created_at AS DATE) AS registered_date,
+         (SELECT min(viewed_at) FROM views v WHERE v.customer_id = CAST(c.customer_id AS VARCHAR)
+                                               AND v.viewed_at > c.start_date) AS first_view_at
+  FROM cohort c JOIN app_users u ON u.customer_id = c.customer_id
+  WHERE u.channel = '{P.CONV_CHANNEL}' AND CAST(u.created_at AS DATE) > start_date
+), counts AS (
+  SELECT experiment_id, variation_id, start_date, count(DISTINCT customer_id) AS customers, count(*) AS n,
+         count(*) FILTER (WHERE date_diff('day', registered_date, CAST(first_view_at AS DATE))
+                                BETWEEN {P.CONV_WINDOW[0]} AND {P.CONV_WINDOW[1]}) AS converted
+  FROM flags GROUP BY ALL
+)
+SELECT experiment_id, variation_id, start_date, customers, converted,
+       CAST((2 * converted * 10000 + n) // (2 * n) AS DOUBLE) / 10000 AS conversion_rate
+FROM counts"""
+
+LISTING_VIEWER_RETENTION_SQL = f"""WITH {VIEWS_PART}, c AS (
+  SELECT customer_id, CAST(min(created_at) AS DATE) AS registered_date,
+         CAST(date_trunc('week', min(created_at)) AS DATE) AS cohort_week
+  FROM app_users WHERE customer_id IS NOT NULL GROUP BY 1
+), sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1), seen AS (
+  SELECT cohort_week, CAST(date_diff('day', registered_date, CAST(viewed_at AS DATE)) // 7 AS INTEGER) AS week_number,
+         count(DISTINCT c.customer_id) AS viewers
+  FROM c JOIN views v ON v.customer_id = CAST(c.customer_id AS VARCHAR)
+  WHERE CAST(viewed_at AS DATE) >= registered_date GROUP BY 1, 2
+)
+SELECT cohort_week, week_number, cohort_size, viewers,
+       CAST((2 * viewers * 10000 + cohort_size) // (2 * cohort_size) AS DOUBLE) / 10000 AS retention
+FROM seen JOIN sizes USING (cohort_week)"""
+
 DECISION_CONFLICTS_SQL = """WITH v AS (
   SELECT experiment_id, visitor_id, count(DISTINCT variation_id) AS n FROM decisions GROUP BY 1, 2
 )
@@ -208,7 +258,7 @@ REGISTRATION_CHANNEL_DAILY_SQL = """SELECT CAST(created_at AS DATE) AS registere
        nullif(lower(trim(channel)), '') AS channel, count(*) AS registrations, count(DISTINCT customer_id) AS customers
 FROM app_users GROUP BY 1, 2"""
 
-LISTING_VIEW_SESSIONS_SQL = f"""WITH {_VIEWS}, o AS (
+LISTING_VIEW_SESSIONS_SQL = f"""WITH {VIEWS_PART}, o AS (
   SELECT customer_id, viewed_at,
          lag(viewed_at) OVER (PARTITION BY customer_id ORDER BY viewed_at) AS prev
   FROM views WHERE customer_id IS NOT NULL
@@ -218,14 +268,14 @@ SELECT customer_id, count(*) AS views,
        min(viewed_at) AS first_view_at, max(viewed_at) AS last_view_at
 FROM o GROUP BY customer_id"""
 
-TRAILING_28_DAY_VIEWERS_SQL = f"""WITH {_VIEWS},
+TRAILING_28_DAY_VIEWERS_SQL = f"""WITH {VIEWS_PART},
 cal AS (SELECT CAST(d AS DATE) AS report_date
         FROM generate_series(DATE '{P.VIEWERS_FIRST}', DATE '{P.VIEWERS_LAST}', INTERVAL 1 DAY) t(d))
 SELECT c.report_date, count(DISTINCT v.customer_id) AS viewers
 FROM cal c LEFT JOIN views v ON CAST(v.viewed_at AS DATE) BETWEEN c.report_date - 27 AND c.report_date
 GROUP BY c.report_date"""
 
-WEEKLY_NEW_VS_RETURNING_VIEWERS_SQL = f"""WITH {_VIEWS}, v AS (SELECT * FROM views WHERE customer_id IS NOT NULL),
+WEEKLY_NEW_VS_RETURNING_VIEWERS_SQL = f"""WITH {VIEWS_PART}, v AS (SELECT * FROM views WHERE customer_id IS NOT NULL),
 fw AS (SELECT customer_id, CAST(date_trunc('week', min(viewed_at)) AS DATE) AS first_week FROM v GROUP BY 1),
 w AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', viewed_at) AS DATE) AS week_start FROM v)
 SELECT w.week_start, count(*) FILTER (WHERE w.week_start = fw.first_week) AS new_viewers,

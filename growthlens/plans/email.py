@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import ts_lit
+from growthlens.loads import valid_email_events
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
 from growthlens.plans import params as P
@@ -35,7 +36,7 @@ def _flags(wh: Warehouse) -> DataFrame:
     return ee.qualified_input_flags(wh.seller_inputs, wh.leads, wh.assessments, P.EMAIL_PRODUCT)
 
 
-def _daily(wh: Warehouse) -> DataFrame:
+def _flagged_sends(wh: Warehouse) -> DataFrame:
     # The send rows (used on both sides of a join) and the click counts all
     # start from the earliest copy of each event.  Writing that table once,
     # cut to clicks and the experiment's sends after the copy is chosen,
@@ -47,8 +48,11 @@ def _daily(wh: Warehouse) -> DataFrame:
                                             "experiment_send_click_events"))
     sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
                                 P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
-    flagged = ee.flagged_sends(_flags(wh), sends, events, wh.leads, wh.seller_offers)
-    return ee.email_experiment_daily(flagged)
+    return ee.flagged_sends(_flags(wh), sends, events, wh.leads, wh.seller_offers)
+
+
+def _daily(wh: Warehouse) -> DataFrame:
+    return ee.email_experiment_daily(_flagged_sends(wh))
 
 
 def qualified_input_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +78,23 @@ def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return ee.daily_click_intervals(_daily(Warehouse(spark, base_dir)))
 
 
+def email_experiment_intervals_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assessments held per recipient-day and arm with a 95% interval, to go with the click-rate intervals."""
+    return ee.held_intervals_by_arm(_flagged_sends(Warehouse(spark, base_dir)))
+
+
+def repeat_offer_view_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The experiment's primary metric: the share of recipients who view more than one offer after an email."""
+    wh = Warehouse(spark, base_dir)
+    return ee.repeat_offer_views(_flags(wh), _sends(wh), wh.leads, wh.seller_offers)
+
+
+def email_suppression_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses that should get no more lifecycle email, with the sends they still got."""
+    wh = Warehouse(spark, base_dir)
+    return eng.suppression_list(valid_email_events(wh.email_events), wh.seller_inputs, wh.leads, wh.assessments)
+
+
 def campaign_send_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sends and first send date of each experiment campaign since launch, to confirm all are live."""
     wh = Warehouse(spark, base_dir)
@@ -223,6 +244,47 @@ SELECT arm, emails_sent, emails_clicked,
        CAST((2 * vas_held * 10000 + recipient_days) // nullif(2 * recipient_days, 0) AS DOUBLE) / 10000 AS va_held_rate
 FROM arms"""
 
+EMAIL_EXPERIMENT_INTERVALS_BY_ARM_SQL = f"""WITH {_EVENTS_ONCE}, {_FLAGS}, {_SENDS}, {_DAILY},
+days AS (SELECT arm, sent_date, email, sum(held) AS h FROM fanout GROUP BY ALL)
+SELECT arm, count(*) AS recipient_days, CAST(sum(h) AS BIGINT) AS held, avg(h) AS held_rate,
+       avg(h) - 1.959964 * stddev_samp(h) / sqrt(count(*)) AS ci_low,
+       avg(h) + 1.959964 * stddev_samp(h) / sqrt(count(*)) AS ci_high
+FROM days GROUP BY arm"""
+
+REPEAT_OFFER_VIEW_READOUT_SQL = f"""WITH {_EVENTS_ONCE}, {_FLAGS}, {_SENDS}, recipients AS (
+  SELECT arm, email, min(created_at) AS first_send FROM sends WHERE email IN (SELECT email FROM flags) GROUP BY ALL
+), views AS (
+  SELECT arm, r.email, count(DISTINCT o.offer_id) AS n
+  FROM recipients r JOIN flags f ON f.email = r.email LEFT JOIN leads l ON l.input_id = f.input_id
+  LEFT JOIN seller_offers o ON o.lead_id = l.lead_id AND o.viewed_at >= r.first_send
+  GROUP BY ALL
+)
+SELECT arm, count(*) AS recipients, count(*) FILTER (WHERE n >= 1) AS viewers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_viewers,
+       CAST((2 * count(*) FILTER (WHERE n >= 2) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS repeat_view_rate
+FROM views GROUP BY arm"""
+
+EMAIL_SUPPRESSION_LIST_SQL = r"""WITH ev AS (
+  SELECT lower(trim(email, E' \t\r\n')) AS address, * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn_ FROM email_events
+    WHERE event_id IS NOT NULL AND message_id IS NOT NULL AND email IS NOT NULL AND created_at IS NOT NULL
+      AND event_name IN ('emailSend', 'emailOpen', 'emailClick', 'emailBounce', 'emailUnSubscribe'))
+  WHERE rn_ = 1
+), times AS (
+  SELECT address, created_at AS unsubscribed_at, NULL AS held_at FROM ev WHERE event_name = 'emailUnSubscribe'
+  UNION ALL
+  SELECT lower(trim(i.email, E' \t\r\n')), NULL, least(a.assisted_completed_at, a.self_completed_at)
+  FROM seller_inputs i JOIN leads l USING (input_id) JOIN assessments a USING (flip_id)
+), listed AS (
+  SELECT address, min(unsubscribed_at) AS unsubscribed_at, min(held_at) AS held_at,
+         least(min(unsubscribed_at), min(held_at)) AS since
+  FROM times WHERE address <> '' GROUP BY address
+)
+SELECT address, unsubscribed_at, held_at, since,
+       (SELECT count(DISTINCT message_id) FROM ev
+        WHERE ev.address = listed.address AND event_name = 'emailSend' AND created_at > since) AS sends_since
+FROM listed WHERE since IS NOT NULL"""
+
 EXPERIMENT_DAILY_INTERVALS_SQL = f"""WITH {_EVENTS_ONCE}, {_FLAGS}, {_SENDS}, {_DAILY}
 SELECT sent_date, arm, sent, clicked, clicked / sent AS ctr,
        clicked / sent - 1.959964 * sqrt((clicked / sent) * (1 - clicked / sent) / sent) AS ci_low,

@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.loads import valid_email_events
 from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
+from growthlens.operators.conversion import unified_listing_views
+from growthlens.operators.journey import seller_journey
+from growthlens.plans import conversion, loads
 from growthlens.plans import params as P
 from growthlens.session import dataset_tag, run_dir
 from growthlens.sinks import write_table
@@ -20,6 +24,15 @@ from growthlens.sources import Warehouse
 _SHARE_TAGS = {tag: "all" for tag in P.ENTRY_ALL_TAGS}
 
 
+def seller_journey_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every address input with the times of its milestones, written as a table."""
+    wh = Warehouse(spark, base_dir)
+    views = unified_listing_views(wh.page_views, wh.app_users, wh.web_accounts)
+    rows = seller_journey(wh.seller_inputs, wh.leads, wh.assessments, wh.seller_offers,
+                          valid_email_events(wh.email_events), wh.app_users, views)
+    return write_table(rows, run_dir(spark, "tables", dataset_tag(base_dir), "seller_journey_table"))
+
+
 def inputs_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct address inputs per report date over D1, T7 and T28 windows, with a year overlay."""
     return ru.inputs_by_period(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, ru.PERIODS)
@@ -271,3 +284,16 @@ FROM assessments WHERE coalesce(assisted_completed_at, self_completed_at) IS NOT
 LEAD_JOIN_COVERAGE_SQL = """SELECT count(*) AS input_keys, count(l.lead_id) AS matched,
        count(l.lead_id) / nullif(count(*), 0) AS match_ratio
 FROM seller_inputs s LEFT JOIN leads l ON l.input_id = s.input_id WHERE s.qualified_at IS NOT NULL"""
+
+SELLER_JOURNEY_TABLE_SQL = f"""WITH {conversion.VIEWS_PART}, ev AS ({loads.EMAIL_EVENTS_LOAD_SQL})
+SELECT i.input_id, i.customer_id, i.market_code, i.created_at, i.qualified_at,
+       (SELECT max(created_at) FROM ev WHERE event_name = 'emailSend' AND ev.email = i.email
+                                         AND ev.created_at <= i.created_at),
+       (SELECT min(created_at) FROM leads l WHERE l.input_id = i.input_id),
+       (SELECT min(least(assisted_completed_at, self_completed_at)) FROM leads l JOIN assessments a USING (flip_id)
+        WHERE l.input_id = i.input_id),
+       (SELECT min(o.created_at) FROM leads l JOIN seller_offers o USING (lead_id) WHERE l.input_id = i.input_id),
+       (SELECT min(o.viewed_at) FROM leads l JOIN seller_offers o USING (lead_id) WHERE l.input_id = i.input_id),
+       (SELECT min(created_at) FROM app_users u WHERE u.customer_id = i.customer_id),
+       (SELECT min(viewed_at) FROM views v WHERE v.customer_id = CAST(i.customer_id AS VARCHAR))
+FROM seller_inputs i"""

@@ -39,6 +39,12 @@ def buyer_offers_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
                                             _dir(spark, base_dir, "buyer_offers", "table"))
 
 
+def offer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge offer snapshots into the change history: one row per version, with the period in which it held."""
+    return loads.offer_version_history(Warehouse(spark, base_dir).buyer_offers,
+                                       _dir(spark, base_dir, "offer_versions", "table"))
+
+
 def page_views_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append page views in arrival batches, resuming after the last committed batch."""
     return loads.page_views_incremental_load(Warehouse(spark, base_dir).page_views,
@@ -67,6 +73,20 @@ BUYER_OFFERS_LATEST_UPSERT_SQL = """SELECT * EXCLUDE (rn_) FROM (
   SELECT *, row_number() OVER (PARTITION BY offer_id ORDER BY snapshot_at DESC) AS rn_ FROM buyer_offers
 ) WHERE rn_ = 1"""
 
+_OFFER_STATE = ("created_at, in_review_at, canceled_at, cancel_reason, cancel_description, price, submitted_price, "
+                "property_id, flip_token, history_json")
+
+OFFER_VERSION_HISTORY_SQL = f"""WITH s AS (
+  SELECT offer_id, snapshot_at, max(row({_OFFER_STATE})) AS state FROM buyer_offers GROUP BY ALL
+), runs AS (
+  SELECT *, lag(state) OVER w IS DISTINCT FROM state OR row_number() OVER w = 1 AS is_new FROM s
+  WINDOW w AS (PARTITION BY offer_id ORDER BY snapshot_at)
+), starts AS (SELECT offer_id, snapshot_at FROM runs WHERE is_new)
+SELECT offer_id, row_number() OVER w AS version, snapshot_at AS valid_from, lead(snapshot_at) OVER w AS valid_to,
+       {_OFFER_STATE}
+FROM starts JOIN (SELECT DISTINCT * FROM buyer_offers) USING (offer_id, snapshot_at)
+WINDOW w AS (PARTITION BY offer_id ORDER BY snapshot_at)"""
+
 PAGE_VIEWS_INCREMENTAL_LOAD_SQL = """SELECT * EXCLUDE (rn_), received_at - viewed_at > INTERVAL 24 HOUR AS is_late FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn_ FROM page_views
   WHERE feed IN ('ios', 'android', 'web_legacy', 'web')

@@ -22,6 +22,8 @@ CONV_TREATMENT_VARIATION = "48190022311"
 CONV_START = "2025-03-10 00:00:00"
 CONV_CHANNEL = "seller"
 CONV_WINDOW = (0, 14)
+# Set to (experiment id, start date) to read out one experiment instead of all.
+ALL_EXPERIMENTS_ONLY = ()
 
 # Period rollups of address inputs.
 ROLLUP_SINCE = "2024-01-01"
@@ -41,6 +43,9 @@ CANCEL_REASON = "other"
 CANCEL_AS_OF = "2025-06-30"
 CANCEL_DAYS = 7
 
+# Offer whose history is looked up; empty for the first one.
+OFFER_ID = ""
+
 # Training cut-offs of the models: rows before train, rows from it are scored.
 HELD_MODEL_CUTOFF = "2025-01-01 00:00:00"
 CLICK_MODEL_CUTOFF = "2025-04-01 00:00:00"

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import tempfile
 
 from pyspark.sql import functions as F
 
+from growthlens import loads
 from growthlens.functions.json_history import wall_clock_timestamp
 from growthlens.operators import offers as of
 from tests.rows import frame, ts
@@ -80,3 +83,30 @@ def test_wall_clock_parsing(spark):
     got = [r[0] for r in df.select(wall_clock_timestamp(F.col("t"))).collect()]
     assert got == [dt.datetime(2024, 1, 14, 16, 1, 19, 657000), dt.datetime(2024, 1, 14, 16, 1, 19),
                    dt.datetime(2024, 1, 14, 16, 1, 19), dt.datetime(2024, 1, 14, 16, 1, 19, 123456), None, None]
+
+
+def test_history_of_one_offer_shows_whole_entries(spark):
+    """Keys that no column shows stay in the entry's text; an offer without entries has one row without text."""
+    extra = '[{"_id": "h1", "note": {"by": ["a", 1.5]}}, null, 7]'
+    offers = _offers(spark).unionByName(frame(spark, "buyer_offers", [
+        {"offer_id": "extra", "snapshot_at": ts("2024-02-01 00:00"), "history_json": extra}]))
+    rows = sorted(of.single_offer_history(offers, "extra").collect(), key=lambda r: r.entry_index)
+    assert [json.loads(r.entry_json) for r in rows] == json.loads(extra)
+    assert [r.entry_id for r in rows] == ["h1", None, None]
+    for name in ("empty", "bad", "sql_null"):
+        assert [(r.entry_index, r.entry_json) for r in of.single_offer_history(offers, name).collect()] == [(None, None)]
+    assert of.single_offer_history(offers, "EXTRA").count() == 0
+
+
+def test_late_and_replayed_snapshots_give_the_same_versions(spark):
+    """Prices by day are 1, 1, 2, 1 and 1, and one offer has a single snapshot; any order of loading gives that history."""
+    days = [(1, 1.0), (2, 1.0), (3, 2.0), (4, 1.0), (5, 1.0)]
+    rows = [{"offer_id": "o", "snapshot_at": ts(f"2024-02-0{d} 00:00"), "price": p} for d, p in days]
+    rows.append({"offer_id": "other", "snapshot_at": ts("2024-02-02 00:00")})
+    want = [("o", 1, 1, 3, 1.0), ("o", 2, 3, 4, 2.0), ("o", 3, 4, None, 1.0), ("other", 1, 2, None, None)]
+    for batches in ([[0, 1, 2, 3, 4, 5]], [[0, 4], [1, 3, 5], [2]], [[3, 5], [2, 3], [0, 4], [1, 0, 5]]):
+        table = tempfile.mkdtemp(prefix="versions-") + "/t"
+        for batch in batches:
+            history = loads.offer_version_history(frame(spark, "buyer_offers", [rows[i] for i in batch]), table)
+        assert want == sorted((r.offer_id, r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.price)
+                              for r in history.collect())
