@@ -7,7 +7,7 @@ four view feeds unified to customer ids.  A cohort row converts when that
 first view falls 0-14 calendar days after registration.
 
 Rates average cohort rows, not customers: a customer with several cohort
-rows, accounts or arms counts on each, as in the original analysis.
+rows, accounts or arms counts on each.
 """
 
 from __future__ import annotations

@@ -1,25 +1,20 @@
-"""Incrementally maintained report tables fed by Structured Streaming.
-
-Every micro-batch is handled in ``foreachBatch`` in two idempotent steps:
-
-1. The batch's rows are written to a *clean* table under
-   ``<clean>/batch_id=<id>/<part>=...``.  A batch replayed after a failure
-   overwrites its own folder, so rows are never stored twice for one batch.
-2. The report partitions the batch touched (its distinct ``part`` values)
-   are recomputed from the clean table (partition pruning limits the scan to
-   those partitions) and written to the result table with dynamic partition
-   overwrite; untouched partitions stay as they are.
-
-Because each recompute reads every copy of the touched partitions, events
-redelivered in a later batch and late events are counted exactly once, in
-their own partition.  Progress (source offsets) lives in the query's
-checkpoint folder, so a stopped query resumes after its last committed
-batch; replaying that batch rewrites the same files.
-
-Reports whose rows can be merged (a per-key minimum, or an absolute count
-kept in Spark's state store) use ``merge_into_partitions`` instead: a batch
-merges its rows with the stored rows of the partitions it touched, so its
-cost follows the size of the result table, not the history of the stream.
+"""Report tables that Structured Streaming keeps current, safe against a stop at any moment.
+
+A result table is split into partitions, such as months, and a micro-batch
+changes only those it touches.  Every partition has two slots.  A batch writes
+its new version of a partition into the slot that is not in use and then commits
+its number; readers take, of each partition, the newest version that was
+committed.  So the version in use is never changed.  A batch that stopped halfway
+is repeated by Spark and starts from the same versions again; one that was
+committed before the stop is skipped.  A result folder belongs to one checkpoint
+folder, whose batch numbers it holds.
+
+There are two ways to work out a new version:
+
+- ``merge_partitions`` merges a batch's rows with the stored ones, for values that
+  replace each other (a running count from Spark's state store) or can be combined
+  (an earliest time).  Its cost follows the size of the touched partitions.
+- ``refresh_partitions`` keeps all rows seen, and recomputes what the batch touched.
 """
 
 from __future__ import annotations
@@ -34,73 +29,102 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _clean_schema(batch_schema: T.StructType) -> T.StructType:
-    return T.StructType(list(batch_schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-
-def refresh_partitions(batch: DataFrame, batch_id: int, clean_dir: str, result_dir: str, part_col: str,
-                       recompute: Callable[[DataFrame], DataFrame]) -> None:
-    """Store one micro-batch and recompute the result partitions it touches."""
-    batch = batch.persist()  # read by the empty check, the clean write and the touched partitions
-    if batch.isEmpty():
-        batch.unpersist()
-        return
-    spark = batch.sparkSession
-    (batch.write.mode("overwrite").partitionBy(part_col)
-     .parquet(f"{clean_dir}/batch_id={int(batch_id)}"))
-    clean = spark.read.schema(_clean_schema(batch.schema)).parquet(clean_dir)
-    # One row per touched partition value (a few days or experiments per batch).
-    touched = batch.select(part_col).distinct()
-    rows = clean.join(F.broadcast(touched), part_col, "left_semi")
-    (recompute(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(result_dir))
-    batch.unpersist()
-
-
-def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _last_commit(spark: SparkSession, result_dir: str) -> tuple[int, int]:
+    """The greatest committed batch and where it is noted; -1 and 1 before the first."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None  # nothing written yet
-
-
-def merge_into_partitions(updates: DataFrame, result_dir: str, staging_dir: str, part_col: str,
-                          keys: list[str], merge: dict[str, Callable[[Column], Column]] | None = None) -> None:
-    """Merge ``updates`` into the result partitions they touch.
-
-    With ``merge`` unset, an update row replaces the stored row of its key
-    (updates carry absolute values).  Otherwise each listed column is
-    combined with the stored value by its aggregate, e.g. ``{"first_at":
-    F.min}``.  Both merges are idempotent, so a replayed batch leaves the
-    same table.  The merged partitions are written to ``staging_dir`` first,
-    because a job cannot overwrite files it is reading.
+        row = (spark.read.schema("batch long, place int").json(f"{result_dir}/committed/*")
+               .orderBy(F.desc("batch")).first())
+    except AnalysisException:  # nothing committed yet: the folder does not exist
+        row = None
+    return (row["batch"], row["place"]) if row else (-1, 1)
+
+
+def _commit(spark: SparkSession, result_dir: str, batch_id: int) -> None:
+    # Two notes take turns, so the last one stands while the next is written.
+    place = 1 - _last_commit(spark, result_dir)[1]
+    note = spark.createDataFrame([(batch_id, place)], "batch long, place int")
+    note.coalesce(1).write.mode("overwrite").json(f"{result_dir}/committed/{place}")
+
+
+def _newest(spark: SparkSession, result_dir: str, schema: T.StructType, part_col: str, last: int) -> DataFrame:
+    """The rows of each partition's newest version up to batch ``last``, with their ``batch`` and ``slot``."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
+    if last < 0:
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(f"{result_dir}/rows").where(F.col("batch") <= last)
+    # One row per partition, whatever the number of rows.
+    newest = rows.groupBy(F.col(part_col).alias("_part")).agg(F.max("batch").alias("_batch"))
+    same = F.col(part_col).eqNullSafe(F.col("_part")) & (F.col("batch") == F.col("_batch"))
+    return rows.join(F.broadcast(newest), same, "left_semi")
+
+
+def read_result(spark: SparkSession, result_dir: str, schema: str, part_col: str) -> DataFrame:
+    """The committed result table; ``schema`` names its columns."""
+    kinds = T.StructType.fromDDL(schema)
+    return _newest(spark, result_dir, kinds, part_col, _last_commit(spark, result_dir)[0]).select(kinds.names)
+
+
+def _publish(rows: DataFrame, stored: DataFrame, batch_id: int, result_dir: str, part_col: str) -> None:
+    """Write ``rows`` as new versions of their partitions, beside those in ``stored``, and commit."""
+    used = stored.select(F.col(part_col).alias("_part"), F.col("slot").alias("_slot")).distinct()
+    placed = (rows.join(F.broadcast(used), F.col(part_col).eqNullSafe(F.col("_part")), "left")
+              .select(*rows.columns, F.lit(batch_id).cast("bigint").alias("batch"),
+                      (1 - F.coalesce("_slot", F.lit(1))).alias("slot")))
+    (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", part_col)
+     .parquet(f"{result_dir}/rows"))
+    _commit(rows.sparkSession, result_dir, batch_id)
+
+
+def _touched(rows: DataFrame, batch: DataFrame, part_col: str) -> DataFrame:
+    """The part of ``rows`` that lies in partitions of ``batch`` (a few days or experiments)."""
+    parts = batch.select(F.col(part_col).alias("_part")).distinct()
+    return rows.join(F.broadcast(parts), F.col(part_col).eqNullSafe(F.col("_part")), "left_semi")
+
+
+def merge_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_col: str, keys: list[str],
+                     merge: dict[str, Callable[[Column], Column]] | None = None) -> None:
+    """Merge a batch's ``updates`` into the result partitions they touch.
+
+    With ``merge`` unset, an update row replaces the stored row of its key.
+    Otherwise each listed column is combined with the stored value by its
+    aggregate, e.g. ``{"first_at": F.min}``.
     """
-    updates = updates.persist()  # the batch is read by several jobs below
-    if updates.isEmpty():
-        updates.unpersist()
-        return
     spark = updates.sparkSession
-    touched = updates.select(part_col).distinct()
-    stored = _stored_rows(spark, result_dir, updates.schema)
-    if stored is None:
-        merged = updates
-    else:
-        current = stored.join(F.broadcast(touched), part_col, "left_semi").select(*updates.columns)
+    last = _last_commit(spark, result_dir)[0]
+    updates = updates.persist()  # the batch is read by several jobs below
+    if batch_id > last and not updates.isEmpty():
+        stored = _touched(_newest(spark, result_dir, updates.schema, part_col, last), updates, part_col)
+        current = stored.select(updates.columns)
         if merge is None:
             # NULL is a key value of its own here, so keys compare null-safely.
             same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in keys])
-            merged = current.join(updates, same_key, "left_anti").select(*updates.columns).unionByName(updates)
+            merged = current.join(updates, same_key, "left_anti").select(updates.columns).unionByName(updates)
         else:
             merged = (current.unionByName(updates).groupBy(*keys)
-                      .agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
-                      .select(*updates.columns))
-    merged.write.mode("overwrite").parquet(staging_dir)
-    (spark.read.schema(updates.schema).parquet(staging_dir)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(result_dir))
+                      .agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()]).select(updates.columns))
+        _publish(merged, stored, batch_id, result_dir, part_col)
     updates.unpersist()
 
 
+def refresh_partitions(batch: DataFrame, batch_id: int, clean_dir: str, result_dir: str, part_col: str,
+                       recompute: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch's rows and recompute the result partitions it touches.
+
+    ``recompute`` maps rows of some partitions to report rows of exactly those
+    partitions.  A repeated batch replaces its own rows in ``clean_dir``.
+    """
+    spark = batch.sparkSession
+    last = _last_commit(spark, result_dir)[0]
+    batch = batch.persist()  # read by the empty check, the clean write and the touched partitions
+    if batch_id > last and not batch.isEmpty():
+        batch.write.mode("overwrite").partitionBy(part_col).parquet(f"{clean_dir}/batch_id={batch_id}")
+        seen = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = recompute(_touched(spark.read.schema(seen).parquet(clean_dir), batch, part_col))
+        stored = _touched(_newest(spark, result_dir, rows.schema, part_col, last), batch, part_col)
+        _publish(rows, stored, batch_id, result_dir, part_col)
+    batch.unpersist()
+
+
 def start_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
                        output_mode: str = "append", available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
@@ -112,22 +136,3 @@ def start_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], Non
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def start_refresh_stream(stream: DataFrame, part_col: str, recompute: Callable[[DataFrame], DataFrame],
-                         clean_dir: str, result_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a query that keeps ``result_dir`` equal to ``recompute`` over all rows seen.
-
-    ``recompute`` must map rows of some partitions to report rows of exactly
-    those partitions (it must keep ``part_col``).
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_partitions(batch, batch_id, clean_dir, result_dir, part_col, recompute)
-
-    return start_batch_stream(stream, handle, checkpoint_dir, available_now=available_now,
-                              processing_time=processing_time)
-
-
-def read_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return spark.read.parquet(result_dir)

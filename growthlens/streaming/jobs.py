@@ -1,28 +1,26 @@
 """Streaming versions of the daily counters and of the first listing view.
 
 Each ``*_stream`` function takes a streaming DataFrame of raw rows (for
-example ``spark.readStream.schema(...).parquet(landing)``), a work folder
-(clean rows or staged merges), the result table folder and the checkpoint
-folder, and returns the started ``StreamingQuery``.  The result table
-always equals the batch report over every row the stream has delivered so
-far.
+example ``spark.readStream.schema(...).parquet(landing)``), the result table
+folder and the checkpoint folder, and returns the started ``StreamingQuery``.
+``read_report`` reads the result table.  It always equals the batch report over
+every row the stream has delivered so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthlens.functions.columns import ts_lit
 from growthlens.operators.conversion import LISTING_PAGE
-from growthlens.streaming.incremental import merge_into_partitions, start_batch_stream, start_refresh_stream
+from growthlens.streaming.incremental import merge_partitions, read_result, refresh_partitions, start_batch_stream
 
-# Result table schemas, used to read results back with exact partition-column
-# types (partition values are stored as text in folder names).
+# Columns of the result tables.  Each is partitioned by its last one.
 RESULT_SCHEMAS = {
     "email_events_daily": "event_date date, campaign_id bigint, event_name string, events bigint, event_month date",
-    "entry_typing_counts": "value string, events bigint, visitors bigint, typed_date date",
+    "entry_typing_counts": "typed_date date, value string, events bigint, visitors bigint, typed_month date",
     "experiment_monitor": ("variation_id string, decided_date date, visitors bigint, first_time_visitors bigint, "
                            "experiment_id string"),
     "first_listing_view": "customer_id string, first_view_at timestamp_ntz, bucket int",
@@ -33,7 +31,13 @@ RESULT_SCHEMAS = {
 FIRST_VIEW_BUCKETS = 16
 
 
-def email_events_daily_stream(events: DataFrame, staging_dir: str, result_dir: str, checkpoint_dir: str,
+def read_report(spark: SparkSession, name: str, result_dir: str) -> DataFrame:
+    """The result table of one of ``RESULT_SCHEMAS``."""
+    schema = RESULT_SCHEMAS[name]
+    return read_result(spark, result_dir, schema, schema.split()[-2])
+
+
+def email_events_daily_stream(events: DataFrame, result_dir: str, checkpoint_dir: str,
                               lateness: str = "14 days", **trigger) -> StreamingQuery:
     """Daily email event counts per campaign and event type, counting each event id once.
 
@@ -58,22 +62,37 @@ def email_events_daily_stream(events: DataFrame, staging_dir: str, result_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*keys, "events", F.trunc("event_date", "month").alias("event_month"))
-        merge_into_partitions(rows, result_dir, staging_dir, "event_month", keys)
+        merge_partitions(rows, batch_id, result_dir, "event_month", keys)
 
     return start_batch_stream(counts, handle, checkpoint_dir, output_mode="update", **trigger)
 
 
-def typing_counts(rows: DataFrame) -> DataFrame:
-    """Per typed date and tag value (NULL a group): distinct events and visitors."""
-    return (rows.groupBy("typed_date", "value")
-            .agg(F.count_distinct("event_id").alias("events"), F.count_distinct("anonymous_id").alias("visitors")))
+def entry_typing_counts_stream(typing: DataFrame, result_dir: str, checkpoint_dir: str,
+                               lateness: str = "14 days", **trigger) -> StreamingQuery:
+    """Daily address-box events and visitors per entry-page tag (NULL is a tag of its own).
+
+    Each event id and each visitor passes once per date and tag, and running
+    counts are kept, as in ``email_events_daily_stream``.  Rows arriving more
+    than ``lateness`` after ``typed_at`` may be dropped as late.
+    """
+    keys = ["typed_date", "value"]
+    seen = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id"))
+                     for kind, c in (("event", "event_id"), ("visitor", "anonymous_id"))])
+
+    def number(kind: str) -> F.Column:
+        return F.count(F.when(F.col("seen.kind") == kind, F.col("seen.id")))
+
+    counts = (typing.select(F.to_date("typed_at").alias("typed_date"), "value",
+                            F.col("typed_at").cast("timestamp").alias("_event_time"), F.explode(seen).alias("seen"))
+              .withWatermark("_event_time", lateness)
+              .dropDuplicatesWithinWatermark([*keys, "seen"])
+              .groupBy(*keys).agg(number("event").alias("events"), number("visitor").alias("visitors")))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("typed_month", F.trunc("typed_date", "month"))
+        merge_partitions(rows, batch_id, result_dir, "typed_month", keys)
 
-def entry_typing_counts_stream(typing: DataFrame, clean_dir: str, result_dir: str, checkpoint_dir: str,
-                               **trigger) -> StreamingQuery:
-    """Daily address-box events and visitors per entry-page tag."""
-    rows = typing.select("event_id", "anonymous_id", "value", F.to_date("typed_at").alias("typed_date"))
-    return start_refresh_stream(rows, "typed_date", typing_counts, clean_dir, result_dir, checkpoint_dir, **trigger)
+    return start_batch_stream(counts, handle, checkpoint_dir, output_mode="update", **trigger)
 
 
 def assignment_counts(rows: DataFrame) -> DataFrame:
@@ -96,21 +115,24 @@ def assignment_counts(rows: DataFrame) -> DataFrame:
                     F.coalesce("first_time_visitors", F.lit(0).cast("bigint")).alias("first_time_visitors")))
 
 
-def experiment_monitor_stream(decisions: DataFrame, clean_dir: str, result_dir: str, checkpoint_dir: str,
-                              **trigger) -> StreamingQuery:
+def experiment_monitor_stream(decisions: DataFrame, result_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Live assignment counts per experiment variation and day.
 
     First-time status depends on a visitor's whole history in the
     experiment, so the refresh unit is the experiment: a batch recomputes the
-    experiments it touched.
+    experiments it touched.  The decisions seen lie in ``decisions`` below the
+    result folder.
     """
     rows = decisions.select("experiment_id", "variation_id", "visitor_id", "decided_at")
-    return start_refresh_stream(rows, "experiment_id", assignment_counts, clean_dir, result_dir, checkpoint_dir,
-                                **trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh_partitions(batch, batch_id, f"{result_dir}/decisions", result_dir, "experiment_id", assignment_counts)
+
+    return start_batch_stream(rows, handle, checkpoint_dir, **trigger)
 
 
 def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_accounts: DataFrame, start,
-                              staging_dir: str, result_dir: str, checkpoint_dir: str,
+                              result_dir: str, checkpoint_dir: str,
                               dedup_lateness: str = "30 days", **trigger) -> StreamingQuery:
     """Per customer, the earliest listing view after ``start``, joining each batch to the account tables.
 
@@ -151,7 +173,7 @@ def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_a
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy("customer_id").agg(F.min("viewed_at").alias("first_view_at"))
                   .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VIEW_BUCKETS)).cast("int")))
-        merge_into_partitions(firsts, result_dir, staging_dir, "bucket", ["bucket", "customer_id"],
-                              merge={"first_view_at": F.min})
+        merge_partitions(firsts, batch_id, result_dir, "bucket", ["bucket", "customer_id"],
+                         merge={"first_view_at": F.min})
 
     return start_batch_stream(views, handle, checkpoint_dir, **trigger)

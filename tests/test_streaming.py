@@ -5,44 +5,45 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from growthlens.streaming import jobs
-from growthlens.streaming.incremental import merge_into_partitions
+from growthlens.streaming import incremental, jobs
+from growthlens.streaming.incremental import merge_partitions, read_result, refresh_partitions
 from tests.rows import SCHEMAS, ts
 
 COUNTS = "day date, campaign bigint, events bigint, month date"
 
 
 def _read(spark, path, schema):
-    return sorted((tuple(r) for r in spark.read.schema(schema).parquet(path).collect()), key=repr)
+    return sorted((tuple(r) for r in read_result(spark, path, schema, schema.split()[-2]).collect()), key=repr)
 
 
 def test_replace_merge_treats_null_as_a_key_and_replays_cleanly(spark):
     root = tempfile.mkdtemp(prefix="merge-replace-")
-    result, staging = os.path.join(root, "result"), os.path.join(root, "staging")
+    result = os.path.join(root, "result")
     d1, d2 = ts("2024-05-01 00:00:00").date(), ts("2024-05-02 00:00:00").date()
     month = d1.replace(day=1)
     first = spark.createDataFrame([(d1, None, 3, month), (d1, 7, 1, month), (d2, 7, 2, month)], COUNTS)
-    merge_into_partitions(first, result, staging, "month", ["day", "campaign"])
+    merge_partitions(first, 0, result, "month", ["day", "campaign"])
     second = spark.createDataFrame([(d1, None, 5, month)], COUNTS)
-    merge_into_partitions(second, result, staging, "month", ["day", "campaign"])
-    merge_into_partitions(second, result, staging, "month", ["day", "campaign"])  # a replayed batch
+    merge_partitions(second, 1, result, "month", ["day", "campaign"])
+    merge_partitions(second, 1, result, "month", ["day", "campaign"])  # a replayed batch
     assert _read(spark, result, COUNTS) == sorted(
         [(d1, None, 5, month), (d1, 7, 1, month), (d2, 7, 2, month)], key=repr)
 
 
 def test_min_merge_keeps_earliest_value(spark):
     root = tempfile.mkdtemp(prefix="merge-min-")
-    result, staging = os.path.join(root, "result"), os.path.join(root, "staging")
+    result = os.path.join(root, "result")
     schema = "customer_id string, first_at timestamp_ntz, bucket int"
     a, b, c = ts("2024-05-03 10:00:00"), ts("2024-05-01 09:00:00"), ts("2024-05-04 08:00:00")
-    merge_into_partitions(spark.createDataFrame([("u1", a, 0), (None, a, 1)], schema), result, staging,
-                          "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
+    merge_partitions(spark.createDataFrame([("u1", a, 0), (None, a, 1)], schema), 0, result,
+                     "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
     # A late, earlier view of u1 replaces the stored one; a later one for the NULL group does not.
     later = spark.createDataFrame([("u1", b, 0), (None, c, 1), ("u2", c, 1)], schema)
-    for _ in range(2):
-        merge_into_partitions(later, result, staging, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
+    for batch_id in (1, 2):
+        merge_partitions(later, batch_id, result, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
     assert _read(spark, result, schema) == sorted([("u1", b, 0), (None, a, 1), ("u2", c, 1)], key=repr)
 
 
@@ -62,11 +63,46 @@ def test_email_stream_counts_redelivered_event_once(spark):
         os.utime(os.path.join(landing, f"part{i}"), (1_700_000_000 + i, 1_700_000_000 + i))
     stream = (spark.readStream.schema(SCHEMAS["email_events"]).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(landing))
-    query = jobs.email_events_daily_stream(stream, os.path.join(root, "staging"), os.path.join(root, "result"),
-                                           os.path.join(root, "checkpoint"))
+    query = jobs.email_events_daily_stream(stream, os.path.join(root, "result"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
-    got = (spark.read.schema(jobs.RESULT_SCHEMAS["email_events_daily"]).parquet(os.path.join(root, "result"))
+    got = (jobs.read_report(spark, "email_events_daily", os.path.join(root, "result"))
            .select("event_date", "campaign_id", "event_name", "events").collect())
     day = ts("2024-05-01 00:00:00").date()
     assert sorted((tuple(r) for r in got), key=repr) == sorted(
         [(day, 5, "emailSend", 2), (day, None, "emailOpen", 1)], key=repr)
+
+
+@pytest.mark.parametrize("kind", ["merge", "refresh"])
+@pytest.mark.parametrize("moment", ["before the write", "between the write and the commit"])
+def test_a_batch_that_stops_halfway_changes_nothing_and_can_be_repeated(spark, monkeypatch, kind, moment):
+    """Three batches touch one partition; the second and the third fail once each before they succeed."""
+    root = tempfile.mkdtemp(prefix="halfway-")
+    schema = "customer_id string, first_at timestamp_ntz, bucket int"
+    days = [ts(f"2024-05-0{d} 10:00") for d in (1, 2, 3)]
+    batches = [[("a", days[1], 0), ("z", days[1], 1)], [("b", days[2], 0)], [("a", days[0], 0), ("b", days[2], 0)]]
+
+    def firsts(rows):
+        return rows.groupBy("customer_id", "bucket").agg(F.min("first_at").alias("first_at")).select("customer_id", "first_at", "bucket")
+
+    def handle(number):
+        rows = spark.createDataFrame(batches[number], schema)
+        if kind == "merge":
+            merge_partitions(rows, number, root, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
+        else:
+            refresh_partitions(rows, number, f"{root}/seen", root, "bucket", firsts)
+
+    def stop(*_):
+        raise InterruptedError
+
+    want = [[("a", days[1], 0), ("z", days[1], 1)], [("a", days[1], 0), ("b", days[2], 0), ("z", days[1], 1)],
+            [("a", days[0], 0), ("b", days[2], 0), ("z", days[1], 1)]]
+    handle(0)
+    for number in (1, 2):
+        with monkeypatch.context() as broken:
+            broken.setattr(incremental, "_publish" if moment == "before the write" else "_commit", stop)
+            with pytest.raises(InterruptedError):
+                handle(number)
+        assert _read(spark, root, schema) == want[number - 1]
+        handle(number)
+        handle(number)  # committed before: skipped
+        assert _read(spark, root, schema) == want[number]
