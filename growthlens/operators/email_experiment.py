@@ -5,10 +5,9 @@ email text, then to clicks (by message), leads (by input) and offer views
 that happened at or after the send.  It reports per send date and arm, and
 sums those daily rows per arm.
 
-The metric counts rows of one-to-many joins (a send
-with two clicks and three later offer views counts an input's assessment
-six times).  That fan-out is part of the metric, so it is kept, but it is
-computed as a weight of each send instead of materialising the product:
+The metric counts rows of one-to-many joins: a send with two clicks and
+three later offer views counts an input's assessment six times.  That fan-out
+is computed as a weight of each send instead of materialising the product:
 ``max(1, clicks)`` times the sum, over the leads of the recipient's held
 inputs, of ``max(1, later offer views)`` (1 for an input without a lead).
 Distinct counts are unaffected by fan-out.
