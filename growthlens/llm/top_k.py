@@ -70,7 +70,9 @@ def top_k(embeddings: DataFrame, is_query, k: int = 5) -> DataFrame:
     take no part (see ``vectors.usable``).  Scores beyond a long are its limit.
     """
     rows = keep(usable(embeddings))
-    queries = keep(packed(rows.where(is_query).coalesce(4), QUERIES_IN_A_BLOCK))
+    queries = rows.where(is_query)
+    # One task for each block to fill, however many queries there are.
+    queries = keep(packed(queries.repartition(1 + queries.count() // QUERIES_IN_A_BLOCK), QUERIES_IN_A_BLOCK))
     candidates = keep(packed(rows, CANDIDATES_IN_A_BLOCK))
     # The stated queries meet all rows block by block: few rows, each a matrix.
     # Each part of the candidates gets its copy of the queries, so tasks share the work.
