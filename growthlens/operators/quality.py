@@ -21,17 +21,23 @@ EVENT_KEYS = {
 }
 
 
+def row_digest(columns: Sequence[str]) -> F.Column:
+    """SHA-256 of a row of plain values; NULL differs from every text."""
+    # In a JSON list each value is quoted and NULL is not, so no two rows share a text.
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256))
+
+
 def duplicate_row_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = EVENT_KEYS) -> DataFrame:
     """Per table: rows, distinct whole rows, distinct event keys and rows beyond one per key.
 
-    Whole rows and keys are compared as structs, so NULL fields compare equal.
-    Each table is one aggregate; no rows are joined.
+    NULL fields compare equal.  Whole rows are compared by a digest, so long
+    texts stay out of the shuffle.  Each table is one aggregate; no rows are joined.
     """
     parts = []
     for name, df in tables.items():
         parts.append(df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+            F.count_distinct(row_digest(df.columns)).alias("distinct_rows"),
             F.count_distinct(F.struct(*keys[name])).alias("distinct_keys"),
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "distinct_keys"))
     out = reduce(DataFrame.unionByName, parts)
