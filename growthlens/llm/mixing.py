@@ -1,11 +1,15 @@
 """Mixing the documents of several sources to target weights.
 
-The mix is a schedule of equal slots.  Slot i stands at the golden-ratio point
-frac(i * phi), and the cumulative target weights say which source that point
-falls to, so that every stretch of the schedule holds the sources in nearly
-their target shares.  Each source's documents lie in shuffled order in one
-stream, cut into blocks of as many words as a slot; the n-th slot of a source
-takes its n-th block, and starts again after the last one.
+The mix is a schedule of slots.  Slot i stands at the golden-ratio point
+frac(i * phi), and the sources' cumulative shares of the slots say which source
+that point falls to, so that every stretch of the schedule holds the sources in
+nearly their target shares.  Each source's documents lie in shuffled order in
+one stream, cut into equal blocks; the n-th slot of a source takes its n-th
+block, and starts again after the last one.
+
+Large sources have blocks of one size.  A small source has smaller blocks of
+its own and more slots for them, so that its share is as exact beside a source
+of any size.
 
 Everything is expressed in DataFrame functions.
 """
@@ -19,9 +23,11 @@ from pyspark.sql import functions as F
 from growthlens.llm.batches import keep
 
 GOLDEN = 0.6180339887498949
-# The schedule's length, whatever the size of the corpus: blocks grow with it.
-SLOTS = 1 << 17
-# Cells of the unit interval in which points and sources meet.
+# Blocks that the whole corpus would have if all were of one size.
+BLOCKS = 1 << 17
+# Blocks that a source has at least, unless it has fewer words.
+FEWEST_BLOCKS = 1 << 10
+# Cells of the unit interval in which points and sources meet, at least.
 CELLS = 1 << 12
 # Each source's stream is summed up in so many parts, which tasks share.
 PARTS = 1 << 10
@@ -61,25 +67,26 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """One row per slot: slot, source_no, and the number of earlier slots of that source.
+    """source_no and slots: how many slots of the schedule fall to each source that has any.
 
-    ``targets`` has source_no, target and total.  There are at most as many
-    slots as SLOTS, so ranking them is a small job at any scale.
+    ``targets`` has source_no and wanted, the slots that would meet the
+    source's target exactly.  The schedule grows with the number of sources,
+    not with their words.
     """
+    length = targets.agg(F.count("*").alias("sources"), F.ceil(F.sum("wanted")).alias("slots")).first()
+    number = max(CELLS, length["sources"])
     order = W.orderBy("source_no")
-    share = F.sum("target").over(order) / F.sum("target").over(W.partitionBy())
-    spans = targets.where("target > 0").select("source_no", "block", "total", share.alias("until"))
+    share = F.sum("wanted").over(order) / F.sum("wanted").over(W.partitionBy())
+    spans = targets.where("wanted > 0").select("source_no", share.alias("until"))
     spans = spans.withColumn("since", F.coalesce(F.lag("until").over(order), F.lit(0.0)))
     cells = spans.withColumn("cell", F.explode(F.sequence(
-        F.floor(F.col("since") * CELLS), F.least(F.floor(F.col("until") * CELLS), F.lit(CELLS - 1).cast("bigint")))))
+        F.floor(F.col("since") * number), F.least(F.floor(F.col("until") * number), F.lit(number - 1).cast("bigint")))))
     point = F.col("id") * GOLDEN
-    points = targets.sparkSession.range(SLOTS).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("point"))
-    points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
+    points = targets.sparkSession.range(length["slots"] or 0).select((point - F.floor(point)).alias("point"))
+    points = points.withColumn("cell", F.floor(F.col("point") * number))
     last = F.when(F.col("until") > 1 - 1e-9, F.lit(2.0)).otherwise(F.col("until"))
-    hit = (points.join(cells, "cell").where((F.col("point") >= F.col("since")) & (F.col("point") < last))
-           .where(F.col("slot") * F.col("block") < F.col("total")))
-    rank = F.row_number().over(W.partitionBy("source_no").orderBy("slot")) - 1
-    return hit.select("slot", "source_no", rank.cast("bigint").alias("rank"))
+    hit = points.join(cells, "cell").where((F.col("point") >= F.col("since")) & (F.col("point") < last))
+    return hit.groupBy("source_no").agg(F.count("*").alias("slots"))
 
 
 def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
@@ -92,37 +99,31 @@ def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
     source is a source; null and repeated doc_ids are documents of their own.
     """
     sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    numbered = (source_targets(sized)
-                .withColumn("source_no", F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())))
-                .withColumn("block", F.greatest(F.ceil(F.col("total") / SLOTS), F.lit(1)).cast("bigint"))
-                .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block"))))
-    numbered = keep(numbered)
+    most = F.greatest(F.ceil(F.col("source_size") * BLOCKS / F.greatest("total", F.lit(1))), F.lit(FEWEST_BLOCKS))
+    numbered = keep(source_targets(sized)
+                    .withColumn("source_no", F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())))
+                    .withColumn("blocks", F.greatest(F.least(most, "source_size"), F.lit(1)))
+                    .withColumn("wanted", F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))))
+    # A source's slots take its whole stream so many times, and once more the words before a cut.
+    slots = F.least(F.coalesce("slots", F.lit(0)), F.col("blocks") * MOST_REPEATS)
+    numbered = keep(numbered.join(schedule(numbered), "source_no", "left").withColumn("slots", slots)
+                    .withColumn("rounds", F.floor(F.col("slots") / F.col("blocks")))
+                    .withColumn("cut", F.ceil(F.col("slots") % F.col("blocks") * F.col("source_size") / F.col("blocks"))))
     at = F.xxhash64(F.lit(seed), "doc_id")
     rows = (sized.join(numbered, sized["source"].eqNullSafe(numbered["source"]))
-            .select("doc_id", sized["source"], "size", "source_no", "source_size", "target", "block", at.alias("at"))
+            .select("doc_id", sized["source"], "size", "source_no", "source_size", "target", "rounds", "cut", at.alias("at"))
             .withColumn("part", F.pmod("at", F.lit(PARTS))))
     # Where each part of a source's stream starts, then where each document does.
     parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
     earlier = W.partitionBy("source_no").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = parts.select("source_no", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
     within = W.partitionBy("source_no", "part").orderBy("at", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
-    placed = keep(rows.join(parts, ["source_no", "part"])
-                  .withColumn("start", F.col("offset") + F.sum("size").over(within) - F.col("size")).drop("part", "offset", "at"))
-
-    taken = schedule(numbered).join(numbered.select("source_no", "blocks"), "source_no")
-    taken = (taken.where(F.col("rank") < F.col("blocks") * MOST_REPEATS)
-             .groupBy("source_no", (F.col("rank") % F.col("blocks")).alias("block_no")).agg(F.count("*").alias("times")))
-    first, last = F.floor(F.col("start") / F.col("block")), F.floor((F.col("start") + F.col("size") - 1) / F.col("block"))
-    pieces = placed.where("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block_no"))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("block_no") + 1) * F.col("block"))
-               - F.greatest(F.col("start"), F.col("block_no") * F.col("block")))
-    times = F.coalesce(F.col("times"), F.lit(0))
-    # A document with words is known by its place in its source's stream.
-    counted = (pieces.join(taken, ["source_no", "block_no"], "left").groupBy("source_no", "start")
-               .agg(F.sum(overlap * times).alias("taken"), F.min_by(times, "block_no").alias("copies")))
-    mixed = placed.where("size > 0").join(counted, ["source_no", "start"]).unionByName(
-        placed.where("size = 0").withColumn("taken", F.lit(0).cast("bigint")).withColumn("copies", F.lit(0).cast("bigint")))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken", "copies")
+    placed = (rows.join(parts, ["source_no", "part"])
+              .withColumn("start", F.col("offset") + F.sum("size").over(within) - F.col("size")))
+    again = F.greatest(F.least(F.col("cut") - F.col("start"), "size"), F.lit(0))
+    copies = F.when(F.col("size") > 0, F.col("rounds") + (F.col("start") < F.col("cut")).cast("bigint")).otherwise(0)
+    return placed.select("doc_id", "source", "size", "source_size", "target",
+                         (F.col("rounds") * F.col("size") + again).alias("taken"), copies.cast("bigint").alias("copies"))
 
 
 def drawn(docs: DataFrame, seed: int = 42) -> DataFrame:

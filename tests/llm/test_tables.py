@@ -49,6 +49,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.where("doc_id < 0")).count() == 0
 
 
+def test_small_sources_keep_their_share_beside_a_very_large_one(spark):
+    """Repeated words stand for long documents."""
+    sizes = {"a": 40, "b": 700, "c": 5000, "huge": 40_000_000, "z": 90}
+    rows = [(f"{s}{i}", n // 10, s) for s, n in sizes.items() for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id string, words int, source string").repartition(8)
+    docs = docs.select("doc_id", F.expr("repeat('w ', words)").alias("text"), "source")
+    targets = plain_targets(sizes)
+    for row in mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.min("copies").alias("copies")).collect():
+        assert row.taken == pytest.approx(targets[row.source], rel=0.01, abs=3)
+        assert row.source == "huge" or row.copies >= 2
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     pages = [(3, "http://a/\r\nX: y", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (5, "u", ""), (4, "u", "long" * 9999),
              (None, "u", "<p>é</p>"), (7, "u", "only"), (7, "u", "only")]
