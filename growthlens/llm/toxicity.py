@@ -68,7 +68,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame:
-    """feature, toxic, n: in how many texts each feature occurs, by label; copies within a batch count once.
+    """feature, toxic, n: in how many texts each feature occurs, by label.
 
     With ``only``, other features are left out.  The empty feature counts texts.
     """
@@ -83,9 +83,10 @@ def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame
 
         def count(frame: pd.DataFrame) -> pd.DataFrame:
             counts: Counter = Counter()
-            for (text, toxic) in dict.fromkeys(zip(frame["text"], frame["toxic"])):
-                counts.update((f, toxic) for f in set(chain.from_iterable(map(known, set((text or "").split())))))
-                counts["", toxic] += 1
+            # Copies are split into words once.
+            for (text, toxic), copies in Counter(zip(frame["text"], frame["toxic"])).items():
+                for feature in {"", *chain.from_iterable(map(known, set((text or "").split())))}:
+                    counts[feature, toxic] += copies
             return pd.DataFrame([(f, t, n) for (f, t), n in counts.items()], columns=["feature", "toxic", "n"])
 
         return count
