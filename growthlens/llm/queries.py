@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm import (
-    bpe, cross_polytope, mixing, repeats, secret_scan, simhash, token_counts, top_k, toxicity, warc,
+    bpe, cross_polytope, mixing, phrases, repeats, secret_scan, sharding, simhash, token_counts, top_k, toxicity, warc,
 )
 from growthlens.sources import table_path
 
@@ -87,3 +87,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each page's record, as read back from a content-addressed archive."""
     return warc.archived_pages(table(spark, base_dir, "pages"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and place there, and the shard it would have if there were one more."""
+    dealt = sharding.assign(table(spark, base_dir, "documents"), [1.0] * shards, [1.0] * (shards + 1))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, base_dir, "documents"))
