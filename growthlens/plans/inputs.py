@@ -15,6 +15,7 @@ from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
 from growthlens.operators.conversion import unified_listing_views
 from growthlens.operators.journey import seller_journey
+from growthlens.operators.periods import period_readout
 from growthlens.plans import conversion, loads
 from growthlens.plans import params as P
 from growthlens.session import dataset_tag, run_dir
@@ -44,6 +45,12 @@ def rollup_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return ru.rollup_periods(facts, "day", ru.PERIODS)
 
 
+def period_table_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inputs, visitors and qualified inputs in every period of the reporting team's own period table."""
+    wh = Warehouse(spark, base_dir)
+    return period_readout(wh.seller_inputs, wh.report_periods)
+
+
 def address_input_period_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot table, written to the shared folder and returned newest first."""
     pivot = ru.period_pivot(Warehouse(spark, base_dir).seller_inputs, P.ROLLUP_SINCE, P.PIVOT_AS_OF)
@@ -297,3 +304,15 @@ SELECT i.input_id, i.customer_id, i.market_code, i.created_at, i.qualified_at,
        (SELECT min(created_at) FROM app_users u WHERE u.customer_id = i.customer_id),
        (SELECT min(viewed_at) FROM views v WHERE v.customer_id = CAST(i.customer_id AS VARCHAR))
 FROM seller_inputs i"""
+
+PERIOD_TABLE_READOUT_SQL = """WITH daily AS (
+  SELECT CAST(created_at AS DATE) AS day, count(DISTINCT input_id) AS n FROM seller_inputs GROUP BY 1
+), averages AS (
+  SELECT period_key, (2 * sum(n) + count(*)) // (2 * count(*)) AS daily_avg
+  FROM report_periods JOIN daily ON day >= begin_period AND day < end_period GROUP BY 1
+)
+SELECT p.period_key, p.report_date, p.period_id, count(DISTINCT input_id) AS inputs, count(DISTINCT visitor_id) AS visitors,
+       count(DISTINCT CASE WHEN qualified_at IS NOT NULL THEN input_id END) AS qualified, any_value(daily_avg) AS daily_avg
+FROM report_periods p JOIN seller_inputs i ON i.created_at >= p.begin_period AND i.created_at < p.end_period
+LEFT JOIN averages USING (period_key)
+GROUP BY 1, 2, 3"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 WAREHOUSE_TABLES = (
     "markets", "seller_inputs", "leads", "assessments", "seller_offers",
     "email_events", "decisions", "app_users", "web_accounts", "page_views",
-    "address_typing", "buyer_offers",
+    "address_typing", "buyer_offers", "report_periods",
 )
 
 

@@ -24,6 +24,8 @@ SCHEMAS = {
     "buyer_offers": ("offer_id string, snapshot_at timestamp_ntz, created_at timestamp_ntz, in_review_at timestamp_ntz, "
                      "canceled_at timestamp_ntz, cancel_reason string, cancel_description string, price double, "
                      "submitted_price double, property_id string, flip_token string, history_json string"),
+    "report_periods": ("period_key string, report_date date, period_id string, begin_period timestamp_ntz, "
+                       "end_period timestamp_ntz"),
 }
 
 
