@@ -50,10 +50,10 @@ def email_event_fault() -> F.Column:
     ])
 
 
-def valid_email_events(events: DataFrame) -> DataFrame:
-    """event_id, message_id, email, event_name and created_at of the rows that the clean email event table holds."""
+def valid_email_events(events: DataFrame, *more: str) -> DataFrame:
+    """event_id, message_id, email, event_name, created_at and ``more`` of the rows that the clean email event table holds."""
     return first_arrival(events.where(email_event_fault().isNull()), "event_id", "received_at",
-                         ["event_id", "message_id", "email", "event_name", "created_at"])
+                         ["event_id", "message_id", "email", "event_name", "created_at", *more])
 
 
 def email_events_load(events: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:

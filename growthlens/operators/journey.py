@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.operators.email_experiment import SEND
+from growthlens.operators.email_experiment import CLICK, SEND
+from growthlens.operators.timelines import next_times
 
 
 def completed_at() -> F.Column:
@@ -63,3 +64,32 @@ def seller_journey(inputs: DataFrame, leads: DataFrame, assessments: DataFrame,
             .select("input_id", "customer_id", "market_code", "created_at", "qualified_at", "last_send_at",
                     "first_lead_at", "held_at", "first_offer_at", "first_offer_view_at", "registered_at",
                     "first_listing_view_at"))
+
+
+def email_journeys(events: DataFrame, inputs: DataFrame, leads: DataFrame, offers: DataFrame, assessments: DataFrame,
+                   days: int = 30) -> DataFrame:
+    """Per message sent: the times of its click, offer view and completed assessment, in this order.
+
+    Each step is the first one at or after the step before it and within
+    ``days`` of the send; after a missing step there are no others.
+    ``events`` has one row per email event.
+    """
+    first = F.min(F.struct("created_at", "campaign_id", "email")).alias("s")
+    sends = (events.where(F.col("event_name") == SEND).groupBy("message_id").agg(first)
+             .select("message_id", "s.campaign_id", "s.email", F.col("s.created_at").alias("sent_at")))
+    clicks = (events.where(F.col("event_name") == CLICK).select("message_id", "created_at")
+              .join(sends.select("message_id", "sent_at"), "message_id")
+              .where((F.col("created_at") >= F.col("sent_at")) & (F.col("created_at") < F.col("sent_at") + F.make_dt_interval(F.lit(days))))
+              .groupBy("message_id").agg(F.min("created_at").alias("clicked_at")))
+    sold = inputs.where(F.col("email").isNotNull()).select("email", "input_id").join(leads, "input_id").select("email", "lead_id", "flip_id")
+    views = sold.join(offers, "lead_id").select("email", "viewed_at")
+    times = F.explode(F.array("assisted_completed_at", "self_completed_at")).alias("done_at")
+    held = sold.join(assessments.select("flip_id", times).where(F.col("done_at").isNotNull()), "flip_id").select("email", "done_at")
+
+    # Only clicked messages have further steps.
+    journeys = sends.join(clicks, "message_id")
+    for step, source, event_at, name in (("clicked_at", views, "viewed_at", "offer_viewed_at"), ("offer_viewed_at", held, "done_at", "held_at")):
+        journeys = next_times(journeys, "email", step, source, event_at, name)
+        journeys = journeys.withColumn(name, F.when(F.col(name) < F.col("sent_at") + F.make_dt_interval(F.lit(days)), F.col(name)))
+    return (sends.join(journeys.select("message_id", "clicked_at", "offer_viewed_at", "held_at"), "message_id", "left")
+            .select("message_id", "campaign_id", "email", "sent_at", "clicked_at", "offer_viewed_at", "held_at"))

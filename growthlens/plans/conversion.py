@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.operators import audience
 from growthlens.operators import conversion as cv
 from growthlens.operators import listing_views as lv
+from growthlens.operators.adjustment import adjusted_lift, customer_history
+from growthlens.operators.survival import conversion_survival
 from growthlens.plans import params as P
 from growthlens.session import dataset_tag, run_dir, shared_dir
 from growthlens.sinks import write_table
@@ -70,6 +73,11 @@ def conversion_curve_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.conversion_curve(_flags(Warehouse(spark, base_dir)))
 
 
+def conversion_survival_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion by day since registration and arm, fair to customers registered shortly before the data end."""
+    return conversion_survival(_flags(Warehouse(spark, base_dir)), P.CONV_END, P.CONV_WINDOW[1])
+
+
 def conversion_lift_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Treatment minus control conversion with a 95% normal interval."""
     return cv.conversion_lift_interval(_flags(Warehouse(spark, base_dir)))
@@ -88,6 +96,19 @@ def listing_viewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return lv.viewer_retention(wh.app_users, _views(wh))
 
 
+def listing_audience_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate listing viewers per month and feed, and how many were kept, gained and lost, from stored daily summaries."""
+    days = audience.store_days(_views(Warehouse(spark, base_dir)), run_dir(spark, "tables", dataset_tag(base_dir), "listing_audience_days"))
+    return audience.monthly_changes(days)
+
+
+def conversion_lift_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion lift corrected for customers' listing views and address inputs before the experiment."""
+    wh = Warehouse(spark, base_dir)
+    rows = customer_history(_flags(wh), _views(wh), wh.seller_inputs, P.CONV_START)
+    return adjusted_lift(rows, ["views_before", "inputs_before"])
+
+
 def decision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment: visitors assigned to more than one variation."""
     return cv.decision_conflicts(Warehouse(spark, base_dir).decisions)

@@ -15,6 +15,9 @@ from growthlens.functions.columns import ts_lit
 from growthlens.loads import valid_email_events
 from growthlens.operators import email_engagement as eng
 from growthlens.operators import email_experiment as ee
+from growthlens.operators import sequential
+from growthlens.operators.bootstrap import recipient_intervals
+from growthlens.operators.journey import email_journeys
 from growthlens.plans import params as P
 from growthlens.session import dataset_tag, run_dir
 from growthlens.sinks import write_table
@@ -83,6 +86,25 @@ def email_experiment_intervals_by_arm(spark: SparkSession, base_dir: str) -> Dat
     return ee.held_intervals_by_arm(_flagged_sends(Warehouse(spark, base_dir)))
 
 
+def email_recipient_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click and assessment rates per arm and their lift, with intervals that allow for repeated recipients."""
+    return recipient_intervals(_flagged_sends(Warehouse(spark, base_dir)), P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+
+
+def email_experiment_daily_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The click difference so far on every day of the experiment, with a p-value that allows for looking daily."""
+    events = valid_email_events(Warehouse(spark, base_dir).email_events, "campaign_id")
+    sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
+                                P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+    return sequential.watched_difference(sequential.daily_entries(sends, events, P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL))
+
+
+def email_ordered_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every lifecycle email through click, offer view and completed assessment, in this order and within 30 days."""
+    wh = Warehouse(spark, base_dir)
+    return email_journeys(valid_email_events(wh.email_events, "campaign_id"), wh.seller_inputs, wh.leads, wh.seller_offers, wh.assessments)
+
+
 def repeat_offer_view_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The experiment's primary metric: the share of recipients who view more than one offer after an email."""
     wh = Warehouse(spark, base_dir)
@@ -386,3 +408,48 @@ FREQUENT_RECIPIENTS_SQL = """WITH s AS (SELECT DISTINCT event_id, email FROM ema
 per AS (SELECT email, count(DISTINCT event_id) AS n FROM s GROUP BY email)
 SELECT email, CAST(n AS DOUBLE) AS sends_estimate FROM per
 WHERE n >= 0.005 * (SELECT count(DISTINCT event_id) FROM s)"""
+
+_VALID_EVENTS = """ev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn_ FROM email_events
+    WHERE event_id IS NOT NULL AND message_id IS NOT NULL AND email IS NOT NULL AND created_at IS NOT NULL
+      AND event_name IN ('emailSend', 'emailOpen', 'emailClick', 'emailBounce', 'emailUnSubscribe')) WHERE rn_ = 1
+)"""
+
+EMAIL_EXPERIMENT_DAILY_WATCH_SQL = f"""WITH {_VALID_EVENTS}, {_SENDS}, entries AS (
+  SELECT *, CAST(created_at AS DATE) AS entered FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY created_at, arm, message_id) AS place FROM sends) WHERE place = 1
+), days AS (SELECT DISTINCT entered AS d FROM entries), counts AS (
+  SELECT d, count(*) FILTER (WHERE arm = '{P.EMAIL_CONTROL_LABEL}') AS nc,
+         count(*) FILTER (WHERE arm = '{P.EMAIL_CONTROL_LABEL}' AND clicked) AS cc,
+         count(*) FILTER (WHERE arm = '{P.EMAIL_TEST_LABEL}') AS nt,
+         count(*) FILTER (WHERE arm = '{P.EMAIL_TEST_LABEL}' AND clicked) AS ct
+  FROM (SELECT d, arm, EXISTS (SELECT 1 FROM ev WHERE ev.message_id = e.message_id AND event_name = 'emailClick'
+                                                 AND CAST(ev.created_at AS DATE) <= d) AS clicked
+        FROM days JOIN entries e ON entered <= d) GROUP BY d
+), rates AS (
+  SELECT *, (cc + ct) / (nc + nt) AS p, ct / nullif(nt, 0) - cc / nullif(nc, 0) AS diff,
+         p * (1 - p) * (1 / nullif(nc, 0) + 1 / nullif(nt, 0)) AS v FROM counts
+), ratios AS (
+  SELECT *, CASE WHEN v > 0 THEN ln(v / (v + 0.0001)) / 2 + diff * diff * 0.0001 / (2 * v * (v + 0.0001)) ELSE 0 END AS ratio FROM rates
+)
+SELECT d AS watch_date, nc AS control_recipients, cc AS control_clicked, nt AS test_recipients, ct AS test_clicked,
+       exp(-greatest(max(ratio) OVER (ORDER BY d), 0)) AS p_value, p_value <= 0.05 AS stop
+FROM ratios"""
+
+EMAIL_ORDERED_JOURNEYS_SQL = f"""WITH {_VALID_EVENTS}, sends AS (
+  SELECT message_id, campaign_id, email, created_at AS sent_at, created_at + INTERVAL 30 DAY AS until FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY created_at) AS place FROM ev WHERE event_name = 'emailSend') WHERE place = 1
+), clicked AS (
+  SELECT s.*, min(c.created_at) AS clicked_at FROM sends s LEFT JOIN ev c
+    ON c.message_id = s.message_id AND c.event_name = 'emailClick' AND c.created_at >= sent_at AND c.created_at < until GROUP BY ALL
+), sold AS (SELECT DISTINCT i.email, l.lead_id, l.flip_id FROM seller_inputs i JOIN leads l USING (input_id)),
+views AS (SELECT DISTINCT email, viewed_at FROM sold JOIN seller_offers USING (lead_id)),
+held AS (
+  SELECT email, assisted_completed_at AS done_at FROM sold JOIN assessments USING (flip_id)
+  UNION SELECT email, self_completed_at FROM sold JOIN assessments USING (flip_id)
+), viewed AS (
+  SELECT c.*, min(viewed_at) AS offer_viewed_at FROM clicked c LEFT JOIN views v
+    ON v.email = c.email AND viewed_at >= clicked_at AND viewed_at < until GROUP BY ALL
+)
+SELECT v.message_id, v.campaign_id, v.email, v.sent_at, v.clicked_at, v.offer_viewed_at, min(done_at) AS held_at
+FROM viewed v LEFT JOIN held h ON h.email = v.email AND done_at >= offer_viewed_at AND done_at < until GROUP BY ALL"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from growthlens.loads import valid_email_events
 from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
+from growthlens.operators.attribution import page_credit
 from growthlens.operators.conversion import unified_listing_views
 from growthlens.operators.journey import seller_journey
 from growthlens.operators.periods import period_readout
@@ -73,6 +74,12 @@ def _daily_starts(wh: Warehouse) -> DataFrame:
                                                      "homepage_starts": "homepage"})
 
 
+def entry_page_path_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit for onboarding starts, shared among all entry pages on visitors' paths."""
+    wh = Warehouse(spark, base_dir)
+    return page_credit(wh.address_typing, wh.seller_inputs, wh.markets, P.ENTRY_ALL_TAGS, P.ENTRY_SINCE)
+
+
 def entry_page_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Programme-market inputs attributed to the homepage or buy-and-sell page by address-box events."""
     wh = Warehouse(spark, base_dir)

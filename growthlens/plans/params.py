@@ -22,6 +22,8 @@ CONV_TREATMENT_VARIATION = "48190022311"
 CONV_START = "2025-03-10 00:00:00"
 CONV_CHANNEL = "seller"
 CONV_WINDOW = (0, 14)
+# Last day with complete data; later registrations are not read out.
+CONV_END = "2025-06-30"
 # Set to (experiment id, start date) to read out one experiment instead of all.
 ALL_EXPERIMENTS_ONLY = ()
 
