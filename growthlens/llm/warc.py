@@ -20,6 +20,9 @@ from growthlens.session import output_dir
 BREAK = "\r\n"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Pages don't say when they were fetched; a fixed date keeps reruns equal.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -37,18 +40,21 @@ def header_lines(fields: list[tuple[str, Column]]) -> Column:
 
 def header_field(header: Column, name: str) -> Column:
     """A field's value in a header block, null if it has none."""
-    value = F.regexp_extract(header, f"(?m)^{name}: ([^\\r\\n]*)", 1)
+    # Only line feeds end lines here; urls may hold other characters that count as line ends elsewhere.
+    value = F.regexp_extract(header, f"(?dm)^{name}: ([^\\r\\n]*)", 1)
     return F.when(value != "", value)
 
 
-def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0, date: str = UNKNOWN_DATE) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) into a new folder ``path``.
 
     The payload is the html in UTF-8, empty if null.  Of equal payloads with at
     least ``smallest_revisit`` bytes, the row with the smallest page_id is the
     response.  Rows that share that page_id are responses too; rows without a
     page_id count as later than all others, and where no row has one, all are
-    responses.  Line breaks in a url are written as %0D and %0A.
+    responses.  Line breaks in a url are written as %0D and %0A.  A page
+    without a url has its record's name for one.  ``date`` is when the pages
+    were fetched.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
@@ -63,12 +69,15 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0) -> Non
     heads = heads.join(first, "digest")
     revisit = (F.col("length") >= smallest_revisit) & F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("unnumbered:"), F.col("sha1"))))
     header = header_lines([
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
-        ("WARC-Target-URI", url),
+        ("WARC-Record-ID", F.concat(F.lit("<"), name, F.lit(">"))),
+        ("WARC-Date", F.lit(date)),
+        ("WARC-Target-URI", F.coalesce(url, name)),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         ("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))),
+        ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         ("Content-Type", F.lit("text/html; charset=utf-8")),
         ("Content-Length", F.col("length").cast("string")),
     ])

@@ -77,10 +77,37 @@ def test_archive_gives_back_every_page(spark, tmp_path):
     path = str(tmp_path / "archive")
     warc.write_archive(frame, path, smallest_revisit=5)
     record = warc.read_archive(spark, path).where("page_id = 5").select(warc.record_bytes(F.col("header"), F.col("payload"))).first()[0]
-    assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+    assert parsed_record(record)[0]["WARC-Type"] == "response" and record.endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
     assert spark.read.parquet(path + "/payloads").count() == 4
 
 
+def parsed_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields and the block of one record; fails on anything that the format forbids."""
+    head, rest = record.split(b"\r\n\r\n", 1)
+    version, *lines = head.split(b"\r\n")
+    fields = dict(line.decode().split(": ", 1) for line in lines)
+    length = int(fields["Content-Length"])
+    assert version == b"WARC/1.1" and len(fields) == len(lines) and b"\n" not in b"".join(lines) and rest[length:] == b"\r\n\r\n"
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI"} <= set(fields)
+    assert fields["WARC-Record-ID"].startswith("<urn:") and ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    return fields, rest[:length]
+
+
+def test_every_record_can_be_parsed(spark, tmp_path):
+    """Made-up urls that try to add a header line."""
+    urls = [f"http://a/{end}WARC-Refers-To: <urn:page:77>" for end in ("\x85", "\u2028", "\u2029", "\n", "\r\n", "\x0b")] + [None, ""]
+    pages = [(i, url, f"page {i % 6}") for i, url in enumerate(urls)] + [(None, None, "x\r\n\r\ny"), (None, "u", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.archived_pages(frame).collect()}
+    assert all(found[i] == (("revisit", i - 6) if i > 5 else ("response", None)) for i in range(len(urls)))
+    path = str(tmp_path / "archive")
+    warc.write_archive(frame, path, date="2025-01-02T03:04:05Z")
+    records = [parsed_record(r[0]) for r in warc.read_archive(spark, path).select(warc.record_bytes(F.col("header"), F.col("payload"))).collect()]
+    assert sorted(block for _, block in records) == sorted((html or "").encode() for *_, html in pages)
+    assert {fields["WARC-Date"] for fields, _ in records} == {"2025-01-02T03:04:05Z"}
+    assert warc.archived_pages(frame.where("page_id > 99")).count() == 0
+
+
 def vectors(spark, n=400, dimensions=20, seed=1):
     r = np.random.default_rng(seed)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(r.normal(size=(n, dimensions)) / 4)]
