@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,8 +30,6 @@ from growthlens.llm.batches import keep, map_batches
 
 # Labelled rows used for learning; more are left out, in the order of a hash of their id.
 MOST_LABELLED = 50_000
-# Words and stems whose odds the model may hold, which bounds what is broadcast.
-MOST_FEATURES = 50_000
 STEM_LETTERS = 5
 FEWEST_DOCUMENTS = 8
 # Weight of the corpus-wide prior, in documents.
@@ -42,6 +40,8 @@ SURE = 4.0
 LEAST_RATIO = 20.0
 # What each word costs a segment: two insults more than about a dozen words apart are two passages.
 COST = 0.3
+# Words without a score that a task remembers, so that it looks at few others.
+MOST_PLAIN = 300_000
 HELD_OUT = 2
 THRESHOLD = 0.3
 
@@ -54,6 +54,21 @@ def features(chunk: str) -> tuple[str, ...]:
     return (*words, *[w[:STEM_LETTERS] + "*" for w in words if len(w) > STEM_LETTERS])
 
 
+class PlainWords:
+    """Remembers the words for which ``known`` finds nothing; most words of most texts are such."""
+
+    def __init__(self, known: Callable[[str], object]) -> None:
+        self.known, self.words = known, set()
+
+    def others(self, words: list[str]) -> set[str]:
+        """The distinct ones among ``words`` for which it finds something."""
+        new = set(words) - self.words
+        found = {w for w in new if self.known(w)}
+        if len(self.words) < MOST_PLAIN:
+            self.words |= new - found
+        return found
+
+
 def is_held_out(doc_id) -> F.Column:
     """Whether a document's labels are kept for testing; the learning never reads them."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == HELD_OUT
@@ -81,11 +96,13 @@ def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame
         def known(chunk: str) -> tuple[str, ...]:
             return tuple(f for f in features(chunk) if wanted is None or f in wanted)
 
+        plain = PlainWords(known)
+
         def count(frame: pd.DataFrame) -> pd.DataFrame:
             counts: Counter = Counter()
             # Copies are split into words once.
             for (text, toxic), copies in Counter(zip(frame["text"], frame["toxic"])).items():
-                for feature in {"", *chain.from_iterable(map(known, set((text or "").split())))}:
+                for feature in {"", *chain.from_iterable(map(known, plain.others((text or "").split())))}:
                     counts[feature, toxic] += copies
             return pd.DataFrame([(f, t, n) for (f, t), n in counts.items()], columns=["feature", "toxic", "n"])
 
@@ -96,16 +113,17 @@ def document_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame
 
 def word_odds(docs: DataFrame, sample: DataFrame) -> dict[str, float]:
     """Log-odds of the words and stems that speak for toxic texts."""
-    by_label = (document_counts(sample).groupBy("feature")
+    by_label = keep(document_counts(sample).groupBy("feature")
                 .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
                      F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean")))
-    totals = Counter({(r["toxic"]): r["n"] for r in document_counts(sample, set()).collect()})
-    if not totals[0] or not totals[1]:
+    texts = by_label.where("feature = ''").first()
+    if not texts or not texts["toxic"] or not texts["clean"]:
         return {}
+    totals = {1: texts["toxic"], 0: texts["clean"]}
     ratio = F.col("toxic") / totals[1] / ((F.col("clean") + 0.5) / totals[0])
+    # The labelled sample has a bounded number of texts, and so has what many of them share.
     found = {r["feature"]: (r["toxic"], r["clean"]) for r in by_label
-             .where((F.col("feature") != "") & (F.col("toxic") >= FEWEST_DOCUMENTS) & (ratio > LEAST_RATIO))
-             .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES).collect()}
+             .where((F.col("feature") != "") & (F.col("toxic") >= FEWEST_DOCUMENTS) & (ratio > LEAST_RATIO)).collect()}
     corpus = {r["feature"]: r["n"] for r in
               document_counts(docs.select("text", F.lit(0).alias("toxic")), set(found)).collect()}
     odds = {}
@@ -126,28 +144,28 @@ def segments(values: list[float], positions: list[int], cost: float) -> list[tup
     ``values`` are the positive scores, at ``positions``; every other place
     counts ``-cost``.
     """
-    found: list[tuple[float, float, int, int]] = []  # sums before and after, first and last place
+    # Sums before and after, first and last place, and the last earlier segment with a smaller sum before it.
+    found: list[tuple[float, float, int, int, int]] = []
     total, place = 0.0, -1
     for value, position in zip(values, positions):
         total -= cost * (position - place - 1)
         place = position
         left, start = total, position
         total += value
+        j = len(found) - 1
+        while j >= 0 and found[j][0] >= left:
+            j = found[j][4]
         # Join earlier segments as long as that gives a higher score than either part.
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][0] >= left:
-                j -= 1
-            if j < 0 or found[j][1] >= total:
-                break
-            left, start = found[j][0], found[j][2]
+        while j >= 0 and found[j][1] < total:
+            left, _, start, _, before = found[j]
             del found[j:]
-        found.append((left, total, start, position))
-    return [(right - left, first, last) for left, right, first, last in found]
+            j = before
+        found.append((left, total, start, position, j))
+    return [(right - left, first, last) for left, right, first, last, _ in found]
 
 
-def evidence(passages: list[tuple[float, int, int]]) -> float:
-    return math.log1p(sum(p[0] for p in passages))
+def evidence(excess: Iterable[float]) -> float:
+    return math.log1p(sum(excess))
 
 
 class Scorer:
@@ -156,30 +174,39 @@ class Scorer:
     def __init__(self, odds: dict[str, float], rate: float, curve: tuple[float, float] = (0.0, 0.0)) -> None:
         self.odds, self.rate, self.curve = odds, rate, curve
         self.known = lru_cache(100_000)(self.chunk)
+        self.plain = PlainWords(lambda chunk: self.known(chunk) > COST)
 
     def chunk(self, chunk: str) -> float:
         """Best score of the words in a piece of text without spaces, 0 if none speaks for toxicity."""
         odds = self.odds
         return max([odds.get(w, odds.get(w[:STEM_LETTERS] + "*", 0.0)) for w in letters(chunk.lower())], default=0.0)
 
+    def scoring(self, text: str | None) -> tuple[int, list[int], list[float]]:
+        """How many words a text has, and the places and scores of those that can start a passage."""
+        words = (text or "").split()
+        found = {word: self.known(word) for word in self.plain.others(words)}
+        places = [i for i, word in enumerate(words) if word in found] if found else []
+        return len(words), places, [found[words[i]] for i in places]
+
+    def level(self, words: int) -> float:
+        """What the best segment of so many ordinary words is likely to reach."""
+        return math.log(max(self.rate * words, 1e-9))
+
     def passages(self, text: str | None) -> list[tuple[float, int, int]]:
         """(excess, first, last word) of each passage that ordinary text of that length would hardly hold.
 
         The best segment of n ordinary words exceeds s with probability
         1 - exp(-rate * n * exp(-s)), as scores are natural log-odds.
         """
-        scores = list(map(self.known, (text or "").split()))
-        if max(scores, default=0.0) <= COST:
-            return []
-        places = [i for i, s in enumerate(scores) if s > COST]
-        level = math.log(max(self.rate * len(scores), 1e-9))
-        found = segments([scores[i] - COST for i in places], places, COST)
+        words, places, scores = self.scoring(text)
+        level = self.level(words)
+        found = segments([s - COST for s in scores], places, COST)
         return [(s - level, a, b) for s, a, b in found if s > level]
 
     def score(self, passages: list[tuple[float, int, int]]) -> float:
         """The probability that a text with these passages is toxic."""
         a, b = self.curve
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * evidence(passages)))))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * evidence(p[0] for p in passages)))))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -197,25 +224,29 @@ def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
     sample = keep(labelled_sample(docs, labels))
     odds = word_odds(docs, sample)
 
-    def measure(scorer: Scorer) -> pd.DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast((scorer.odds, scorer.rate))
+    shared = docs.sparkSession.sparkContext.broadcast(odds)
+
+    def make():
+        own = Scorer(shared.value, 1.0)
 
-        def make():
-            own = Scorer(*shared.value)
-            return lambda frame: pd.DataFrame({
-                "toxic": frame["toxic"], "words": [len((t or "").split()) for t in frame["text"]],
-                "evidence": [evidence(own.passages(t)) for t in frame["text"]],
-                "weight": [sum(math.exp(own.known(c)) for c in (t or "").split() if own.known(c) > COST) for t in frame["text"]]})
+        def measure(frame: pd.DataFrame) -> pd.DataFrame:
+            found = [own.scoring(t) for t in frame["text"]]
+            return pd.DataFrame({
+                "toxic": frame["toxic"], "words": [words for words, _, _ in found],
+                "weight": [sum(map(math.exp, scores)) for _, _, scores in found],
+                "segments": [[s for s, _, _ in segments([s - COST for s in scores], places, COST)] for _, places, scores in found]})
 
-        return map_batches(sample, make, "toxic int, words bigint, evidence double, weight double").toPandas()
+        return measure
 
+    rows = map_batches(sample, make, "toxic int, words bigint, weight double, segments array<double>").toPandas()
     # How often, per word, clean text starts a scoring segment, weighted by its score.
-    clean = measure(Scorer(odds, 1.0)).query("toxic == 0")
+    clean = rows[rows["toxic"] == 0]
     rate = (clean["weight"].sum() + 1) / max(clean["words"].sum(), 1)
-    rows = measure(Scorer(odds, rate))
     if rows["toxic"].nunique() < 2:
         return Scorer(odds, rate, (-5.0 if not rows["toxic"].sum() else 5.0, 0.0))
-    return Scorer(odds, rate, logistic(rows["evidence"].to_numpy(), rows["toxic"].to_numpy(float)))
+    levels = map(Scorer(odds, rate).level, rows["words"])
+    found = [evidence(s - level for s in own if s > level) for own, level in zip(rows["segments"], levels)]
+    return Scorer(odds, rate, logistic(np.array(found), rows["toxic"].to_numpy(float)))
 
 
 def toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
