@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.columns import micros_between
 from growthlens.sources.dedup import first_arrival, latest_snapshot
+from growthlens.streaming.incremental import next_batch, read_result, update_partitions
 
 EMAIL_EVENT_NAMES = ("emailSend", "emailOpen", "emailClick", "emailBounce", "emailUnSubscribe")
 VIEW_FEEDS = ("ios", "android", "web_legacy", "web")
 
+# Hash buckets of the tables that offers are merged into; use more where a bucket outgrows a few gigabytes.
+OFFER_BUCKETS = 16
+
 # Rows per output file bound the file size of the clean tables.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -107,20 +111,22 @@ def upsert_latest_snapshots(current: DataFrame | None, snapshots: DataFrame, key
     return latest_snapshot(merged, key, order)
 
 
-def buyer_offers_latest_upsert(snapshots: DataFrame, table_dir: str) -> DataFrame:
-    """Merge offer snapshots into the stored current-state table and return its new version.
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``rows`` with the hash bucket of their ``key``, by which a stored table is partitioned."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def buyer_offers_latest_upsert(snapshots: DataFrame, table_dir: str, buckets: int = OFFER_BUCKETS) -> DataFrame:
+    """Merge offer snapshots into the stored current-state table and return it.
 
-    Each run reads the last committed version, merges ``snapshots`` into it and
-    writes the next one (``v=<n>``), which is committed once it is complete.  A
-    run that stopped halfway is repeated on the version before it.
+    The table lies in hash buckets of the offer id.  A run rewrites only the
+    buckets of its own offers, beside the versions in use, and commits them once
+    they are complete; each bucket keeps two versions at most.  A run that
+    stopped halfway is repeated on the state before it.
     """
-    spark = snapshots.sparkSession
-    last = read_progress(spark, f"{table_dir}/committed")
-    current = None if last is None else spark.read.parquet(f"{table_dir}/v={last}")
-    version = int(last or 0) + 1
-    upsert_latest_snapshots(current, snapshots).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    commit_progress(spark, f"{table_dir}/committed", version)
-    return spark.read.parquet(f"{table_dir}/v={version}").select(*snapshots.columns)
+    spark, rows = snapshots.sparkSession, in_buckets(snapshots, "offer_id", buckets)
+    update_partitions(rows, next_batch(spark, table_dir), table_dir, "bucket", upsert_latest_snapshots)
+    return read_result(spark, table_dir, rows.schema, "bucket").select(*snapshots.columns)
 
 
 def read_progress(spark: SparkSession, progress_dir: str) -> str | None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.loads.tables import commit_progress, read_progress
+from growthlens.loads.tables import OFFER_BUCKETS, in_buckets
+from growthlens.streaming.incremental import next_batch, read_result, update_partitions
 
 
 def versions(snapshots: DataFrame, key: str = "offer_id", order: str = "snapshot_at") -> DataFrame:
@@ -40,19 +41,17 @@ def merge_versions(stored: DataFrame, snapshots: DataFrame, key: str = "offer_id
     return changed.unionByName(stored.join(new, key, "left_anti").select(*changed.columns))
 
 
-def offer_version_history(snapshots: DataFrame, table_dir: str) -> DataFrame:
+def offer_version_history(snapshots: DataFrame, table_dir: str, buckets: int = OFFER_BUCKETS) -> DataFrame:
     """Merge offer snapshots into the stored version history and return its new state.
 
-    Each run writes a whole table next to the last committed one and commits it
-    once it is complete, so a run that stopped halfway leaves the history as it was.
+    The history lies in hash buckets of the offer id, and a run rewrites those of
+    its own offers only, so a run that stopped halfway leaves it as it was.
     """
-    spark = snapshots.sparkSession
-    last = read_progress(spark, f"{table_dir}/committed")
-    if last is None:
-        history = versions(snapshots)
-    else:
-        history = merge_versions(spark.read.parquet(f"{table_dir}/v={last}"), snapshots)
-    number = int(last or 0) + 1
-    history.write.mode("overwrite").parquet(f"{table_dir}/v={number}")
-    commit_progress(spark, f"{table_dir}/committed", number)
-    return spark.read.parquet(f"{table_dir}/v={number}").drop("seen_at")
+    spark, rows = snapshots.sparkSession, in_buckets(snapshots, "offer_id", buckets)
+    schema = in_buckets(versions(snapshots), "offer_id", buckets).schema
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return in_buckets(merge_versions(stored.drop("bucket"), new.drop("bucket")), "offer_id", buckets)
+
+    update_partitions(rows, next_batch(spark, table_dir), table_dir, "bucket", merged, schema)
+    return read_result(spark, table_dir, schema, "bucket").drop("seen_at", "bucket")

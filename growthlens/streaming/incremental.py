@@ -9,12 +9,10 @@ is repeated by Spark and starts from the same versions again; one that was
 committed before the stop is skipped.  A result folder belongs to one checkpoint
 folder, whose batch numbers it holds.
 
-There are two ways to work out a new version:
-
-- ``merge_partitions`` merges a batch's rows with the stored ones, for values that
-  replace each other (a running count from Spark's state store) or can be combined
-  (an earliest time).  Its cost follows the size of the touched partitions.
-- ``refresh_partitions`` keeps all rows seen, and recomputes what the batch touched.
+``merge_partitions`` merges a batch's rows with the stored ones, for values that
+replace each other (a running count from Spark's state store) or can be combined
+(an earliest time, a change of a count).  ``update_partitions`` does so by any
+function.  Both read and write the touched partitions only.
 """
 
 from __future__ import annotations
@@ -46,21 +44,28 @@ def _commit(spark: SparkSession, result_dir: str, batch_id: int) -> None:
     note.coalesce(1).write.mode("overwrite").json(f"{result_dir}/committed/{place}")
 
 
-def _newest(spark: SparkSession, result_dir: str, schema: T.StructType, part_col: str, last: int) -> DataFrame:
-    """The rows of each partition's newest version up to batch ``last``, with their ``batch`` and ``slot``."""
+def _newest(spark: SparkSession, result_dir: str, schema: T.StructType, part_col: str, last: int,
+            parts: list | None = None) -> DataFrame:
+    """The rows of each partition's newest version up to batch ``last``, with their ``batch`` and ``slot``.
+
+    With ``parts``, the files of other partitions are not read.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
     if last < 0:
         return spark.createDataFrame([], full)
     rows = spark.read.schema(full).parquet(f"{result_dir}/rows").where(F.col("batch") <= last)
+    if parts is not None:
+        named = F.col(part_col).isin([p for p in parts if p is not None])
+        rows = rows.where(named | F.col(part_col).isNull() if None in parts else named)
     # One row per partition, whatever the number of rows.
     newest = rows.groupBy(F.col(part_col).alias("_part")).agg(F.max("batch").alias("_batch"))
     same = F.col(part_col).eqNullSafe(F.col("_part")) & (F.col("batch") == F.col("_batch"))
     return rows.join(F.broadcast(newest), same, "left_semi")
 
 
-def read_result(spark: SparkSession, result_dir: str, schema: str, part_col: str) -> DataFrame:
+def read_result(spark: SparkSession, result_dir: str, schema: str | T.StructType, part_col: str) -> DataFrame:
     """The committed result table; ``schema`` names its columns."""
-    kinds = T.StructType.fromDDL(schema)
+    kinds = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return _newest(spark, result_dir, kinds, part_col, _last_commit(spark, result_dir)[0]).select(kinds.names)
 
 
@@ -75,10 +80,23 @@ def _publish(rows: DataFrame, stored: DataFrame, batch_id: int, result_dir: str,
     _commit(rows.sparkSession, result_dir, batch_id)
 
 
-def _touched(rows: DataFrame, batch: DataFrame, part_col: str) -> DataFrame:
-    """The part of ``rows`` that lies in partitions of ``batch`` (a few days or experiments)."""
-    parts = batch.select(F.col(part_col).alias("_part")).distinct()
-    return rows.join(F.broadcast(parts), F.col(part_col).eqNullSafe(F.col("_part")), "left_semi")
+def update_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_col: str,
+                      combine: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType | None = None) -> None:
+    """Replace the partitions that ``updates`` touch by what ``combine`` makes of their stored rows and the updates.
+
+    ``schema`` is that of the stored rows, if it differs from that of ``updates``.
+    """
+    spark = updates.sparkSession
+    last = _last_commit(spark, result_dir)[0]
+    if batch_id <= last:
+        return
+    updates = updates.persist()  # the batch is read by several jobs below
+    # A batch touches a few of the table's partitions: months, experiments or hash buckets.
+    parts = [row[0] for row in updates.select(part_col).distinct().collect()]
+    if parts:
+        stored = _newest(spark, result_dir, schema or updates.schema, part_col, last, parts)
+        _publish(combine(stored.drop("batch", "slot"), updates), stored, batch_id, result_dir, part_col)
+    updates.unpersist()
 
 
 def merge_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_col: str, keys: list[str],
@@ -89,40 +107,22 @@ def merge_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_co
     Otherwise each listed column is combined with the stored value by its
     aggregate, e.g. ``{"first_at": F.min}``.
     """
-    spark = updates.sparkSession
-    last = _last_commit(spark, result_dir)[0]
-    updates = updates.persist()  # the batch is read by several jobs below
-    if batch_id > last and not updates.isEmpty():
-        stored = _touched(_newest(spark, result_dir, updates.schema, part_col, last), updates, part_col)
-        current = stored.select(updates.columns)
-        if merge is None:
-            # NULL is a key value of its own here, so keys compare null-safely.
-            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in keys])
-            merged = current.join(updates, same_key, "left_anti").select(updates.columns).unionByName(updates)
-        else:
-            merged = (current.unionByName(updates).groupBy(*keys)
-                      .agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()]).select(updates.columns))
-        _publish(merged, stored, batch_id, result_dir, part_col)
-    updates.unpersist()
 
+    def replaced(current: DataFrame, new: DataFrame) -> DataFrame:
+        # NULL is a key value of its own here, so keys compare null-safely.
+        same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new[k]) for k in keys])
+        return current.join(new, same_key, "left_anti").select(new.columns).unionByName(new)
 
-def refresh_partitions(batch: DataFrame, batch_id: int, clean_dir: str, result_dir: str, part_col: str,
-                       recompute: Callable[[DataFrame], DataFrame]) -> None:
-    """Store a batch's rows and recompute the result partitions it touches.
+    def combined(current: DataFrame, new: DataFrame) -> DataFrame:
+        return (current.unionByName(new).groupBy(*keys)
+                .agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()]).select(new.columns))
 
-    ``recompute`` maps rows of some partitions to report rows of exactly those
-    partitions.  A repeated batch replaces its own rows in ``clean_dir``.
-    """
-    spark = batch.sparkSession
-    last = _last_commit(spark, result_dir)[0]
-    batch = batch.persist()  # read by the empty check, the clean write and the touched partitions
-    if batch_id > last and not batch.isEmpty():
-        batch.write.mode("overwrite").partitionBy(part_col).parquet(f"{clean_dir}/batch_id={batch_id}")
-        seen = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
-        rows = recompute(_touched(spark.read.schema(seen).parquet(clean_dir), batch, part_col))
-        stored = _touched(_newest(spark, result_dir, rows.schema, part_col, last), batch, part_col)
-        _publish(rows, stored, batch_id, result_dir, part_col)
-    batch.unpersist()
+    update_partitions(updates, batch_id, result_dir, part_col, combined if merge else replaced)
+
+
+def next_batch(spark: SparkSession, result_dir: str) -> int:
+    """The number after the last committed one, for jobs that are not streams."""
+    return _last_commit(spark, result_dir)[0] + 1
 
 
 def start_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,

@@ -9,13 +9,17 @@ every row the stream has delivered so far.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from growthlens.functions.columns import ts_lit
 from growthlens.operators.conversion import LISTING_PAGE
-from growthlens.streaming.incremental import merge_partitions, read_result, refresh_partitions, start_batch_stream
+from growthlens.streaming.incremental import merge_partitions, read_result, start_batch_stream
 
 # Columns of the result tables.  Each is partitioned by its last one.
 RESULT_SCHEMAS = {
@@ -26,6 +30,8 @@ RESULT_SCHEMAS = {
     "first_listing_view": "customer_id string, first_view_at timestamp_ntz, bucket int",
 }
 
+DAY_MICROS = 86_400_000_000
+
 # Customer-id hash buckets of the first-view table; a batch rewrites only the
 # buckets of the customers it saw.
 FIRST_VIEW_BUCKETS = 16
@@ -95,40 +101,64 @@ def entry_typing_counts_stream(typing: DataFrame, result_dir: str, checkpoint_di
     return start_batch_stream(counts, handle, checkpoint_dir, output_mode="update", **trigger)
 
 
-def assignment_counts(rows: DataFrame) -> DataFrame:
-    """Per experiment, variation and decision date: visitors and first-time visitors.
+def visitor_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How new decisions of one visitor in one experiment change the counts.
 
-    A visitor is first-time on the date and variation of its earliest
-    decision in the experiment (ties: smallest variation id as text).
+    The state holds the visitor's earliest decision and the variations and days
+    seen, so a visitor's earlier decisions are never read again.
     """
-    rows = rows.withColumn("decided_date", F.to_date("decided_at"))
-    daily = (rows.groupBy("experiment_id", "variation_id", "decided_date")
-             .agg(F.count_distinct("visitor_id").alias("visitors")))
-    first = (rows.groupBy("experiment_id", "visitor_id")
-             .agg(F.min(F.struct("decided_at", "variation_id")).alias("_f"))
-             .select("experiment_id", F.col("_f.variation_id").alias("variation_id"),
-                     F.to_date(F.col("_f.decided_at")).alias("decided_date"))
-             .groupBy("experiment_id", "variation_id", "decided_date")
-             .agg(F.count(F.lit(1)).alias("first_time_visitors")))
-    return (daily.join(first, ["experiment_id", "variation_id", "decided_date"], "left")
-            .select("experiment_id", "variation_id", "decided_date", "visitors",
-                    F.coalesce("first_time_visitors", F.lit(0).cast("bigint")).alias("first_time_visitors")))
+    first, variation, seen = state.get if state.exists else (None, None, [])
+    seen, old = set(seen), (first, variation)
+    new: dict[str, tuple[int, int]] = {}
+    for frame in frames:
+        for at, found in zip(frame["decided_micros"].tolist(), frame["variation_id"]):
+            place = f"{at // DAY_MICROS} {found}"
+            if place not in seen:
+                seen.add(place)
+                new[place] = (1, 0)
+            if first is None or (at, found) < (first, variation):
+                first, variation = at, found
+    if (first, variation) != old:
+        for at, found, change in ((*old, -1), (first, variation, 1)):
+            if at is not None:
+                place = f"{at // DAY_MICROS} {found}"
+                visits, firsts = new.get(place, (0, 0))
+                new[place] = (visits, firsts + change)
+    state.update((first, variation, sorted(seen)))
+    rows = [(key[0], place.split(" ", 1)[1], int(place.split(" ", 1)[0]), *change) for place, change in new.items()]
+    yield pd.DataFrame(rows, columns=["experiment_id", "variation_id", "day", "visitors", "first_time_visitors"])
 
 
 def experiment_monitor_stream(decisions: DataFrame, result_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Live assignment counts per experiment variation and day.
 
-    First-time status depends on a visitor's whole history in the
-    experiment, so the refresh unit is the experiment: a batch recomputes the
-    experiments it touched.  The decisions seen lie in ``decisions`` below the
-    result folder.
+    A visitor is first-time on the date and variation of its earliest decision
+    in the experiment (ties: smallest variation id as text).  What is known of
+    each visitor lies in Spark's state store, so a batch costs as much as its own
+    rows and the experiments' counts; a late first decision moves the visitor.
     """
-    rows = decisions.select("experiment_id", "variation_id", "visitor_id", "decided_at")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    changes = (decisions.select("experiment_id", "variation_id", "visitor_id",
+                                F.timestamp_diff("MICROSECOND", epoch, F.col("decided_at")).alias("decided_micros"))
+               .groupBy("experiment_id", "visitor_id")
+               .applyInPandasWithState(visitor_changes, "experiment_id string, variation_id string, day int, visitors bigint, first_time_visitors bigint",
+                                       "first bigint, variation string, seen array<string>", "append", "NoTimeout"))
+    counts = ["visitors", "first_time_visitors"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_partitions(batch, batch_id, f"{result_dir}/decisions", result_dir, "experiment_id", assignment_counts)
+        rows = (batch.groupBy("variation_id", F.date_from_unix_date("day").alias("decided_date"), "experiment_id")
+                .agg(*[F.sum(c).alias(c) for c in counts]).select("variation_id", "decided_date", *counts, "experiment_id"))
+        merge_partitions(rows, batch_id, result_dir, "experiment_id", ["experiment_id", "variation_id", "decided_date"],
+                         merge={c: F.sum for c in counts})
+
+    return start_batch_stream(changes, handle, checkpoint_dir, **trigger)
+
 
-    return start_batch_stream(rows, handle, checkpoint_dir, **trigger)
+def first_deliveries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The earliest copy of each event in a task's part of one micro-batch."""
+    parts = list(frames)
+    if parts:
+        yield pd.concat(parts, ignore_index=True).sort_values("received_at", kind="stable").drop_duplicates("event_id")
 
 
 def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_accounts: DataFrame, start,
@@ -143,12 +173,14 @@ def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_a
     minimum, so a late row with an earlier view replaces the stored value
     and a replayed batch changes nothing.
     """
-    # The first delivery of an event id is the view of record; the stream
-    # arrives in delivery order, so later copies within the lateness bound
-    # are dropped here (state expires with the watermark).
+    # The first delivery of an event id is the view of record.  Copies in one
+    # batch may lie in any order; those in later batches arrive later and are
+    # dropped within the lateness bound (state expires with the watermark).
     # Watermarks need a zoned timestamp; a fixed zone shift does not change
     # the lateness arithmetic.
-    page_views = (page_views.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    page_views = page_views.select("event_id", "feed", "user_ref", "page_name", "viewed_at", "received_at")
+    page_views = (page_views.repartition("event_id").mapInPandas(first_deliveries, page_views.schema)
+                  .withColumn("_arrival", F.col("received_at").cast("timestamp"))
                   .withWatermark("_arrival", dedup_lateness)
                   .dropDuplicatesWithinWatermark(["event_id"]))
     kept = page_views.where(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.streaming import incremental, jobs
-from growthlens.streaming.incremental import merge_partitions, read_result, refresh_partitions
+from growthlens.streaming.incremental import merge_partitions, read_result
 from tests.rows import SCHEMAS, ts
 
 COUNTS = "day date, campaign bigint, events bigint, month date"
@@ -72,24 +72,17 @@ def test_email_stream_counts_redelivered_event_once(spark):
         [(day, 5, "emailSend", 2), (day, None, "emailOpen", 1)], key=repr)
 
 
-@pytest.mark.parametrize("kind", ["merge", "refresh"])
 @pytest.mark.parametrize("moment", ["before the write", "between the write and the commit"])
-def test_a_batch_that_stops_halfway_changes_nothing_and_can_be_repeated(spark, monkeypatch, kind, moment):
+def test_a_batch_that_stops_halfway_changes_nothing_and_can_be_repeated(spark, monkeypatch, moment):
     """Three batches touch one partition; the second and the third fail once each before they succeed."""
     root = tempfile.mkdtemp(prefix="halfway-")
     schema = "customer_id string, first_at timestamp_ntz, bucket int"
     days = [ts(f"2024-05-0{d} 10:00") for d in (1, 2, 3)]
     batches = [[("a", days[1], 0), ("z", days[1], 1)], [("b", days[2], 0)], [("a", days[0], 0), ("b", days[2], 0)]]
 
-    def firsts(rows):
-        return rows.groupBy("customer_id", "bucket").agg(F.min("first_at").alias("first_at")).select("customer_id", "first_at", "bucket")
-
     def handle(number):
         rows = spark.createDataFrame(batches[number], schema)
-        if kind == "merge":
-            merge_partitions(rows, number, root, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
-        else:
-            refresh_partitions(rows, number, f"{root}/seen", root, "bucket", firsts)
+        merge_partitions(rows, number, root, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
 
     def stop(*_):
         raise InterruptedError
@@ -106,3 +99,57 @@ def test_a_batch_that_stops_halfway_changes_nothing_and_can_be_repeated(spark, m
         handle(number)
         handle(number)  # committed before: skipped
         assert _read(spark, root, schema) == want[number]
+
+
+def test_a_small_batch_reads_and_writes_its_own_partitions_only(spark, tmp_path):
+    """The files of the 19 other partitions are filled with garbage, so reading one of them would fail."""
+    schema, root = "customer_id string, first_at timestamp_ntz, bucket int", str(tmp_path / "table")
+    rows = [(f"u{i}", ts("2024-05-03 10:00"), i % 20) for i in range(200)]
+    merge_partitions(spark.createDataFrame(rows, schema), 0, root, "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
+    others = [f for f in (tmp_path / "table" / "rows").rglob("*.parquet") if f.parent.name != "bucket=7"]
+    assert len(others) >= 19
+    for file in others:
+        file.write_bytes(b"garbage")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    merge_partitions(spark.createDataFrame([("u7", ts("2024-05-01 00:00"), 7)], schema), 1, root, "bucket",
+                     ["bucket", "customer_id"], merge={"first_at": F.min})
+    assert all(file.read_bytes() == b"garbage" for file in others)
+    new = [f for f in (tmp_path / "table" / "rows").rglob("*.parquet") if f not in others and "slot=1" in str(f)]
+    assert {f.parent.name for f in new} == {"bucket=7"}
+    assert sum(spark.read.parquet(str(f)).count() for f in new) == 10
+
+
+def stream_of(spark, folder, schema, batches):
+    """A stream that delivers each list of rows as one micro-batch."""
+    for i, rows in enumerate(batches):
+        path = folder / f"part{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(path))
+        for file in path.glob("*.parquet"):
+            os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(folder)))
+
+
+def test_a_late_first_decision_moves_the_visitor(spark, tmp_path):
+    """Made-up decisions: v1's first one arrives last, v2 has the same decision twice, v3 a tie."""
+    one, two = "2025-03-01", "2025-03-02"
+    batches = [[("v1", "x", "b", ts(f"{two} 10:00")), ("v2", "x", "a", ts(f"{two} 11:00"))],
+               [("v2", "x", "a", ts(f"{two} 11:00")), ("v3", "x", "b", ts(f"{one} 09:00")), ("v3", "x", "a", ts(f"{one} 09:00"))],
+               [("v1", "x", "a", ts(f"{one} 23:59")), ("v1", "y", "a", ts(f"{two} 10:00"))]]
+    stream = stream_of(spark, tmp_path / "landing", SCHEMAS["decisions"], batches)
+    jobs.experiment_monitor_stream(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint")).awaitTermination()
+    got = jobs.read_report(spark, "experiment_monitor", str(tmp_path / "result")).collect()
+    assert {(r.experiment_id, r.variation_id, str(r.decided_date)): (r.visitors, r.first_time_visitors) for r in got} == {
+        ("x", "a", one): (2, 2), ("x", "b", one): (1, 0), ("x", "a", two): (1, 1), ("x", "b", two): (1, 0), ("y", "a", two): (1, 1)}
+
+
+def test_the_earliest_delivery_counts_whatever_its_place_in_a_batch(spark, tmp_path):
+    """Made-up views: an event id is used for two customers, and the later delivery comes first in the file."""
+    seen = ts("2025-04-01 10:00")
+    batches = [[("e1", "web", "customer:2", "Property Detail", None, seen, ts("2025-04-01 12:00")),
+                ("e1", "web", "customer:1", "Property Detail", None, seen, ts("2025-04-01 11:00"))],
+               [("e1", "web", "customer:3", "Property Detail", None, seen, ts("2025-04-02 11:00"))]]
+    stream = stream_of(spark, tmp_path / "landing", SCHEMAS["page_views"], batches)
+    users, accounts = (spark.createDataFrame([], SCHEMAS[t]) for t in ("app_users", "web_accounts"))
+    jobs.first_listing_view_stream(stream, users, accounts, "2025-03-10", str(tmp_path / "result"), str(tmp_path / "checkpoint")).awaitTermination()
+    got = jobs.read_report(spark, "first_listing_view", str(tmp_path / "result")).collect()
+    assert [(r.customer_id, r.first_view_at) for r in got] == [("1", seen)]
