@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import (
@@ -25,6 +25,7 @@ from growthlens.functions.columns import (
     hours_between, normal_interval, round_half_up, safe_ratio, ts_lit, chi_square_1df_pvalue,
 )
 from growthlens.operators.quantiles import exact_quantiles
+from growthlens.operators.timelines import totals_over_time
 from growthlens.sources.dedup import first_arrival
 
 SEND = "emailSend"
@@ -122,26 +123,14 @@ def with_later_views(sends: DataFrame, views: DataFrame) -> DataFrame:
     """``sends`` (email, sent_at, ...) with what their recipients viewed at or after ``sent_at``.
 
     ``views`` holds email, viewed_at and weight.  Adds next_view, the earliest
-    such time, and later_weight, the sum of the weights.  Exact times are
-    compared within one recipient's day only, and later days count by their
-    totals, so the work grows with sends plus views and not with their product.
+    such time, and later_weight, the sum of the weights.  The work grows with
+    sends plus views and not with their product.
     """
     timeline = (sends.withColumn("at", F.col("sent_at"))
-                .unionByName(views.withColumn("at", F.col("viewed_at")), allowMissingColumns=True)
-                .withColumn("day", F.to_date("at")))
-    # This frame includes all rows of the same time.
-    rest_of_day = Window.partitionBy("email", "day").orderBy(F.desc("at"))
-    later_days = Window.partitionBy("email").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (timeline.groupBy("email", "day")
-            .agg(F.min("viewed_at").alias("first_view"), F.sum("weight").alias("day_weight"))
-            .select("email", "day", F.min("first_view").over(later_days).alias("view_after_day"),
-                    F.sum("day_weight").over(later_days).alias("weight_after_day")))
-    return (timeline.withColumn("view_in_day", F.min("viewed_at").over(rest_of_day))
-            .withColumn("weight_in_day", F.sum("weight").over(rest_of_day))
-            .where(F.col("sent_at").isNotNull()).join(days, ["email", "day"])
-            .select(*sends.columns, F.coalesce("view_in_day", "view_after_day").alias("next_view"),
-                    (F.coalesce("weight_in_day", F.lit(0)) + F.coalesce("weight_after_day", F.lit(0)))
-                    .alias("later_weight")))
+                .unionByName(views.withColumn("at", F.col("viewed_at")), allowMissingColumns=True))
+    totals = {"next_view": ("min", "viewed_at"), "later_weight": ("sum", "weight")}
+    return (totals_over_time(timeline, "email", "at", totals, F.col("sent_at").isNotNull())
+            .select(*sends.columns, "next_view", "later_weight"))
 
 
 def email_experiment_daily(flagged: DataFrame) -> DataFrame:
@@ -206,6 +195,14 @@ def repeat_offer_views(flags: DataFrame, sends: DataFrame, leads: DataFrame, off
             .withColumn("repeat_view_rate", round_half_up("repeat_viewers", "recipients", 4)))
 
 
+def daily_clicks(flags: DataFrame, sends: DataFrame, email_events: DataFrame) -> DataFrame:
+    """Per send date and arm: messages sent to qualified inputs' emails, and how many of them were clicked."""
+    clicked = email_events.where(F.col("event_name") == CLICK).select("message_id").distinct().withColumn("clicked", F.lit(True))
+    return (sends.join(flags.select("email"), "email", "left_semi").join(clicked, "message_id", "left")
+            .groupBy(F.to_date("created_at").alias("sent_date"), "arm")
+            .agg(F.count_distinct("message_id").alias("sent"), F.count_distinct(F.when(F.col("clicked"), F.col("message_id"))).alias("clicked")))
+
+
 def daily_click_intervals(daily: DataFrame) -> DataFrame:
     """Per send date and arm: unrounded click rate with a 95% normal interval."""
     ctr = safe_ratio("clicked", "sent")

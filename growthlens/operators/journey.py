@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.operators.email_experiment import CLICK, SEND
-from growthlens.operators.timelines import next_times
+from growthlens.operators.timelines import next_times, totals_over_time
 
 
 def completed_at() -> F.Column:
@@ -22,22 +22,11 @@ def held_times(leads: DataFrame, assessments: DataFrame) -> DataFrame:
 
 
 def last_sends_before(moments: DataFrame, sends: DataFrame) -> DataFrame:
-    """``moments`` (email, created_at; distinct) with last_send_at, the latest send not after each.
-
-    Exact times are compared within one email's day only, and earlier days
-    count by their latest send, so a shared inbox is spread over many groups.
-    """
+    """``moments`` (email, created_at; distinct) with last_send_at, the latest send not after each."""
     timeline = (moments.withColumn("sent_at", F.lit(None).cast("timestamp_ntz"))
-                .unionByName(sends.select("email", "created_at", F.col("created_at").alias("sent_at")))
-                .withColumn("day", F.to_date("created_at")))
-    # This frame includes all rows of the same time.
-    same_day = Window.partitionBy("email", "day").orderBy("created_at")
-    earlier_days = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (timeline.groupBy("email", "day").agg(F.max("sent_at").alias("last"))
-            .select("email", "day", F.max("last").over(earlier_days).alias("sent_before_day")))
-    return (timeline.withColumn("sent_in_day", F.max("sent_at").over(same_day)).where(F.col("sent_at").isNull())
-            .join(days, ["email", "day"])
-            .select("email", "created_at", F.coalesce("sent_in_day", "sent_before_day").alias("last_send_at")))
+                .unionByName(sends.select("email", "created_at", F.col("created_at").alias("sent_at"))))
+    return (totals_over_time(timeline, "email", "created_at", {"last_send_at": ("max", "sent_at")}, F.col("sent_at").isNull(), later=False)
+            .select("email", "created_at", "last_send_at"))
 
 
 def seller_journey(inputs: DataFrame, leads: DataFrame, assessments: DataFrame, offers: DataFrame,

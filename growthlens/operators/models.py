@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import date_lit, ts_lit
+from growthlens.session import shared_dir
 
 
 def input_features(inputs: DataFrame) -> DataFrame:
@@ -126,6 +127,9 @@ def conversion_uplift(flags: DataFrame, app_users: DataFrame, inputs: DataFrame,
     def days_since(day) -> F.Column:
         return F.log1p(F.datediff(date_lit(start), F.to_date(day)).cast("double"))
 
+    # Four models are fitted, each in many passes over the rows, so these are worked out once.
+    shared_dir(flags.sparkSession)
+    flags = flags.select("customer_id", "arm", "converted").checkpoint()
     accounts = before(app_users).agg(F.count(F.lit(1)).cast("double").alias("f_accounts"))
     history = before(inputs).agg(F.log1p(F.count_distinct("input_id").cast("double")).alias("f_inputs"),
                                  days_since(F.min("created_at")).alias("f_first_input"),
@@ -134,7 +138,7 @@ def conversion_uplift(flags: DataFrame, app_users: DataFrame, inputs: DataFrame,
     customers = (flags.select("customer_id").distinct().join(accounts, "customer_id", "left")
                  .join(history, "customer_id", "left").fillna(0.0, numeric)
                  .withColumn("half", F.pmod(F.xxhash64("customer_id"), F.lit(2))))
-    customers = VectorAssembler(inputCols=numeric, outputCol="features").transform(customers)
+    customers = VectorAssembler(inputCols=numeric, outputCol="features").transform(customers).checkpoint()
     rows = flags.select("customer_id", "arm", F.col("converted").cast("double").alias("label")).join(customers, "customer_id")
     # One row of each outcome joins every training set, so small or one-sided ones give no extreme scores.
     prior = flags.sparkSession.createDataFrame([(y, Vectors.dense([0.0] * len(numeric))) for y in (0.0, 1.0)],

@@ -1,35 +1,53 @@
-"""What happened next, for very many moments and events of the same key.
+"""What happened after or before, for very many moments and events of the same key.
 
-Looking an event up by time means sorting a key's times, and one shared inbox can
-own a tenth of all of them.  Times are therefore compared within one minute only;
-later minutes and days are represented by their first event.
+Looking up events by time means sorting a key's times, and one shared inbox can own
+a tenth of all of them.  Times are therefore compared within one minute only.  All
+other minutes of the day, and all other days, are represented by their totals, so a
+busy inbox is spread over as many small groups as it has minutes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# How totals of a minute's rest, of other minutes and of other days go together; NULL is nothing.
+TOGETHER = {"min": F.least, "max": F.greatest, "sum": lambda *parts: sum((F.coalesce(p, F.lit(0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0)))}
+
+
+def totals_over_time(line: DataFrame, key: str, at: str, totals: Mapping[str, tuple[str, str]], wanted: Column, later: bool = True) -> DataFrame:
+    """The rows of ``line`` for which ``wanted`` holds, with totals over all rows of their key at the same time or later.
+
+    ``totals`` maps a new column to (min, max or sum, column).  With ``later``
+    off, rows at the same time or earlier count instead.
+    """
+    order = F.desc if later else F.asc
+    past = {"_day": F.to_date(at), "_minute": F.date_trunc("minute", at)}
+    line = line.withColumns(past)
+    minutes = line.groupBy(key, "_day", "_minute").agg(*[getattr(F, how)(c).alias(name) for name, (how, c) in totals.items()])
+    days = minutes.groupBy(key, "_day").agg(*[getattr(F, how)(name).alias(name) for name, (how, _) in totals.items()])
+
+    def others(rows: DataFrame, within: list[str], unit: str) -> DataFrame:
+        frame = Window.partitionBy(*within).orderBy(order(unit)).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({f"{unit}_{name}": getattr(F, how)(name).over(frame) for name, (how, _) in totals.items()}).drop(*totals)
+
+    outside = others(minutes, [key, "_day"], "_minute").join(others(days, [key], "_day"), [key, "_day"]).drop("_day")
+    # This frame includes all rows of the same time.
+    own = Window.partitionBy(key, "_minute").orderBy(order(at))
+    line = line.withColumns({name: getattr(F, how)(c).over(own) for name, (how, c) in totals.items()}).where(wanted)
+    found = {name: TOGETHER[how](F.col(name), F.col(f"_minute_{name}"), F.col(f"_day_{name}")) for name, (how, _) in totals.items()}
+    return line.drop("_day").join(outside, [key, "_minute"]).withColumns(found).drop("_minute", *[f"_{u}_{n}" for u in ("minute", "day") for n in totals])
+
 
 def next_times(moments: DataFrame, key: str, at: str, events: DataFrame, event_at: str, name: str) -> DataFrame:
     """``moments`` with ``name``, the time of the key's first event at or after ``at``; NULL if there is none.
 
     ``events`` holds ``key`` and ``event_at``.  Repeated events change nothing.
     """
-    asked = moments.where(F.col(at).isNotNull()).select(key, F.col(at).alias("_at")).distinct().withColumn("_asked", F.lit(True))
-    known = events.where(F.col(event_at).isNotNull()).select(key, F.col(event_at).alias("_at"), F.col(event_at).alias("_event")).distinct()
-    line = asked.unionByName(known, allowMissingColumns=True).withColumns(
-        {"_day": F.to_date("_at"), "_minute": F.date_trunc("minute", "_at")})
-
-    # This frame includes all rows of the same time.
-    rest_of_minute = Window.partitionBy(key, "_minute").orderBy(F.desc("_at"))
-    minutes = line.groupBy(key, "_day", "_minute").agg(F.min("_event").alias("_first"))
-    later_minutes = Window.partitionBy(key, "_day").orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    days = minutes.groupBy(key, "_day").agg(F.min("_first").alias("_first"))
-    later_days = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(key, "_day", F.min("_first").over(later_days).alias("_after_day"))
-    minutes = minutes.select(key, "_day", "_minute", F.min("_first").over(later_minutes).alias("_after_minute")).join(days, [key, "_day"])
-    found = (line.withColumn("_own", F.min("_event").over(rest_of_minute)).where("_asked")
-             .join(minutes.drop("_day"), [key, "_minute"])
-             .select(key, F.col("_at").alias(at), F.coalesce("_own", "_after_minute", "_after_day").alias(name)))
-    return moments.join(found, [key, at], "left")
+    asked = moments.where(F.col(at).isNotNull()).select(key, at).distinct()
+    known = events.where(F.col(event_at).isNotNull()).select(key, F.col(event_at).alias(at), F.col(event_at).alias("_event")).distinct()
+    line = asked.unionByName(known, allowMissingColumns=True)
+    found = totals_over_time(line, key, at, {name: ("min", "_event")}, F.col("_event").isNull())
+    return moments.join(found.drop("_event"), [key, at], "left")

@@ -39,7 +39,8 @@ def _flags(wh: Warehouse) -> DataFrame:
     return ee.qualified_input_flags(wh.seller_inputs, wh.leads, wh.assessments, P.EMAIL_PRODUCT)
 
 
-def _flagged_sends(wh: Warehouse) -> DataFrame:
+def _send_click_events(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The experiment's sends, and the events that they and the click counts come from."""
     # The send rows (used on both sides of a join) and the click counts all
     # start from the earliest copy of each event.  Writing that table once,
     # cut to clicks and the experiment's sends after the copy is chosen,
@@ -49,8 +50,12 @@ def _flagged_sends(wh: Warehouse) -> DataFrame:
               .where((F.col("event_name") == ee.CLICK) | ((F.col("event_name") == ee.SEND) & in_experiment)))
     events = write_table(events, run_dir(wh.spark, "tables", dataset_tag(wh.base_dir),
                                             "experiment_send_click_events"))
-    sends = ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
-                                P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL)
+    return ee.experiment_sends(events, P.EMAIL_CONTROL_CAMPAIGNS, P.EMAIL_TEST_CAMPAIGNS, P.EMAIL_START,
+                               P.EMAIL_CONTROL_LABEL, P.EMAIL_TEST_LABEL), events
+
+
+def _flagged_sends(wh: Warehouse) -> DataFrame:
+    sends, events = _send_click_events(wh)
     return ee.flagged_sends(_flags(wh), sends, events, wh.leads, wh.seller_offers)
 
 
@@ -78,7 +83,8 @@ def email_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def experiment_daily_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily click rate per arm with a 95% normal interval, the input for readout intervals."""
-    return ee.daily_click_intervals(_daily(Warehouse(spark, base_dir)))
+    wh = Warehouse(spark, base_dir)
+    return ee.daily_click_intervals(ee.daily_clicks(_flags(wh), *_send_click_events(wh)))
 
 
 def email_experiment_intervals_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
