@@ -67,7 +67,7 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """source_no and slots: how many slots of the schedule fall to each source that has any.
+    """source_no, position and nth: the slots of the schedule in order, and each one's rank within its source.
 
     ``targets`` has source_no and wanted, the slots that would meet the
     source's target exactly.  The schedule grows with the number of sources,
@@ -82,21 +82,21 @@ def schedule(targets: DataFrame) -> DataFrame:
     cells = spans.withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("since") * number), F.least(F.floor(F.col("until") * number), F.lit(number - 1).cast("bigint")))))
     point = F.col("id") * GOLDEN
-    points = targets.sparkSession.range(length["slots"] or 0).select((point - F.floor(point)).alias("point"))
+    points = targets.sparkSession.range(length["slots"] or 0).select(F.col("id").alias("position"), (point - F.floor(point)).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * number))
     last = F.when(F.col("until") > 1 - 1e-9, F.lit(2.0)).otherwise(F.col("until"))
     hit = points.join(cells, "cell").where((F.col("point") >= F.col("since")) & (F.col("point") < last))
-    return hit.groupBy("source_no").agg(F.count("*").alias("slots"))
+    nth = F.row_number().over(W.partitionBy("source_no").orderBy("position")) - 1
+    return hit.select("source_no", "position", nth.cast("bigint").alias("nth"))
 
 
-def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """How often the mix takes each document of ``docs`` (doc_id, text, source).
+def streams(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where each document lies in its source's stream, the sources' blocks, and the slots that take them.
 
-    One row per row: doc_id, source, size (words of the text), source_size and
-    target of its source, taken (words that the mix takes, repeats counted) and
-    copies (how often it takes the block where the document starts).  Texts
-    that are null or without words have size 0 and are never taken.  A null
-    source is a source; null and repeated doc_ids are documents of their own.
+    Documents: doc_id, source, size, source_no, source_size, blocks, target, at
+    and start.  Blocks, and one end mark for each source: source_no, block,
+    begin, takes (slots that take it) and before (words taken of all earlier
+    blocks).  Slots: position, source_no and block.
     """
     sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     most = F.greatest(F.ceil(F.col("source_size") * BLOCKS / F.greatest("total", F.lit(1))), F.lit(FEWEST_BLOCKS))
@@ -104,14 +104,22 @@ def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
                     .withColumn("source_no", F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())))
                     .withColumn("blocks", F.greatest(F.least(most, "source_size"), F.lit(1)))
                     .withColumn("wanted", F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))))
-    # A source's slots take its whole stream so many times, and once more the words before a cut.
-    slots = F.least(F.coalesce("slots", F.lit(0)), F.col("blocks") * MOST_REPEATS)
-    numbered = keep(numbered.join(schedule(numbered), "source_no", "left").withColumn("slots", slots)
-                    .withColumn("rounds", F.floor(F.col("slots") / F.col("blocks")))
-                    .withColumn("cut", F.ceil(F.col("slots") % F.col("blocks") * F.col("source_size") / F.col("blocks"))))
+    # The n-th slot of a source takes its n-th block, and starts again after the last one.
+    slots = keep(schedule(numbered).join(F.broadcast(numbered.select("source_no", "blocks")), "source_no")
+                 .where(F.col("nth") < F.col("blocks") * MOST_REPEATS)
+                 .select("position", "source_no", (F.col("nth") % F.col("blocks")).alias("block")))
+    takes = slots.groupBy("source_no", "block").agg(F.count("*").alias("takes"))
+    blocks = (numbered.select("source_no", "source_size", "blocks", F.explode(F.sequence(F.lit(0).cast("bigint"), "blocks")).alias("block"))
+              .withColumn("begin", F.expr("(block * source_size + blocks - 1) div blocks"))
+              .join(takes, ["source_no", "block"], "left").na.fill(0, ["takes"]))
+    order = W.partitionBy("source_no").orderBy("block")
+    words = (F.lead("begin").over(order) - F.col("begin")) * F.col("takes")
+    blocks = blocks.withColumn("words", words).select(
+        "source_no", "block", "begin", "takes", F.coalesce(F.sum("words").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+
     at = F.xxhash64(F.lit(seed), "doc_id")
     rows = (sized.join(numbered, sized["source"].eqNullSafe(numbered["source"]))
-            .select("doc_id", sized["source"], "size", "source_no", "source_size", "target", "rounds", "cut", at.alias("at"))
+            .select("doc_id", sized["source"], "size", "source_no", "source_size", "blocks", "target", at.alias("at"))
             .withColumn("part", F.pmod("at", F.lit(PARTS))))
     # Where each part of a source's stream starts, then where each document does.
     parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
@@ -119,20 +127,51 @@ def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
     parts = parts.select("source_no", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
     within = W.partitionBy("source_no", "part").orderBy("at", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
     placed = (rows.join(parts, ["source_no", "part"])
-              .withColumn("start", F.col("offset") + F.sum("size").over(within) - F.col("size")))
-    again = F.greatest(F.least(F.col("cut") - F.col("start"), "size"), F.lit(0))
-    copies = F.when(F.col("size") > 0, F.col("rounds") + (F.col("start") < F.col("cut")).cast("bigint")).otherwise(0)
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (F.col("rounds") * F.col("size") + again).alias("taken"), copies.cast("bigint").alias("copies"))
+              .withColumn("start", F.col("offset") + F.sum("size").over(within) - F.col("size")).drop("part", "offset"))
+    return placed, keep(blocks), slots
+
+
+def block_of(word: Column) -> Column:
+    """The block of its source's stream in which a word lies."""
+    # Whole-number division: a double would be off by one at some borders of a very large source.
+    return F.call_function("div", word * F.col("blocks"), F.greatest("source_size", F.lit(1)))
+
+
+def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """How often the mix takes each document of ``docs`` (doc_id, text, source).
+
+    One row per row: doc_id, source, size (words of the text), source_size and
+    target of its source, taken (words that the mix takes, repeats counted) and
+    copies (how often it takes the block where the document starts).  Texts
+    that are null or without words have size 0 and are never taken.  A null
+    source is a source; null and repeated doc_ids are documents of their own.
+    """
+    placed, blocks, _ = streams(docs, seed)
+    # No more blocks than BLOCKS, and FEWEST_BLOCKS for each source, whatever the number of words.
+    for border, word in (("start", F.col("start")), ("end", F.col("start") + F.col("size"))):
+        own = F.broadcast(blocks.select("source_no", F.col("block").alias(f"{border}_block"), F.struct("begin", "takes", "before").alias(f"at_{border}")))
+        placed = placed.withColumn(f"{border}_block", block_of(word)).join(own, ["source_no", f"{border}_block"])
+
+    def taken_before(word: Column, at: str) -> Column:
+        return F.col(f"{at}.before") + (word - F.col(f"{at}.begin")) * F.col(f"{at}.takes")
+
+    taken = taken_before(F.col("start") + F.col("size"), "at_end") - taken_before(F.col("start"), "at_start")
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"),
+                         F.when(F.col("size") > 0, F.col("at_start.takes")).otherwise(0).alias("copies"))
 
 
 def drawn(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes the block where its text starts.
+    """The rows of ``docs`` in the order of the mix, each as often as it takes the block where the text starts.
 
-    Of rows that repeat a doc_id, or have none, all count as often as the one
-    taken most.
+    Texts that are null or without words are left out.  Of rows that repeat a
+    doc_id, or have none, all are drawn with the one that comes first.
     """
-    copies = mix(docs, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    copies = copies.select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("turns"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-    return taken.select(*[docs[c] for c in docs.columns], F.explode("turns")).drop("col")
+    placed, _, slots = streams(docs, seed)
+    first = (placed.where("size > 0").groupBy(F.col("doc_id").alias("taken_id"))
+             .agg(F.min(F.struct(block_of(F.col("start")).alias("block"), "source_no", "at")).alias("p")))
+    # As many slots as blocks, three times over at most.
+    taken = first.select("taken_id", "p.*").join(F.broadcast(slots), ["source_no", "block"]).select("taken_id", "position", "at")
+    # The rows travel as one column, so that theirs can have any names.
+    rows = docs.where(word_count(F.col("text")) > 0).select(F.col("doc_id").alias("own_id"), F.struct("*").alias("row"))
+    return (rows.join(taken, rows["own_id"].eqNullSafe(taken["taken_id"]))
+            .repartitionByRange("position", "at").sortWithinPartitions("position", "at").select("row.*"))

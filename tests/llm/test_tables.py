@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,35 @@ from pyspark.sql import functions as F
 from growthlens.llm import cross_polytope, mixing, top_k, warc
 
 
+def test_every_stretch_of_the_schedule_holds_all_sources(spark):
+    targets = spark.createDataFrame([(1, 6000.0), (2, 2500.0), (3, 0.0), (4, 1400.0), (5, 100.0)], "source_no int, wanted double")
+    slots = mixing.schedule(targets).orderBy("position").collect()
+    assert [s.position for s in slots] == list(range(10_000))
+    for begin in range(0, 10_000, 500):
+        stretch = [s.source_no for s in slots[begin:begin + 1000]]
+        for source, wanted in targets.collect():
+            assert abs(stretch.count(source) - wanted / 10_000 * len(stretch)) <= 8
+    for source in (1, 2, 4, 5):
+        own = [s.nth for s in slots if s.source_no == source]
+        assert own == list(range(len(own)))
+
+
+def test_drawn_rows_keep_all_columns_and_the_order_of_the_mix(spark):
+    """Extra columns have names that the operator uses itself."""
+    rows = [(i, "w " * (1 + i % 7), "hot" if i % 10 < 7 else "b" if i % 10 < 9 else None, "kept", i, 1) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, turns string, col long, position int").repartition(6)
+    drawn = mixing.drawn(docs)
+    got = [tuple(r) for r in drawn.collect()]
+    copies = {m.doc_id: m.copies for m in mixing.mix(docs).collect()}
+    assert drawn.columns == docs.columns and set(got) <= set(rows)
+    assert Counter(g[0] for g in got) == {i: n for i, n in copies.items() if n}
+    shares = [Counter({s: sum(len(g[1]) for g in part if g[2] == s) / sum(len(g[1]) for g in part) for s in ("hot", "b", None)})
+              for part in (got[i * len(got) // 5:(i + 1) * len(got) // 5] for i in range(5))]
+    for source in ("hot", "b", None):
+        assert max(p[source] for p in shares) - min(p[source] for p in shares) < 0.04
+    assert sorted(map(str, mixing.drawn(docs.repartition(3)).collect())) == sorted(map(str, drawn.collect()))
+
+
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Share the whole size by weight; again and again hand on what goes beyond a source's limit."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
