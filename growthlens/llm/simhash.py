@@ -4,24 +4,27 @@ A document's fingerprint has a bit for each of the 64 bits of its shingles'
 hashes, set where more than half of the hashes have it set.  Two documents are
 linked when their fingerprints differ in two bits at most.
 
-Links are found by multi-index hashing.  A fingerprint consists of segments;
-around each segment lies a small Hamming ball, the segment itself and the
-values one bit away.  Two fingerprints at most two bits apart have a table key
-in common: with one segment replaced by a member of its ball, each becomes the
-same number.  So every distinct fingerprint is entered under the 65 such keys,
-and those that meet under a key are verified by their complete distance.  No
-more than 65 fingerprints can meet under one key, however many near copies a
-text has, so no bucket grows with the data, and a link from each to the
-smallest one there connects them all without listing their pairs.
+Links are found by multi-index hashing.  There is a table for each half of the
+fingerprints.  If two of them differ in two bits at most, one of their halves
+differs in one bit at most.  So each fingerprint looks up the small Hamming ball
+around each of its halves, that half and the 32 values one bit away, and what it
+finds there is verified by the complete distance.
+
+Near copies can make half a fingerprint so common that its table entry grows with
+the data.  Fingerprints that meet in a crowded entry are looked up by both halves
+at once: with one bit of each flipped, or none, two of them become the same number.
+No more than 65 fingerprints can meet under such a number, and a link from each to
+the smallest one there connects them all without listing their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -29,8 +32,9 @@ from growthlens.llm.batches import keep, map_batches
 from growthlens.operators.identity import connected_components
 
 BITS = 64
-SEGMENT_BITS = 16
 LARGEST_DISTANCE = 2
+# Fingerprints that an entry of a table may hold before they are told apart by both halves.
+MOST_IN_ENTRY = 32
 # Shingles hashed at a time, so that a very long text needs little memory.
 SHINGLES_AT_A_TIME = 1 << 16
 
@@ -68,19 +72,48 @@ def fingerprints(docs: DataFrame, length: int, seed: int = 42) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), make, f"doc_id {kind}, fingerprint bigint")
 
 
+def halves(value: Column) -> Column:
+    """The keys of a fingerprint in the two tables: one half in place, and the number of the table."""
+    low, high = F.lit((1 << 32) - 1), F.lit(-1 << 32)
+    return F.array(F.struct(F.lit(0).alias("table"), value.bitwiseAND(low).alias("half")),
+                   F.struct(F.lit(1).alias("table"), value.bitwiseAND(high).alias("half")))
+
+
+def ball(bits: range) -> Column:
+    """A fingerprint, and the values that differ from it in one of these bits."""
+    one = F.lit(1).cast("bigint")
+    return F.array(F.col("fingerprint"), *[F.col("fingerprint").bitwiseXOR(F.shiftleft(one, bit)) for bit in bits])
+
+
+def far_apart(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) > LARGEST_DISTANCE
+
+
+def crowded_links(prints: DataFrame) -> DataFrame:
+    """Links between distinct fingerprints whose halves are common: each has 65 keys, and few can share one."""
+    table = prints.select("fingerprint", F.explode(ball(range(BITS))).alias("key"))
+    met = table.groupBy("key").agg(F.collect_set("fingerprint").alias("found")).where(F.size("found") > 1)
+    return met.select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
+
+
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect the distinct ``fingerprint`` values at most two bits apart."""
-    one = F.lit(1).cast("bigint")
-    balls = [F.col("fingerprint").bitwiseXOR(F.shiftleft(one, segment + bit))
-             for segment in range(0, BITS, SEGMENT_BITS) for bit in range(SEGMENT_BITS)]
-    # Each row grows to 65, so even a small table is worth dealing out to all tasks.
+    # Each row grows to 66, so even a small table is worth dealing out to all tasks.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = (prints.select("fingerprint").distinct().repartition(tasks)
-             .select("fingerprint", F.explode(F.array(F.col("fingerprint"), *balls)).alias("key")))
-    met = table.groupBy("key").agg(F.collect_set("fingerprint").alias("found")).where(F.size("found") > 1)
-    links = (met.select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
-             .where(F.col("a") < F.col("b")).distinct())
-    return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= LARGEST_DISTANCE)
+    own = keep(prints.select("fingerprint").distinct().repartition(tasks))
+    tables = own.select("fingerprint", F.explode(halves(F.col("fingerprint"))).alias("key")).select("fingerprint", "key.*")
+    crowded = keep(tables.groupBy("table", "half").count().where(F.col("count") > MOST_IN_ENTRY).select("table", "half"))
+
+    # Each table is asked for the values around its own half.
+    asked = reduce(DataFrame.unionByName, [
+        own.select(F.col("fingerprint").alias("a"), F.explode(ball(range(32 * n, 32 * n + 32))).alias("near"))
+        .select("a", F.lit(n).alias("table"), halves(F.col("near"))[n]["half"].alias("half")) for n in (0, 1)])
+    entries = tables.join(crowded, ["table", "half"], "left_anti").withColumnRenamed("fingerprint", "b")
+    links = asked.join(entries, ["table", "half"]).select("a", "b")
+    if not crowded.isEmpty():
+        common = asked.join(crowded, ["table", "half"], "left_semi").select(F.col("a").alias("fingerprint")).distinct()
+        links = links.unionByName(crowded_links(common))
+    return links.where((F.col("a") != F.col("b")) & ~far_apart("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
