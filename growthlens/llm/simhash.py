@@ -7,7 +7,7 @@ linked when their fingerprints differ in two bits at most.
 Links are found by multi-index hashing.  There is a table for each half of the
 fingerprints.  If two of them differ in two bits at most, one of their halves
 differs in one bit at most.  So each fingerprint looks up the small Hamming ball
-around each of its halves, that half and the 32 values one bit away, and what it
+around each of its halves, that half and the values one bit away, and what it
 finds there is verified by the complete distance.
 
 Near copies can make half a fingerprint so common that its table entry grows with
@@ -79,10 +79,13 @@ def halves(value: Column) -> Column:
                    F.struct(F.lit(1).alias("table"), value.bitwiseAND(high).alias("half")))
 
 
-def ball(bits: range) -> Column:
-    """A fingerprint, and the values that differ from it in one of these bits."""
-    one = F.lit(1).cast("bigint")
-    return F.array(F.col("fingerprint"), *[F.col("fingerprint").bitwiseXOR(F.shiftleft(one, bit)) for bit in bits])
+def ball(bits: range, set_only: bool = False) -> Column:
+    """A fingerprint, and the values that differ from it in one of these bits, or in one of those that it has set."""
+    own, one = F.col("fingerprint"), F.lit(1).cast("bigint")
+    near = [own.bitwiseXOR(F.shiftleft(one, bit)) for bit in bits]
+    if set_only:
+        near = [F.when(own.bitwiseAND(value) == value, value) for value in near]
+    return F.array_compact(F.array(own, *near))
 
 
 def far_apart(a: str, b: str) -> Column:
@@ -104,9 +107,10 @@ def near_links(prints: DataFrame) -> DataFrame:
     tables = own.select("fingerprint", F.explode(halves(F.col("fingerprint"))).alias("key")).select("fingerprint", "key.*")
     crowded = keep(tables.groupBy("table", "half").count().where(F.col("count") > MOST_IN_ENTRY).select("table", "half"))
 
-    # Each table is asked for the values around its own half.
+    # Each table is asked for the values around its own half.  Of two halves that differ in one bit, the one that has it
+    # asks for the other, so half of the ball will do.
     asked = reduce(DataFrame.unionByName, [
-        own.select(F.col("fingerprint").alias("a"), F.explode(ball(range(32 * n, 32 * n + 32))).alias("near"))
+        own.select(F.col("fingerprint").alias("a"), F.explode(ball(range(32 * n, 32 * n + 32), set_only=True)).alias("near"))
         .select("a", F.lit(n).alias("table"), halves(F.col("near"))[n]["half"].alias("half")) for n in (0, 1)])
     entries = tables.join(crowded, ["table", "half"], "left_anti").withColumnRenamed("fingerprint", "b")
     links = asked.join(entries, ["table", "half"]).select("a", "b")
