@@ -15,6 +15,7 @@ from growthlens.operators import funnel as fn
 from growthlens.operators import rollups as ru
 from growthlens.operators.attribution import page_credit
 from growthlens.operators.conversion import unified_listing_views
+from growthlens.operators.forecast import market_inputs_forecast as forecast_inputs
 from growthlens.operators.journey import seller_journey
 from growthlens.operators.periods import period_readout
 from growthlens.plans import conversion, loads
@@ -124,6 +125,12 @@ def market_daily_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return fn.market_daily_inputs(wh.seller_inputs, wh.markets)
 
 
+def market_inputs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected address inputs per market on each day of the next four weeks."""
+    wh = Warehouse(spark, base_dir)
+    return forecast_inputs(wh.seller_inputs, wh.markets, P.FORECAST_CUTOFF)
+
+
 def seller_funnel_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly seller funnel: inputs, qualified, with a lead, assessed, with a viewed offer."""
     wh = Warehouse(spark, base_dir)

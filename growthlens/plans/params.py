@@ -31,6 +31,7 @@ ALL_EXPERIMENTS_ONLY = ()
 ROLLUP_SINCE = "2024-01-01"
 PIVOT_AS_OF = "2025-06-30"
 YOY_FIRST, YOY_LAST = "2025-01-01", "2025-06-23"
+FORECAST_CUTOFF = "2025-06-03 00:00:00"
 VIEWERS_FIRST, VIEWERS_LAST = "2024-07-28", "2025-06-30"
 
 # Entry-page attribution: address-box tags of the two measured entry pages,
