@@ -19,12 +19,14 @@ by a large part of all documents reaches its group once for each batch.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,6 +193,7 @@ def split_suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for number, batch in enumerate(text_batches(batches)):
             starts, ends, anchors = stretches(batch.hashes, batch.document)
             long = np.isin(anchors, shared.value)
@@ -218,7 +221,8 @@ def split_suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFram
             order = order[np.argsort(part[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             short = (anchors >> np.uint64(32)).astype(np.uint32)
-            rows = [(number % groups, None, settled)] if settled else []
+            # Settled spans need no group, so they are spread over all, whichever task they come from.
+            rows = [(zlib.crc32(struct.pack("<qq", task, number)) % groups, None, settled)] if settled else []
             for rows_of in np.split(order, cuts) if len(order) else []:
                 a, b = batch.starts[starts[rows_of]].tolist(), batch.ends[ends[rows_of] - 1].tolist()
                 text = b"\n".join([batch.data[i:j] for i, j in zip(a, b)])
