@@ -257,6 +257,7 @@ def ranked(found: DataFrame, words: DataFrame, top: int) -> DataFrame:
     spelt = spelt.select("codes", F.array_join("words.word", " ").alias("text"))
     rows = found.join(spelt, found["phrase"] == spelt["codes"]).select("lang", F.col("text").alias("phrase"), "a", "l", "r", "score")
     order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    rows = rows.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+    # Compared before the cast, so that Spark cuts each task's rows to ``top`` before a language's meet.
+    rows = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("bigint"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return rows.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from growthlens.llm.batches import broadcast_text, keep, map_batches, small_batches
-from growthlens.llm.bpe import Encoder
+from growthlens.llm.bpe import Encoder, vocabulary_strings
 from growthlens.session import output_dir
 
 SEPARATOR = "<|endoftext|>"
@@ -38,6 +38,8 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     list names documents in file order; it says nothing of where they lie.
     """
     shared = broadcast_text(docs.sparkSession, vocabulary)
+    if len(vocabulary_strings(shared.value)) > np.iinfo(TOKEN).max + 1:
+        raise ValueError(f"Token files hold identifiers of {TOKEN.itemsize * 8} bits, and {vocabulary} has more entries")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, file, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
