@@ -10,7 +10,9 @@ The prefix of a suffix is not taken where it starts but at its anchor: of the
 short word sequences within its first LENGTH words, the one with the smallest
 hash.  Equal suffixes have equal anchors, and neighbouring suffixes mostly share
 one, so they travel as one stretch of text.  Where an anchor is too common for
-one group, the prefix grows to the full LENGTH words.
+one group, longer sequences take its place, step by step up to all LENGTH words.
+Below such a full prefix no tree is left to build, only the first document
+matters: for those that are still too common, it is looked up once for all.
 
 Copies within one batch of documents are settled there, so that a passage held
 by a large part of all documents reaches its group once for each batch.
@@ -33,13 +35,18 @@ from pyspark.sql import functions as F
 from growthlens.llm.batches import map_batches, small_batches
 
 LENGTH = 13
-ANCHOR = 3
+# Words that an anchor may have, from the usual number to all.
+WIDTHS = (3, 6, 9, LENGTH)
 # Text read at a time, and the text that one group of suffixes should hold.
 BATCH_BYTES = 6 << 20
 GROUP_BYTES = 12 << 20
 WORDS_AT_A_TIME = 1 << 16
-# An anchor with more than this share of all stretches gets longer prefixes.
-COMMON_SHARE = 1 / 4096
+# An anchor with more text than this gets longer prefixes.
+COMMON_BYTES = GROUP_BYTES // 4
+# Text that one counted stretch stands for.
+COUNTED_BYTES = 1 << 16
+# Bound for the number of common anchors of one width, and so for what tasks are told about them.
+MOST_COMMON = 1 << 20
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -103,22 +110,36 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of suffixes that share an anchor: first suffix, one past the last, and the anchor's hash.
+def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each suffix of a sequence of words, the smallest hash of ``width`` words among its first LENGTH."""
+    if len(hashes) < LENGTH:
+        return hashes[:0]
+    at = np.arange(len(hashes) - width + 1)
+    return sliding_minimum(span_hashes(hashes, at, at + width), LENGTH - width + 1)
 
-    ``hashes`` are the words of a batch, ``document`` the number of each one's document.
-    """
-    n = len(hashes) - LENGTH + 1
-    if n <= 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
-    sequences = hashes[:len(hashes) - ANCHOR + 1].copy()
-    for i in range(1, ANCHOR):
-        sequences = mixed(sequences * ODD + hashes[i:len(hashes) - ANCHOR + 1 + i])
-    anchors = sliding_minimum(sequences, LENGTH - ANCHOR + 1)
-    whole = document[:n] == document[LENGTH - 1:]
-    starts = np.flatnonzero(whole & np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (document[1:n] != document[:n - 1])]))
-    ends = np.flatnonzero(whole & np.concatenate([(anchors[1:] != anchors[:-1]) | ~whole[1:], [True]])) + 1
-    return starts, ends, anchors[starts]
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
+def prefixes(hashes: np.ndarray, common: list[np.ndarray]) -> np.ndarray:
+    """The hash of each suffix's prefix: its shortest anchor that is not in ``common``, which has a list for each width."""
+    keys = anchors(hashes, WIDTHS[0])
+    for width, often in zip(WIDTHS[1:], common):
+        crowded = among(keys, often)
+        if crowded.any():
+            keys = np.where(crowded, anchors(hashes, width), keys)
+    return keys
+
+
+def runs(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place, and one past the last, of each run of wanted places with one key."""
+    change = keys[1:] != keys[:-1]
+    first, last = wanted.copy(), wanted.copy()
+    first[1:] &= change | ~wanted[:-1]
+    last[:-1] &= change | ~wanted[1:]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
 class Batch:
@@ -131,6 +152,8 @@ class Batch:
         self.starts, self.ends, self.hashes = words_of(np.frombuffer(self.data, np.uint8))
         self.document = np.searchsorted(begins, self.starts, side="right") - 1
         self.first_word = np.searchsorted(self.starts, begins)
+        # Suffixes that have LENGTH words before their document ends.
+        self.whole = self.document[:max(0, len(self.hashes) - LENGTH + 1)] == self.document[LENGTH - 1:]
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
@@ -147,26 +170,68 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
         yield Batch(np.array([w[0] for w in waiting], np.int64), [w[1] for w in waiting])
 
 
-def common_anchors(docs: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of stretches in ``docs``, and the anchors that hold too many of them.
+def lot(task: int, number: int) -> np.uint64:
+    """A number for one batch of a task, the same whenever the task runs."""
+    return np.uint64(zlib.crc32(struct.pack("<qq", task, number)))
 
-    Whatever has that share of all stretches has it in one batch at least, so
-    batches report only such anchors.
+
+def common_anchors(docs: DataFrame) -> tuple[int, list[np.ndarray]]:
+    """Bytes of all stretches in ``docs``, and for each width the anchors that hold too many of them.
+
+    Every batch is counted.  A stretch is reported with a chance that goes with
+    its length and stands for COUNTED_BYTES then, so sums are right on average
+    and what is reported stays small.  Results don't depend on it, only how
+    suffixes are spread.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            _, _, anchors = stretches(batch.hashes, batch.document)
-            values, counts = np.unique(anchors, return_counts=True)
-            often = counts >= max(2, COMMON_SHARE * len(anchors))
-            yield pa.RecordBatch.from_pydict({
-                "anchor": pa.array([*values[often].view(np.int64), None], pa.int64()),
-                "n": pa.array([*counts[often], len(anchors)], pa.int64())})
-
-    found = docs.mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).persist()
-    total = (found.where("anchor is null").first() or {"n": 0})["n"]
-    common = [r["anchor"] for r in found.where("anchor is not null").where(F.col("n") >= max(1000, total * COMMON_SHARE)).collect()]
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(text_batches(batches)):
+            for level, width in enumerate(WIDTHS):
+                keys = anchors(batch.hashes, width)
+                starts, ends = runs(keys, batch.whole)
+                ends = ends + LENGTH - 1  # from suffixes to words
+                size = batch.ends[ends - 1] - batch.starts[starts]
+                content = span_hashes(batch.hashes, starts, ends)
+                chance = mixed(content ^ (lot(task, number) << np.uint64(32))) / 2.0 ** 64
+                drawn = np.flatnonzero(chance * COUNTED_BYTES < size)
+                # Equal stretches of a batch travel once.
+                drawn = drawn[np.unique(content[drawn], return_index=True)[1]]
+                yield pa.RecordBatch.from_pydict({
+                    "level": pa.array(np.full(len(drawn), level), pa.int32()),
+                    "anchor": pa.array(keys[starts[drawn]].view(np.int64), pa.int64()),
+                    "size": pa.array(np.maximum(size[drawn], COUNTED_BYTES), pa.int64())})
+
+    found = docs.mapInArrow(count, "level int, anchor bigint, size bigint").groupBy("level", "anchor").agg(F.sum("size").alias("size")).persist()
+    total = found.where("level = 0").agg(F.sum("size")).first()[0] or 0
+    often = found.where(F.col("size") >= max(COMMON_BYTES, total // MOST_COMMON)).select("level", "anchor").toPandas()
     found.unpersist()
-    return total, np.sort(np.array(common, np.int64).view(np.uint64))
+    return total, [np.sort(often["anchor"][often["level"] == level].to_numpy(np.int64).view(np.uint64)) for level in range(len(WIDTHS))]
+
+
+def first_documents(docs: DataFrame, common: np.ndarray) -> pd.DataFrame:
+    """The smallest doc_id that holds each of the ``common`` sequences of LENGTH words.
+
+    Columns are prefix, check (a second hash of the same words) and doc_id, in
+    the order of prefixes; there are no more rows than common sequences.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            keys = anchors(batch.hashes, LENGTH)
+            at = np.flatnonzero(batch.whole & among(keys, common))
+            rows = pd.DataFrame({"prefix": keys[at].view(np.int64), "check": second_hashes(batch.hashes, at).view(np.int64),
+                                 "doc_id": batch.ids[batch.document[at]]})
+            yield pa.RecordBatch.from_pandas(rows.groupby(["prefix", "check"], as_index=False).min(), preserve_index=False)
+
+    if not len(common):
+        return pd.DataFrame({"prefix": np.zeros(0, np.uint64), "check": np.zeros(0, np.uint64), "doc_id": np.zeros(0, np.int64)})
+    found = docs.mapInArrow(run, "prefix bigint, check bigint, doc_id bigint").groupBy("prefix", "check").agg(F.min("doc_id").alias("doc_id")).toPandas()
+    prefix, check = (found[c].to_numpy(np.int64).view(np.uint64) for c in ("prefix", "check"))
+    return found.assign(prefix=prefix, check=check).sort_values(["prefix", "check"])
+
+
+def second_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Another hash of the LENGTH words from each place on."""
+    return span_hashes(mixed(hashes), at, at + LENGTH)
 
 
 def packed(*arrays: np.ndarray, text: bytes = b"") -> bytes:
@@ -188,21 +253,32 @@ STRETCH = ["<i8", "<i4", "<i4", "<u4"]  # document, its word where the stretch s
 SPAN = ["<i8", "<i4", "<i4"]  # document, first word, one past the last
 
 
-def split_suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFrame:
-    """Rows (part, suffixes, settled): stretches of text for each group, and spans that a batch settled itself."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def split_suffixes(docs: DataFrame, groups: int, common: list[np.ndarray], firsts: pd.DataFrame) -> DataFrame:
+    """Rows (part, suffixes, settled): stretches of text for each group, and spans that need no group.
+
+    ``common`` and ``firsts`` come from ``common_anchors`` and ``first_documents``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((common, *[firsts[c].to_numpy() for c in ("prefix", "check", "doc_id")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, prefix, check, first = shared.value
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(text_batches(batches)):
-            starts, ends, anchors = stretches(batch.hashes, batch.document)
-            long = np.isin(anchors, shared.value)
-            if long.any():
-                # Each suffix with a common anchor goes by all its words.
-                sizes = (ends - starts)[long]
-                single = np.repeat(starts[long] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-                starts, ends = np.concatenate([starts[~long], single]), np.concatenate([ends[~long], single + 1])
-                anchors = np.concatenate([anchors[~long], span_hashes(batch.hashes, single, single + LENGTH)])
+            keys, open_ones, known = prefixes(batch.hashes, common), batch.whole, []
+            at = np.flatnonzero(open_ones & among(keys, prefix))
+            if len(at):
+                row = np.searchsorted(prefix, keys[at])
+                same = check[row] == second_hashes(batch.hashes, at)
+                at, row = at[same], row[same]
+                later = np.zeros(len(keys), bool)
+                later[at] = batch.ids[batch.document[at]] > first[row]
+                open_ones = open_ones.copy()
+                open_ones[at] = False
+                starts, ends = runs(np.zeros(len(keys)), later)
+                document = batch.document[starts]
+                known = [(batch.ids[document], starts - batch.first_word[document], ends + LENGTH - 1 - batch.first_word[document])]
+            starts, ends = runs(keys, open_ones)
+            keys = keys[starts]
             ends = ends + LENGTH - 1  # from suffixes to words
             document = batch.document[starts]
             # Of equal stretches, the first document's stay; the others repeat it for sure.
@@ -214,15 +290,17 @@ def split_suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFram
             place = (starts - batch.first_word[document]).astype(np.int32)
             size = (ends - starts).astype(np.int32)
             rest = ~own
-            settled = packed(batch.ids[document[rest]], place[rest], place[rest] + size[rest]) if rest.any() else None
+            known.append((batch.ids[document[rest]], place[rest], place[rest] + size[rest]))
+            spans = [np.concatenate(c).astype(kind) for c, kind in zip(zip(*known), SPAN)]
+            settled = packed(*spans) if len(spans[0]) else None
 
-            part = (anchors % np.uint64(groups)).astype(np.int64)
+            part = (keys % np.uint64(groups)).astype(np.int64)
             order = np.flatnonzero(own)
             order = order[np.argsort(part[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(part[order])) + 1
-            short = (anchors >> np.uint64(32)).astype(np.uint32)
+            short = (keys >> np.uint64(32)).astype(np.uint32)
             # Settled spans need no group, so they are spread over all, whichever task they come from.
-            rows = [(zlib.crc32(struct.pack("<qq", task, number)) % groups, None, settled)] if settled else []
+            rows = [(int(lot(task, number)) % groups, None, settled)] if settled else []
             for rows_of in np.split(order, cuts) if len(order) else []:
                 a, b = batch.starts[starts[rows_of]].tolist(), batch.ends[ends[rows_of] - 1].tolist()
                 text = b"\n".join([batch.data[i:j] for i, j in zip(a, b)])
@@ -298,9 +376,8 @@ def repeated_in_group(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, first_word and end_word of passages in ``docs`` (doc_id, text) that an earlier document holds."""
     total, common = common_anchors(docs)
-    # A stretch holds about eighteen words of six bytes.
-    groups = max(8, total * 110 // GROUP_BYTES)
-    split = split_suffixes(docs, groups, common)
+    groups = max(8, total // GROUP_BYTES)
+    split = split_suffixes(docs, groups, common, first_documents(docs, common[-1]))
 
     def search(table):
         spans = [unpacked(r, SPAN)[0] for r in table["settled"].to_pylist() if r]
