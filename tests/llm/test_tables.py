@@ -146,7 +146,20 @@ def vectors(spark, n=400, dimensions=20, seed=1):
     return rows, spark.createDataFrame(rows + bad, "vec_id long, embedding array<double>")
 
 
-def test_top_k_equals_brute_force(spark):
+def test_grid_copies_few_blocks():
+    """A fiftieth of 100 GB as queries: all copies together are less than twenty tables, not forty."""
+    rows, columns = top_k.grid(2 << 30, 100 << 30, 2000)
+    assert rows * columns >= 2000 and 2 * columns + 100 * rows < 20 * 100
+    assert top_k.grid(0, 0, 8) == (1, 8)
+
+
+@pytest.mark.parametrize("block", [top_k.CANDIDATES_IN_A_BLOCK, 7])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    """Blocks of seven fill a grid of several rows and columns, where scores go from block to block."""
+    monkeypatch.setattr(top_k, "CANDIDATES_IN_A_BLOCK", block)
+    if block == 7:
+        monkeypatch.setattr(top_k, "QUERIES_IN_A_BLOCK", 2)
+        monkeypatch.setattr(top_k, "CELL_BYTES", 4000)
     rows, frame = vectors(spark)
     whole = np.floor(256 * np.array([v for _, v in rows])).astype(int)
     want = set()
