@@ -124,11 +124,17 @@ def frequent_recipients(email_events: DataFrame, share: float = 0.005) -> DataFr
 
 
 def approx_campaign_recipients(email_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per campaign: exact distinct sends and a HyperLogLog++ estimate of distinct recipients."""
+    """Per campaign: exact distinct sends and a HyperLogLog++ estimate of distinct recipients.
+
+    The two are counted apart: in one aggregate, the exact count would group
+    by event first and keep a sketch of several kilobytes for each event.
+    """
     sends = email_events.where(F.col("event_name") == SEND)
-    return sends.groupBy("campaign_id").agg(
-        F.count_distinct("event_id").alias("sends"),
+    counts = sends.groupBy("campaign_id").agg(F.count_distinct("event_id").alias("sends"))
+    recipients = sends.groupBy(F.col("campaign_id").alias("campaign")).agg(
         F.approx_count_distinct("email", rsd).cast("double").alias("recipients_estimate"))
+    return (counts.join(recipients, F.col("campaign_id").eqNullSafe(F.col("campaign")))
+            .select("campaign_id", "sends", "recipients_estimate"))
 
 
 def message_sample(email_events: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:

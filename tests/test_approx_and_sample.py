@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from growthlens.operators import email_engagement
 from growthlens.plans import conversion, email
 from tests.conftest import data_root, duck_connection
+from tests.rows import frame
 
 
 def test_approx_daily_viewers_within_five_percent(spark):
@@ -34,6 +36,16 @@ def test_approx_campaign_recipients_within_five_percent(spark):
         assert abs(got[cid][1] - recipients) <= 0.05 * recipients
 
 
+def test_campaign_recipients_keep_no_sketch_for_each_event(spark, capsys):
+    sends = [{"event_id": f"e{i % 6}", "message_id": f"m{i}", "email": f"r{i % 4}@x", "campaign_id": None if i % 2 else 1,
+              "event_name": "emailSend"} for i in range(12)]
+    found = email_engagement.approx_campaign_recipients(frame(spark, "email_events", sends))
+    assert {r.campaign_id: (r.sends, r.recipients_estimate) for r in found.collect()} == {1: (3, 2.0), None: (3, 2.0)}
+    found.explain("formatted")
+    by_event = [part for part in capsys.readouterr().out.split("\n\n") if "Keys" in part and "event_id" in part.split("Keys")[1].split("\n")[0]]
+    assert by_event and not any("approx_count_distinct" in part for part in by_event)
+
+
 def test_approx_latency_quantiles_within_rank_error(spark):
     base = os.path.join(data_root(), "sf0.1")
     approx = {r.campaign_id: r for r in email.approx_click_latency_quantiles(spark, base).collect()}
