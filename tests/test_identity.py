@@ -47,6 +47,22 @@ def test_long_chain_star_cycle_and_isolated_nodes(spark):
     assert got["c39"] == "c00" and got["s8"] == "s0" and got["y4"] == "y1" and got["lonely"] == "lonely"
 
 
+def test_rounds_write_little_more_than_the_graph(spark, monkeypatch):
+    nodes = [f"c{i:03d}" for i in range(300)]
+    edges = list(zip(nodes, nodes[1:]))
+    kind, written = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def counted(self, *args, **kwargs):
+        out = checkpoint(self, *args, **kwargs)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    assert set(_labels(spark, nodes, edges).values()) == {"c000"}
+    assert sum(written) <= 5 * (len(nodes) + len(edges))
+
+
 def test_no_edges_gives_every_node_its_own_cluster(spark):
     assert _labels(spark, ["b", "a"], []) == {"a": "a", "b": "b"}
 
