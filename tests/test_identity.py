@@ -63,6 +63,18 @@ def test_rounds_write_little_more_than_the_graph(spark, monkeypatch):
     assert sum(written) <= 5 * (len(nodes) + len(edges))
 
 
+def test_repeated_inputs_and_accounts_give_each_node_once(spark):
+    row = {"input_id": "i1", "visitor_id": "v1", "email": "a@x", "customer_id": 7}
+    inputs = frame(spark, "seller_inputs", [row, row, row | {"visitor_id": "v2"}])
+    app_users = frame(spark, "app_users", [{"app_user_id": 70, "customer_id": 7}] * 2)
+    web_accounts = frame(spark, "web_accounts", [{"web_user_id": 700, "app_user_id": 71}] * 2)
+    rows = idn.identity_clusters(inputs, app_users, web_accounts).collect()
+    assert sorted((r.node_type, r.node_value, r.cluster_id) for r in rows) == [
+        ("app_user", "70", "app_user:70"), ("app_user", "71", "app_user:71"), ("customer", "7", "app_user:70"),
+        ("email", "a@x", "app_user:70"), ("input", "i1", "app_user:70"), ("visitor", "v1", "app_user:70"),
+        ("visitor", "v2", "app_user:70"), ("web_user", "700", "app_user:71")]
+
+
 def test_no_edges_gives_every_node_its_own_cluster(spark):
     assert _labels(spark, ["b", "a"], []) == {"a": "a", "b": "b"}
 
