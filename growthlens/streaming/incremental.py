@@ -17,7 +17,8 @@ function.  Both read and write the touched partitions only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -37,47 +38,42 @@ def _last_commit(spark: SparkSession, result_dir: str) -> tuple[int, int]:
     return (row["batch"], row["place"]) if row else (-1, 1)
 
 
-def _commit(spark: SparkSession, result_dir: str, batch_id: int) -> None:
-    # Two notes take turns, so the last one stands while the next is written.
-    place = 1 - _last_commit(spark, result_dir)[1]
-    note = spark.createDataFrame([(batch_id, place)], "batch long, place int")
-    note.coalesce(1).write.mode("overwrite").json(f"{result_dir}/committed/{place}")
+def _commit(spark: SparkSession, result_dir: str, batch_id: int, place: int) -> None:
+    note = spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch"), F.lit(place).alias("place"))
+    note.write.mode("overwrite").json(f"{result_dir}/committed/{place}")
 
 
-def _newest(spark: SparkSession, result_dir: str, schema: T.StructType, part_col: str, last: int,
-            parts: list | None = None) -> DataFrame:
-    """The rows of each partition's newest version up to batch ``last``, with their ``batch`` and ``slot``.
-
-    With ``parts``, the files of other partitions are not read.
-    """
+def _versions(spark: SparkSession, result_dir: str, schema: T.StructType, last: int) -> DataFrame:
+    """The stored rows of all versions up to batch ``last``, with their ``batch`` and ``slot``."""
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
     if last < 0:
         return spark.createDataFrame([], full)
-    rows = spark.read.schema(full).parquet(f"{result_dir}/rows").where(F.col("batch") <= last)
-    if parts is not None:
-        named = F.col(part_col).isin([p for p in parts if p is not None])
-        rows = rows.where(named | F.col(part_col).isNull() if None in parts else named)
-    # One row per partition, whatever the number of rows.
-    newest = rows.groupBy(F.col(part_col).alias("_part")).agg(F.max("batch").alias("_batch"))
-    same = F.col(part_col).eqNullSafe(F.col("_part")) & (F.col("batch") == F.col("_batch"))
-    return rows.join(F.broadcast(newest), same, "left_semi")
+    return spark.read.schema(full).parquet(f"{result_dir}/rows").where(F.col("batch") <= last)
+
+
+def _is_one_of(column: Column, values: list) -> Column:
+    named = column.isin([v for v in values if v is not None])
+    return named | column.isNull() if None in values else named
 
 
 def read_result(spark: SparkSession, result_dir: str, schema: str | T.StructType, part_col: str) -> DataFrame:
     """The committed result table; ``schema`` names its columns."""
     kinds = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return _newest(spark, result_dir, kinds, part_col, _last_commit(spark, result_dir)[0]).select(kinds.names)
+    rows = _versions(spark, result_dir, kinds, _last_commit(spark, result_dir)[0])
+    # One row per partition, whatever the number of rows.
+    newest = rows.groupBy(F.col(part_col).alias("_part")).agg(F.max("batch").alias("_batch"))
+    same = F.col(part_col).eqNullSafe(F.col("_part")) & (F.col("batch") == F.col("_batch"))
+    return rows.join(F.broadcast(newest), same, "left_semi").select(kinds.names)
 
 
-def _publish(rows: DataFrame, stored: DataFrame, batch_id: int, result_dir: str, part_col: str) -> None:
-    """Write ``rows`` as new versions of their partitions, beside those in ``stored``, and commit."""
-    used = stored.select(F.col(part_col).alias("_part"), F.col("slot").alias("_slot")).distinct()
-    placed = (rows.join(F.broadcast(used), F.col(part_col).eqNullSafe(F.col("_part")), "left")
-              .select(*rows.columns, F.lit(batch_id).cast("bigint").alias("batch"),
-                      (1 - F.coalesce("_slot", F.lit(1))).alias("slot")))
-    (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", part_col)
+def _publish(rows: DataFrame, in_first_slot: Column, batch_id: int, place: int, result_dir: str, part_col: str) -> None:
+    """Write ``rows`` as new versions of their partitions, each into its unused slot, and commit."""
+    placed = rows.select(*rows.columns, F.lit(batch_id).cast("bigint").alias("batch"),
+                         F.when(in_first_slot, 1).otherwise(0).alias("slot"))
+    # Small partitions are written by one task, and large ones by several.
+    (placed.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", part_col)
      .parquet(f"{result_dir}/rows"))
-    _commit(rows.sparkSession, result_dir, batch_id)
+    _commit(rows.sparkSession, result_dir, batch_id, place)
 
 
 def update_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_col: str,
@@ -87,15 +83,22 @@ def update_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_c
     ``schema`` is that of the stored rows, if it differs from that of ``updates``.
     """
     spark = updates.sparkSession
-    last = _last_commit(spark, result_dir)[0]
+    last, place = _last_commit(spark, result_dir)
     if batch_id <= last:
         return
     updates = updates.persist()  # the batch is read by several jobs below
     # A batch touches a few of the table's partitions: months, experiments or hash buckets.
     parts = [row[0] for row in updates.select(part_col).distinct().collect()]
     if parts:
-        stored = _newest(spark, result_dir, schema or updates.schema, part_col, last, parts)
-        _publish(combine(stored.drop("batch", "slot"), updates), stored, batch_id, result_dir, part_col)
+        part = F.col(part_col)
+        stored = _versions(spark, result_dir, schema or updates.schema, last).where(_is_one_of(part, parts))
+        # The slots in use are looked up once, so that the merge opens no other file.
+        found = stored.groupBy(part, "slot").agg(F.max("batch")).collect() if last >= 0 else []
+        slots = {row[0]: row[1] for row in sorted(found, key=lambda row: row[2])}
+        first, second = (_is_one_of(part, [p for p, slot in slots.items() if slot == n]) for n in (0, 1))
+        in_use = stored.where(((F.col("slot") == 0) & first) | ((F.col("slot") == 1) & second))
+        # Two notes of the last commit take turns, so one stands while the next is written.
+        _publish(combine(in_use.drop("batch", "slot"), updates), first, batch_id, 1 - place, result_dir, part_col)
     updates.unpersist()
 
 
@@ -125,11 +128,33 @@ def next_batch(spark: SparkSession, result_dir: str) -> int:
     return _last_commit(spark, result_dir)[0] + 1
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution for a batch's own jobs.
+
+    Spark switches it off in the session of a stream that keeps state.  Without
+    it, each merge of a few rows runs one task, and writes one file to each result
+    partition, for every partition of the stream's state.
+    """
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
                        output_mode: str = "append", available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start ``stream`` with ``handle(batch, batch_id)`` run on every micro-batch."""
-    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with _adaptive(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = (stream.writeStream.foreachBatch(merge).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_dir))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -153,3 +153,28 @@ def test_the_earliest_delivery_counts_whatever_its_place_in_a_batch(spark, tmp_p
     jobs.first_listing_view_stream(stream, users, accounts, "2025-03-10", str(tmp_path / "result"), str(tmp_path / "checkpoint")).awaitTermination()
     got = jobs.read_report(spark, "first_listing_view", str(tmp_path / "result")).collect()
     assert [(r.customer_id, r.first_view_at) for r in got] == [("1", seen)]
+
+
+def test_a_small_batch_of_a_stream_writes_one_file_to_each_month(spark, tmp_path):
+    """Made-up typing events; the second batch repeats one event and adds a tag to each month."""
+    def typed(event, tag, at):
+        return (event, f"visitor of {event}", tag, "/", ts(at))
+
+    batches = [[typed(f"e{i}", f"tag {i % 20}", f"2024-0{1 + i % 2}-1{i % 3} 10:00") for i in range(60)],
+               [typed("e0", "tag 0", "2024-01-10 10:00"), typed("e60", None, "2024-01-10 10:00"), typed("e61", "tag 0", "2024-02-10 10:00")]]
+    stream = stream_of(spark, tmp_path / "landing", SCHEMAS["address_typing"], batches)
+    jobs.entry_typing_counts_stream(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint")).awaitTermination()
+    files = [str(f.parent) for f in (tmp_path / "result" / "rows").rglob("*.parquet")]
+    assert len(files) == len(set(files)) == 4  # two versions of two months
+    got = {(str(r.typed_date), r.value): (r.events, r.visitors) for r in jobs.read_report(spark, "entry_typing_counts", str(tmp_path / "result")).collect()}
+    want = {}
+    for _, _, tag, _, at in {row[0]: row for rows in batches for row in rows}.values():
+        want[str(at.date()), tag] = want.get((str(at.date()), tag), 0) + 1
+    assert got == {key: (n, n) for key, n in want.items()}
+
+
+def test_a_partition_without_a_name_is_merged_like_the_others(spark, tmp_path):
+    schema, day = "customer_id string, first_at timestamp_ntz, bucket int", ts("2024-05-01 10:00")
+    for number, rows in enumerate([[("a", day, None), ("b", day, 1)], [("c", day, None)], [("d", day, None), ("e", day, 1)]]):
+        merge_partitions(spark.createDataFrame(rows, schema), number, str(tmp_path), "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
+    assert _read(spark, str(tmp_path), schema) == [("a", day, None), ("b", day, 1), ("c", day, None), ("d", day, None), ("e", day, 1)]
