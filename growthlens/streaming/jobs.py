@@ -189,23 +189,27 @@ def first_listing_view_stream(page_views: DataFrame, app_users: DataFrame, web_a
            | ((F.col("feed") == "web_legacy") & (F.col("page_name") == LISTING_PAGE))
            | ((F.col("feed") == "web") & (F.col("page_name") == LISTING_PAGE)
               & F.lower(F.col("user_ref")).contains("customer"))))
+    views = kept.select("feed", "user_ref", "viewed_at")
     accounts = app_users.select("app_user_id", F.col("customer_id").cast("string").alias("customer_id"))
-    mobile = (kept.where(F.col("feed").isin("ios", "android"))
-              .select(F.col("user_ref").try_cast("bigint").alias("app_user_id"), "viewed_at")
-              .join(accounts, "app_user_id").select("customer_id", "viewed_at"))
-    legacy = (kept.where(F.col("feed") == "web_legacy")
-              .select(F.col("user_ref").try_cast("bigint").alias("web_user_id"), "viewed_at")
-              .join(web_accounts.where(F.col("app_user_id").isNotNull()).select("web_user_id", "app_user_id"),
-                    "web_user_id")
-              .join(accounts, "app_user_id").select("customer_id", "viewed_at"))
-    web = (kept.where(F.col("feed") == "web")
-           .select(F.substring(F.col("user_ref"), 10, 1 << 30).alias("customer_id"), "viewed_at"))
-    views = mobile.unionByName(legacy).unionByName(web)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy("customer_id").agg(F.min("viewed_at").alias("first_view_at"))
+        # Each feed reads these rows, so they are kept: the stream's own steps and its state run once a batch.
+        seen = batch.groupBy("feed", "user_ref").agg(F.min("viewed_at").alias("viewed_at")).persist()
+        mobile = (seen.where(F.col("feed").isin("ios", "android"))
+                  .select(F.col("user_ref").try_cast("bigint").alias("app_user_id"), "viewed_at")
+                  .join(accounts, "app_user_id").select("customer_id", "viewed_at"))
+        legacy = (seen.where(F.col("feed") == "web_legacy")
+                  .select(F.col("user_ref").try_cast("bigint").alias("web_user_id"), "viewed_at")
+                  .join(web_accounts.where(F.col("app_user_id").isNotNull()).select("web_user_id", "app_user_id"),
+                        "web_user_id")
+                  .join(accounts, "app_user_id").select("customer_id", "viewed_at"))
+        web = (seen.where(F.col("feed") == "web")
+               .select(F.substring(F.col("user_ref"), 10, 1 << 30).alias("customer_id"), "viewed_at"))
+        firsts = (mobile.unionByName(legacy).unionByName(web)
+                  .groupBy("customer_id").agg(F.min("viewed_at").alias("first_view_at"))
                   .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VIEW_BUCKETS)).cast("int")))
         merge_partitions(firsts, batch_id, result_dir, "bucket", ["bucket", "customer_id"],
                          merge={"first_view_at": F.min})
+        seen.unpersist()
 
     return start_batch_stream(views, handle, checkpoint_dir, **trigger)

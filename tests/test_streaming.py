@@ -178,3 +178,21 @@ def test_a_partition_without_a_name_is_merged_like_the_others(spark, tmp_path):
     for number, rows in enumerate([[("a", day, None), ("b", day, 1)], [("c", day, None)], [("d", day, None), ("e", day, 1)]]):
         merge_partitions(spark.createDataFrame(rows, schema), number, str(tmp_path), "bucket", ["bucket", "customer_id"], merge={"first_at": F.min})
     assert _read(spark, str(tmp_path), schema) == [("a", day, None), ("b", day, 1), ("c", day, None), ("d", day, None), ("e", day, 1)]
+
+
+def test_the_view_stream_keeps_its_state_once(spark, tmp_path):
+    """Made-up views of three feeds; a late batch brings an earlier view, and one row has no known reference."""
+    def view(event, feed, ref, seen):
+        return (event, feed, ref, "Property Detail", None, ts(seen), ts("2025-04-03 10:00"))
+
+    batches = [[view("e1", "ios", "1", "2025-04-02 10:00"), view("e2", "web_legacy", "7", "2025-04-02 09:00"), view("e3", "ios", "none", "2025-04-01 10:00"),
+                view("e4", "web", "customer:12", "2025-04-02 08:00"), view("e5", "android", "2", "2025-04-02 10:00")],
+               [view("e6", "web", "customer:11", "2025-04-01 10:00"), view("e1", "ios", "1", "2025-03-20 10:00")]]
+    stream = stream_of(spark, tmp_path / "landing", SCHEMAS["page_views"], batches)
+    users = spark.createDataFrame([(1, 11, "x", ts("2025-01-01")), (2, None, "x", ts("2025-01-01"))], SCHEMAS["app_users"])
+    accounts = spark.createDataFrame([(7, 1, ts("2025-01-01"))], SCHEMAS["web_accounts"])
+    query = jobs.first_listing_view_stream(stream, users, accounts, "2025-03-10", str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert len(query.lastProgress["stateOperators"]) == 1
+    got = jobs.read_report(spark, "first_listing_view", str(tmp_path / "result")).collect()
+    assert {r.customer_id: r.first_view_at for r in got} == {"11": ts("2025-04-01 10:00"), "12": ts("2025-04-02 08:00"), None: ts("2025-04-02 10:00")}
