Live experiment monitor: count visitors with Spark's own state operators

Symptom: The monitor spent nine tenths of its CPU time in Python, over a millisecond for each visitor of a batch.
Evidence: With experiment_live_monitor over 100,000 decisions of 84,000 visitors, it took 133 s of Python, 12 s of JVM CPU and 1 s of GC (divided by 1.3, the machine's slowness).
Fix: A streaming aggregate keeps each visitor's earliest decision and a de-duplication the days seen; a table by week names the former day of visitors whom a late decision moves. Running streams need new checkpoint and result folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3408 -> 1723 s, shuffle 0.13 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 1.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11424 -> 2350 s, shuffle 0.62 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 6.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 3235 -> 1754 s, shuffle 0.13 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 1.05 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -123,6 +123,11 @@ def merge_partitions(updates: DataFrame, batch_id: int, result_dir: str, part_co
     update_partitions(updates, batch_id, result_dir, part_col, combined if merge else replaced)
 
 
+def stored_versions(spark: SparkSession, result_dir: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of a result table, those of replaced versions included."""
+    return _versions(spark, result_dir, schema, _last_commit(spark, result_dir)[0]).select(schema.names)
+
+
 def next_batch(spark: SparkSession, result_dir: str) -> int:
     """The number after the last committed one, for jobs that are not streams."""
     return _last_commit(spark, result_dir)[0] + 1

@@ -14,12 +14,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from growthlens.functions.columns import ts_lit
 from growthlens.operators.conversion import LISTING_PAGE
-from growthlens.streaming.incremental import merge_partitions, read_result, start_batch_stream
+from growthlens.streaming.incremental import merge_partitions, read_result, start_batch_stream, stored_versions
 
 # Columns of the result tables.  Each is partitioned by its last one.
 RESULT_SCHEMAS = {
@@ -30,7 +30,9 @@ RESULT_SCHEMAS = {
     "first_listing_view": "customer_id string, first_view_at timestamp_ntz, bucket int",
 }
 
-DAY_MICROS = 86_400_000_000
+# Each visitor's earliest decisions so far, by the week in which they were made.
+FIRST_DECISIONS = ("experiment_id string, visitor_id string, "
+                   "first struct<decided_at: timestamp_ntz, variation_id: string>, week date")
 
 # Customer-id hash buckets of the first-view table; a batch rewrites only the
 # buckets of the customers it saw.
@@ -101,57 +103,62 @@ def entry_typing_counts_stream(typing: DataFrame, result_dir: str, checkpoint_di
     return start_batch_stream(counts, handle, checkpoint_dir, output_mode="update", **trigger)
 
 
-def visitor_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How new decisions of one visitor in one experiment change the counts.
-
-    The state holds the visitor's earliest decision and the variations and days
-    seen, so a visitor's earlier decisions are never read again.
-    """
-    first, variation, seen = state.get if state.exists else (None, None, [])
-    seen, old = set(seen), (first, variation)
-    new: dict[str, tuple[int, int]] = {}
-    for frame in frames:
-        for at, found in zip(frame["decided_micros"].tolist(), frame["variation_id"]):
-            place = f"{at // DAY_MICROS} {found}"
-            if place not in seen:
-                seen.add(place)
-                new[place] = (1, 0)
-            if first is None or (at, found) < (first, variation):
-                first, variation = at, found
-    if (first, variation) != old:
-        for at, found, change in ((*old, -1), (first, variation, 1)):
-            if at is not None:
-                place = f"{at // DAY_MICROS} {found}"
-                visits, firsts = new.get(place, (0, 0))
-                new[place] = (visits, firsts + change)
-    state.update((first, variation, sorted(seen)))
-    rows = [(key[0], place.split(" ", 1)[1], int(place.split(" ", 1)[0]), *change) for place, change in new.items()]
-    yield pd.DataFrame(rows, columns=["experiment_id", "variation_id", "day", "visitors", "first_time_visitors"])
-
-
 def experiment_monitor_stream(decisions: DataFrame, result_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Live assignment counts per experiment variation and day.
 
     A visitor is first-time on the date and variation of its earliest decision
-    in the experiment (ties: smallest variation id as text).  What is known of
-    each visitor lies in Spark's state store, so a batch costs as much as its own
-    rows and the experiments' counts; a late first decision moves the visitor.
+    in the experiment (ties: smallest variation id as text).  Spark's state store
+    holds the earliest decision of each visitor and the variations and days seen.
+    The earliest decisions are also written to a table by week, as the state
+    store gives only their new values: when a late decision moves a visitor, it
+    is taken off the day and variation that this table names.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    changes = (decisions.select("experiment_id", "variation_id", "visitor_id",
-                                F.timestamp_diff("MICROSECOND", epoch, F.col("decided_at")).alias("decided_micros"))
-               .groupBy("experiment_id", "visitor_id")
-               .applyInPandasWithState(visitor_changes, "experiment_id string, variation_id string, day int, visitors bigint, first_time_visitors bigint",
-                                       "first bigint, variation string, seen array<string>", "append", "NoTimeout"))
-    counts = ["visitors", "first_time_visitors"]
+    visitor, counts = ["experiment_id", "visitor_id"], ["visitors", "first_time_visitors"]
+    firsts_dir, firsts_schema = f"{result_dir}/firsts", T.StructType.fromDDL(FIRST_DECISIONS)
+    decision = F.struct("decided_at", "variation_id").alias("decision")
+    arrived = decisions.select(*visitor, decision, F.lit(1).cast("bigint").alias("decisions"), F.lit("arrived").alias("kind"))
+    known = (decisions.groupBy(*visitor).agg(F.min(decision).alias("decision"), F.count(F.lit(1)).alias("decisions"))
+             .withColumn("kind", F.lit("known")))
+    visits = (decisions.select(*visitor, "variation_id", F.to_date("decided_at").cast("timestamp_ntz").alias("decided_at"))
+              .dropDuplicates()
+              .select(*visitor, decision, F.lit(1).cast("bigint").alias("decisions"), F.lit("visit").alias("kind")))
+
+    def changes(rows: DataFrame, column: str, visitors: int, first_time_visitors: int) -> DataFrame:
+        return rows.select(f"{column}.variation_id", F.to_date(f"{column}.decided_at").alias("decided_date"),
+                           F.lit(visitors).cast("bigint").alias("visitors"),
+                           F.lit(first_time_visitors).cast("bigint").alias("first_time_visitors"), "experiment_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.groupBy("variation_id", F.date_from_unix_date("day").alias("decided_date"), "experiment_id")
-                .agg(*[F.sum(c).alias(c) for c in counts]).select("variation_id", "decided_date", *counts, "experiment_id"))
-        merge_partitions(rows, batch_id, result_dir, "experiment_id", ["experiment_id", "variation_id", "decided_date"],
+        spark, batch = batch.sparkSession, batch.persist()
+
+        def of(kind: str, value: str) -> F.Column:
+            return F.when(F.col("kind") == kind, F.col(value))
+
+        # Visitors whose earliest decision came with this batch: new ones, and those that a late decision may move.
+        firsts = (batch.where(F.col("kind") != "visit").groupBy(*visitor)
+                  .agg(F.min(of("known", "decision")).alias("first"), F.min(of("arrived", "decision")).alias("arrived"),
+                       (F.sum(of("known", "decisions")) > F.sum(of("arrived", "decisions"))).alias("returns"))
+                  .where(F.col("first") == F.col("arrived"))
+                  .select(*visitor, "first", "returns", F.trunc("first.decided_at", "week").alias("week")).persist())
+        updates = changes(batch.where(F.col("kind") == "visit"), "decision", 1, 0).unionByName(changes(firsts, "first", 0, 1))
+        returning = firsts.where("returns")
+        since = returning.agg(F.min("week")).first()[0]
+        if since is not None:
+            # What was the earliest decision before can't lie before the one that is it now.
+            former = (stored_versions(spark, firsts_dir, firsts_schema).where(F.col("week") >= F.lit(since))
+                      .join(returning.select(*visitor), visitor, "left_semi")
+                      .groupBy(*visitor).agg(F.min("first").alias("first")))
+            updates = updates.unionByName(changes(former, "first", 0, -1))
+        updates = (updates.groupBy("variation_id", "decided_date", "experiment_id").agg(*[F.sum(c).alias(c) for c in counts])
+                   .select("variation_id", "decided_date", *counts, "experiment_id"))
+        merge_partitions(updates, batch_id, result_dir, "experiment_id", ["experiment_id", "variation_id", "decided_date"],
                          merge={c: F.sum for c in counts})
+        # Written last: a batch that stops before this is repeated, and still finds the former values.
+        merge_partitions(firsts.select(firsts_schema.names), batch_id, firsts_dir, "week", ["week", *visitor], merge={"first": F.min})
+        firsts.unpersist()
+        batch.unpersist()
 
-    return start_batch_stream(changes, handle, checkpoint_dir, **trigger)
+    return start_batch_stream(known.unionByName(arrived).unionByName(visits), handle, checkpoint_dir, output_mode="update", **trigger)
 
 
 def first_deliveries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from growthlens.streaming import incremental, jobs
@@ -196,3 +198,34 @@ def test_the_view_stream_keeps_its_state_once(spark, tmp_path):
     assert len(query.lastProgress["stateOperators"]) == 1
     got = jobs.read_report(spark, "first_listing_view", str(tmp_path / "result")).collect()
     assert {r.customer_id: r.first_view_at for r in got} == {"11": ts("2025-04-01 10:00"), "12": ts("2025-04-02 08:00"), None: ts("2025-04-02 10:00")}
+
+
+def test_the_monitor_equals_a_full_count_after_late_decisions_and_a_stop(spark, tmp_path, monkeypatch):
+    """Random made-up decisions in no order, some repeated; the second batch stops between its two tables once."""
+    draw = random.Random(5)
+    rows = [(f"v{draw.randrange(30)}", f"x{draw.randrange(2)}", draw.choice("ab"), ts(f"2025-03-{draw.randrange(1, 29):02d} 1{draw.randrange(3)}:00"))
+            for _ in range(240)]
+    batches = [rows[:80], rows[60:160], rows[160:], rows[:5]]
+    stream = stream_of(spark, tmp_path / "landing", SCHEMAS["decisions"], batches)
+    where = [str(tmp_path / "result"), str(tmp_path / "checkpoint")]
+
+    def stopped(updates, batch_id, result_dir, *args, **more):
+        if batch_id == 1 and result_dir.endswith("firsts"):
+            raise InterruptedError
+        merge_partitions(updates, batch_id, result_dir, *args, **more)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "merge_partitions", stopped)
+        with pytest.raises(StreamingQueryException):
+            jobs.experiment_monitor_stream(stream, *where).awaitTermination()
+    query = jobs.experiment_monitor_stream(stream, *where)
+    query.awaitTermination()
+    assert not any("Pandas" in state["operatorName"] or "flatMapGroups" in state["operatorName"] for state in query.lastProgress["stateOperators"])
+    visitors, firsts = {}, {}
+    for visitor, experiment, variation, at in rows:
+        visitors.setdefault((experiment, variation, at.date()), set()).add(visitor)
+        firsts[experiment, visitor] = min(firsts.get((experiment, visitor), (at, variation)), (at, variation))
+    new = [(experiment, variation, at.date()) for (experiment, _), (at, variation) in firsts.items()]
+    got = jobs.read_report(spark, "experiment_monitor", where[0]).collect()
+    assert {(r.experiment_id, r.variation_id, r.decided_date): (r.visitors, r.first_time_visitors) for r in got} == {
+        place: (len(who), new.count(place)) for place, who in visitors.items()}
